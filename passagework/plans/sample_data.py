@@ -65,7 +65,8 @@ def store_samples(answers: DataFrame, kind: SampleKind, schema: str) -> DataFram
     """
     spark = answers.sparkSession
     kind.define_parser(spark)
-    rows = _records(answers, kind).withColumn("as_asked", F.expr(f"({kind.as_asked}) IS TRUE"))
+    records = _records(answers.select("request_id", "reply"), kind)
+    rows = records.withColumn("as_asked", F.expr(f"({kind.as_asked}) IS TRUE"))
     with tables.using_schema(spark, schema):
         return tables.replace(rows, kind.table, comment=kind.comment)
 

@@ -1,23 +1,25 @@
 """Ready-made queries: the library's jobs bound to a folder of Parquet tables and to offline models.
 
 Each takes `(spark, data_dir)` and returns a DataFrame. What a query stores goes to a scratch schema
-or folder of its own. A `.sql` file beside a query states its result independently, for DuckDB.
+or folder of its own. A file of the same name in `sql/` states its result independently, for DuckDB.
 """
 
+import re
 from collections.abc import Callable
 from importlib import resources
 
 
 def expected_sql(query: Callable) -> str | None:
-    """The DuckDB statement of a query's result, if it has one.
-
-    `{name}` on a line of its own stands for the shared definitions in `sql/shared/<name>.sql`.
-    """
-    folder = resources.files(__name__) / "sql"
-    statement = folder / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
-    text = statement.read_text(encoding="utf-8")
-    for shared in (folder / "shared").iterdir():
-        text = text.replace("{" + shared.name.removesuffix(".sql") + "}", shared.read_text(encoding="utf-8").rstrip())
-    return text
+    """The DuckDB statement of a query's result, if it has one. It is for tests, and written for clarity alone."""
+    statement = resources.files(__name__) / "sql" / f"{query.__name__}.sql"
+    return with_shared_sql(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+
+
+def with_shared_sql(text: str) -> str:
+    """Replace each `{name}` that starts a line by the definitions in `sql/shared/<name>.sql`."""
+
+    def definitions(mention: re.Match) -> str:
+        shared = resources.files(__name__) / "sql" / "shared" / f"{mention.group(1)}.sql"
+        return with_shared_sql(shared.read_text(encoding="utf-8").rstrip())
+
+    return re.sub(r"(?m)^\{(\w+)\}", definitions, text)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from passagework.functions import prompts
 from passagework.index.approximate import Effort
 from passagework.models.lexical import TokenOverlapScorer
-from passagework.models.rule_based import RuleBasedModel
 from passagework.operators.chunking import CharacterChunker, SentenceChunker
 from passagework.operators.judgments import relevant_pairs, retrieval_quality
 from passagework.operators.rerank import rerank
@@ -14,13 +13,11 @@ from passagework.operators.resumable import run_resumably
 from passagework.plans.answering import chunker_quality, register_if_good
 from passagework.plans.chains import AnswerChain, PromptChain, Retriever
 from passagework.plans.registry import ChainRegistry, newest_runs
-from passagework.queries.indexes import BY_CELL, BY_TEXT, BY_VECTOR, EMBEDDER, passage_index
-from passagework.queries.search import passage_vectors
+from passagework.queries.inputs import BY_CELL, BY_TEXT, BY_VECTOR, EMBEDDER, MODEL, passage_index, passage_vectors
 from passagework.sources import tables
 from passagework.sources.datasets import load
 from passagework.sources.scratch import new_schema
 
-MODEL = RuleBasedModel()
 _ANSWER = ("query_id", "question", "passage_ids", "context", "prompt", "answer")
 
 

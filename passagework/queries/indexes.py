@@ -6,31 +6,21 @@ from pyspark.sql import functions as F
 from passagework.functions import vectors
 from passagework.index.corpus import with_embedding
 from passagework.index.vector_index import IndexSpec, VectorIndex, describe_indexes, list_indexes
-from passagework.models.lexical import HashingEmbedder
 from passagework.operators.audit import audit, index_source_rules
-from passagework.operators.changes import apply_changes, diff_snapshots, is_delete
+from passagework.operators.changes import diff_snapshots, is_delete
 from passagework.operators.partitioning import spread
+from passagework.queries.inputs import (
+    BY_CELL,
+    BY_TEXT,
+    BY_VECTOR,
+    EMBEDDER,
+    PASSAGE_COLUMNS,
+    changed_passages,
+    passage_index,
+)
 from passagework.sources.datasets import STORED_DIMENSION, load
 from passagework.sources.scratch import new_schema
 
-EMBEDDER = HashingEmbedder()
-BY_VECTOR = IndexSpec.of_vectors("passages", "id", "embedding", STORED_DIMENSION)
-BY_CELL = IndexSpec.of_vectors("passages", "id", "embedding", STORED_DIMENSION, approximate=True)
-BY_TEXT = IndexSpec.of_texts("passages", "id", "content", EMBEDDER)
-PASSAGE_COLUMNS = ("pdf_name", "dept", "content", "embedding")
-
-
-def passage_index(spark: SparkSession, data_dir: str, spec: IndexSpec) -> VectorIndex:
-    """A stored index of `passages` that is up to date."""
-    index = VectorIndex(spark, f"{new_schema(spark)}.passage_index")
-    index.ensure(spec, load(spark, data_dir, "passages"), if_exists="sync")
-    return index
-
-
-def changed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`passages` as it is after its change feed."""
-    return apply_changes(load(spark, data_dir, "passages"), load(spark, data_dir, "passage_changes"), "id")
-
 
 def embed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new embedding for every passage, requested in batches."""

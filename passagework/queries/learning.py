@@ -13,8 +13,7 @@ from passagework.learning.sentiment import classify, train_classifier
 from passagework.operators.partitioning import spread
 from passagework.operators.ranking import rank_all
 from passagework.plans.reviews import SENTIMENTS
-from passagework.queries.reviews import distinct_reviews
-from passagework.queries.search import judged_pairs
+from passagework.queries.inputs import distinct_reviews, judged_pairs
 from passagework.sources.datasets import STORED_DIMENSION, load
 from passagework.sources.scratch import new_folder
 

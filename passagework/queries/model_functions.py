@@ -9,9 +9,7 @@ from passagework.functions.text import word_count
 from passagework.models.base import ChatModel
 from passagework.models.rule_based import RuleBasedModel
 from passagework.operators.partitioning import spread
-from passagework.queries.indexes import EMBEDDER
-from passagework.queries.reviews import model_knowing
-from passagework.queries.search import judged_pairs
+from passagework.queries.inputs import EMBEDDER, judged_pairs, model_knowing
 from passagework.sources.datasets import load
 
 SALE_TITLE = PromptTemplate(

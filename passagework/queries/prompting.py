@@ -11,7 +11,7 @@ from passagework.operators import chat, prompting
 from passagework.operators.judgments import relevant_pairs
 from passagework.operators.partitioning import spread
 from passagework.operators.resumable import run_resumably
-from passagework.queries.reviews import distinct_reviews
+from passagework.queries.inputs import distinct_reviews
 from passagework.sources.datasets import load
 from passagework.sources.scratch import new_schema
 

@@ -5,25 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from passagework.models.rule_based import RuleBasedModel
 from passagework.operators.prompting import final_replies
 from passagework.plans import dashboards, reviews, sample_data
+from passagework.queries.inputs import distinct_reviews, model_knowing
 from passagework.sources.datasets import load
 from passagework.sources.scratch import new_schema
 
-# The offline model carries the catalogue's names to every task, where a real model would just know them.
-_MAX_CATALOGUE = 200_000
-
-
-def model_knowing(products: DataFrame) -> RuleBasedModel:
-    """The offline model, taught the names of a product catalogue."""
-    names = products.orderBy("product_id").select("product_name").take(_MAX_CATALOGUE + 1)
-    if len(names) > _MAX_CATALOGUE:
-        raise ValueError(f"The offline model knows at most {_MAX_CATALOGUE} products; use a hosted model")
-    return RuleBasedModel(tuple(row.product_name for row in names))
-
-
-def distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review once, however often it was delivered."""
-    return load(spark, data_dir, "reviews").dropDuplicates(["review_id"])
-
 
 def generate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed review table from a model's logged answers to requests for sample reviews."""

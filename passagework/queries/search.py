@@ -4,37 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.index.approximate import Effort
-from passagework.index.corpus import Corpus, as_documents
+from passagework.index.corpus import as_documents
 from passagework.index.vector_index import IndexSpec, VectorIndex
 from passagework.models.lexical import TokenOverlapScorer
 from passagework.operators.judgments import rated_pairs
-from passagework.operators.partitioning import spread
 from passagework.operators.ranking import top_k
 from passagework.operators.rerank import bm25_scores, rerank
 from passagework.plans.answering import index_chunk_table
 from passagework.plans.chains import Retriever
 from passagework.queries.documents import chunk_recursive
-from passagework.queries.indexes import BY_CELL, BY_TEXT, BY_VECTOR, EMBEDDER, changed_passages, passage_index
+from passagework.queries.inputs import (
+    BY_CELL,
+    BY_TEXT,
+    BY_VECTOR,
+    EMBEDDER,
+    changed_passages,
+    judged_pairs,
+    passage_index,
+    passage_vectors,
+)
 from passagework.sources import tables
-from passagework.sources.datasets import STORED_DIMENSION, load
+from passagework.sources.datasets import load
 from passagework.sources.scratch import materialize, new_schema
 
 SHARED_TEAM = "shared-services"
 
 
-def passage_vectors(spark: SparkSession, data_dir: str) -> Corpus:
-    """The passages with a valid stored embedding, to be searched in place."""
-    return Corpus.of_vectors(spread(load(spark, data_dir, "passages")), "id", "embedding", STORED_DIMENSION)
-
-
-def judged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rated pair of a known question and a known passage once, with the texts and vectors of both."""
-    questions = load(spark, data_dir, "question_log").selectExpr("question_id", "question", "embedding AS question_embedding")
-    passages = load(spark, data_dir, "passages").selectExpr("id AS passage_id", "pdf_name", "content", "embedding")
-    pairs = rated_pairs(load(spark, data_dir, "judgments"))
-    return spread(pairs.join(passages, "passage_id").join(questions, "question_id"))
-
-
 def search_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five passages nearest to each question's vector."""
     questions, columns = load(spark, data_dir, "questions"), ["pdf_name", "content"]
