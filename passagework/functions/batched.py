@@ -28,7 +28,7 @@ def batched_udf(open_function: Callable[[], BatchFunction], returns: str, batch_
             columns = [column.filter(present) for column in columns]
             results = [pa.array([], arrow_type)]
             for start in range(0, len(columns[0]), batch_size):
-                arguments = [column.slice(start, batch_size).to_pylist() for column in columns]
+                arguments = [_to_list(column.slice(start, batch_size)) for column in columns]
                 values = function(*arguments)
                 if len(values) != len(arguments[0]):
                     raise ValueError(f"Got {len(values)} results for {len(arguments[0])} rows")
@@ -38,6 +38,11 @@ def batched_udf(open_function: Callable[[], BatchFunction], returns: str, batch_
     return F.arrow_udf(run, return_type).asNondeterministic()
 
 
+def _to_list(values: pa.Array) -> list:
+    # By way of NumPy, strings are converted in one native loop.
+    return values.to_numpy(zero_copy_only=False).tolist() if pa.types.is_string(values.type) else values.to_pylist()
+
+
 def _scatter(values: pa.Array, present: pa.BooleanArray) -> pa.Array:
     """Put `values` in the places where `present` is true, and null in the others."""
     if len(values) == len(present):

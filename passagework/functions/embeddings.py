@@ -51,7 +51,7 @@ def similarity_udf(embedder: Embedder):
             units = {}
             for start in range(0, len(texts), embedder.batch_size):
                 sent = texts[start : start + embedder.batch_size]
-                units.update(zip(sent, unit_rows(request(sent).astype(np.float64))))
+                units.update(zip(sent, unit_rows(request(sent))))
             return [None if right is None else units[left] @ units[right] for left, right in pairs]
 
         return compare

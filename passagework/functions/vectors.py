@@ -50,7 +50,7 @@ def cosine(left: Column, right: Column) -> Column:
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """Valid vectors as rows of doubles. They may be lists, or bytes of packed 32-bit floats."""
+    """Valid vectors as the rows of a matrix. They may be lists, or bytes of packed 32-bit floats."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     if len(vectors) == 0:
@@ -60,7 +60,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
     else:
         fixed = vectors.cast(pa.binary(4 * dimension))
         values = np.frombuffer(fixed.buffers()[1], "<f4", len(fixed) * dimension, fixed.offset * 4 * dimension)
-    return values.astype(np.float64).reshape(len(vectors), dimension)
+    return values.reshape(len(vectors), dimension)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -69,6 +69,8 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Each row scaled to length 1; rows of zeros stay as they are."""
-    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    return matrix / np.where(lengths == 0, 1, lengths)[:, None]
+    """Each row scaled to length 1, in double precision; rows of zeros stay as they are."""
+    units = matrix.astype(np.float64)
+    lengths = np.sqrt(np.einsum("ij,ij->i", units, units))
+    units /= np.where(lengths == 0, 1, lengths)[:, None]
+    return units

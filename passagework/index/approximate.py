@@ -13,6 +13,7 @@ from passagework.index.cells import Cells
 from passagework.models.settings import Recordable
 from passagework.operators.blocks import Matches
 from passagework.operators.nearest import nearest
+from passagework.operators.partitioning import spread
 from passagework.sources.scratch import materialize
 
 _CALIBRATION_QUERIES = 256
@@ -39,7 +40,7 @@ def nearest_in_cells(
 
     Scores are true scores. A query that its cells leave short of `k` hits is searched exactly.
     """
-    queries = materialize(queries, "queries")
+    queries = materialize(spread(queries, "query"), "queries")
     large = _large_scopes(entries, cells) if "scope" in entries.columns else None
     probes = effort.probes or _calibrate(queries, entries, cells, k, ties, large, effort.recall)
 
@@ -78,7 +79,7 @@ def _calibrate(
 
     How many cells a query needs depends on how well the data clusters, so it is measured, not assumed.
     """
-    sample = queries.orderBy(F.xxhash64("query"), "query").limit(_CALIBRATION_QUERIES)
+    sample = materialize(queries.orderBy(F.xxhash64("query"), "query").limit(_CALIBRATION_QUERIES), "sample")
     entries = entries.withColumn("divided", F.expr(large or "true"))
     truth = nearest(sample, entries, cells.dimension, k, "cosine", [*ties, "cell", "divided"]).rows
     hits = truth.join(sample, "query").select("vector", "cell", "divided").toArrow()

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions.vectors import to_lists, to_matrix, unit_rows
-from passagework.operators.matrix_sums import sum_matrix
-from passagework.operators.partitioning import MIB, spread
+from passagework.operators.matrix_sums import sum_over_tasks
+from passagework.operators.partitioning import MIB
 from passagework.sources.scratch import materialize
 
 # Centres are broadcast, so their size is bounded. A corpus that would need more gets larger cells.
@@ -40,7 +40,8 @@ class Cells:
         """`cell`, `anchor` and `centre`."""
         cells = pa.array(range(self.count), pa.int32())
         table = pa.table({"cell": cells, "anchor": to_lists(self.anchors), "centre": to_lists(self.centres)})
-        return self.spark.createDataFrame(table).repartition(1)
+        # Each batch travels inside one task description, which has a size limit.
+        return self.spark.createDataFrame(pa.Table.from_batches(table.to_batches(max_chunksize=1024)))
 
     def assign(self, vector: Column) -> Column:
         """The cell of a valid vector."""
@@ -78,14 +79,12 @@ class Cells:
 
 
 def train_cells(vectors: DataFrame, dimension: int, settled: float = 0.96) -> Cells:
-    """Cluster the valid, non-zero `vector`s into about √N cells.
+    """Cluster a stored column of valid, non-zero `vector`s into about √N cells.
 
     Lloyd's algorithm runs until a pass leaves the share `settled` of the vectors in their cells. On a
     large corpus the early passes read a sample, so the whole of it is read only a few times.
     """
-    spark = vectors.sparkSession
-    vectors = materialize(spread(vectors.select("vector")), "cell-training")
-    total = vectors.count()
+    spark, total = vectors.sparkSession, vectors.count()
     if total == 0:
         return Cells(spark, np.zeros((1, dimension)), np.zeros((1, dimension)))
     count = min(math.isqrt(total - 1) + 1, MAX_CENTRE_BYTES // (8 * dimension))
@@ -121,16 +120,19 @@ def _refine(vectors: DataFrame, anchors: np.ndarray, settled: float) -> tuple[np
 def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | None) -> tuple[np.ndarray, float]:
     """The mean of each cell, and the share of vectors that the `previous` centres put in the same cell."""
     count, dimension = centres.shape
+    shape = (count, dimension + 2)
     shared = vectors.sparkSession.sparkContext.broadcast((centres, previous))
 
-    def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        now, before = shared.value
-        units = unit_rows(to_matrix(batch["vector"], dimension))
-        cells = _nearest_centre(units, now)
-        stayed = np.zeros(len(cells)) if before is None else cells == _nearest_centre(units, before)
-        np.add.at(total, cells, np.column_stack([units, np.ones(len(cells)), stayed]))
+    def cell_totals(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        (now, before), total = shared.value, np.zeros(shape)
+        for batch in batches:
+            units = unit_rows(to_matrix(batch["vector"], dimension))
+            cells = _nearest_centre(units, now)
+            stayed = np.zeros(len(cells)) if before is None else cells == _nearest_centre(units, before)
+            np.add.at(total, cells, np.column_stack([units, np.ones(len(cells)), stayed]))
+        return total
 
-    sums, members, stayed = np.hsplit(sum_matrix(vectors, (count, dimension + 2), add_batch), [dimension, -1])
+    sums, members, stayed = np.hsplit(sum_over_tasks(vectors, shape, cell_totals), [dimension, -1])
     shared.destroy()
     return np.where(members > 0, sums / np.maximum(members, 1), centres), stayed.sum() / members.sum()
 

@@ -48,7 +48,7 @@ class Corpus:
     @classmethod
     def of_texts(cls, table: DataFrame, key: str, text: str, embedder: Embedder) -> "Corpus":
         """The rows of a table that hold a text, embedded anew in each search. To search twice, store an index."""
-        texts = spread(table).where(F.col(text).isNotNull())
+        texts = spread(table, key).where(F.col(text).isNotNull())
         embedded = texts.withColumn("_vector", embed_packed(F.col(text), embedder))
         return cls(embedded, key, "_vector", embedder.dimension, embedder)
 
@@ -99,6 +99,7 @@ class Corpus:
             query_fields["excluded"] = self._as_keys(exclude)
         if scope is not None:
             scope_column, visible = scope
+            visible = visible.cast(T.ArrayType(entries.schema[scope_column].dataType))
             query_fields["scopes"] = F.array_distinct(F.array_compact(visible))
             entry_fields["scope"] = F.col(scope_column)
             entries = entries.where(F.col(scope_column).isNotNull())

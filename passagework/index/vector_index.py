@@ -17,7 +17,7 @@ from passagework.index.cells import Cells, train_cells
 from passagework.index.corpus import Corpus
 from passagework.models.base import Embedder
 from passagework.models.settings import Recordable, from_json, to_json
-from passagework.operators.changes import VERSION, diff_snapshots, is_delete
+from passagework.operators.changes import FINGERPRINTS, VERSION, diff_fingerprints, is_delete, with_fingerprints
 from passagework.operators.keys import require_primary_key
 from passagework.operators.partitioning import spread
 from passagework.operators.ranking import latest
@@ -26,7 +26,8 @@ from passagework.sources.keyed_table import DELETED, KeyedTable
 from passagework.sources.scratch import materialize
 
 _SETTINGS = "passagework.index"
-_DERIVED = ("norm", "cell", VERSION)
+_DEFECT = "_defect"
+_DERIVED = ("norm", "cell", VERSION, FINGERPRINTS, _DEFECT, DELETED)
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,11 @@ class IndexSpec(Recordable):
     def vector_column(self) -> str:
         return "embedding" if self.embeds_text else self.source_column
 
+    def embedding(self, needed: Column | None = None) -> Column:
+        """The packed vector of a source row's text; null, without a request, where it is not `needed`."""
+        text = F.col(self.source_column)
+        return embed_packed(text if needed is None else F.when(needed, text), self.embedder)
+
     def defect(self) -> Column:
         """Why a source row cannot be indexed; null if it can."""
         source = F.col(self.source_column)
@@ -96,11 +102,15 @@ class VectorIndex:
         """Build and store the index. A null or repeated key is an error; invalid vectors are quarantined."""
         if tables.exists(self.spark, self.name):
             raise ValueError(f"{self.name} already exists")
-        settings = {_SETTINGS: to_json(spec)}
-        entries = _with_vectors(spread(self._admit(spec, source)), spec)
+        settings, source = {_SETTINGS: to_json(spec)}, self._source(spec, source)
+        require_primary_key(source, spec.primary_key)
+        entries = _inspected(spread(source, spec.primary_key), spec)
+        if spec.embeds_text:
+            entries = entries.withColumn(spec.vector_column, spec.embedding())
         if spec.approximate:
             entries = self._clustered(entries, spec)
-        self._table(spec).create(entries.withColumn(VERSION, F.lit(None).cast("bigint")), settings)
+        # Rejected rows are stored too, marked as deleted, so the source's vectors are read only once.
+        self._replace_quarantine(self._table(spec).create(entries, settings), spec)
         return self
 
     def ensure(self, spec: IndexSpec, source: DataFrame | None = None, if_exists: str = "keep") -> str:
@@ -125,24 +135,30 @@ class VectorIndex:
     def sync(self, source: DataFrame | None = None) -> DataFrame:
         """Make the entries equal to a rebuild, embedding and writing only what changed.
 
-        Returns the changed keys with their `change` and `new_vector`. Cells are not trained again.
+        The source is compared with the entries' stored fingerprints, so only keys and hashes are
+        shuffled. Returns the changed keys with their `change` and `new_vector`. Cells are not trained again.
         """
         spec = self._spec()
-        key, table, current = spec.primary_key, self._table(spec), self._admit(spec, source)
+        key, table, source = spec.primary_key, self._table(spec), self._source(spec, source)
         stored = table.read()
-        differences = diff_snapshots(stored.select(*_source_columns(stored, spec)), current, key, [spec.source_column])
+        if sorted(source.dtypes) != sorted(stored.select(*_source_columns(stored, spec)).dtypes):
+            raise ValueError(f"The columns of {spec.source_table} have changed, so {self.name} needs a rebuild")
+
+        summary = materialize(_inspected(source, spec).select(key, VERSION, FINGERPRINTS, _DEFECT), "index-source")
+        require_primary_key(summary, key)
+        self._replace_quarantine(summary, spec)
+        differences = diff_fingerprints(stored, summary.where(F.col(_DEFECT).isNull()), key, [spec.source_column])
         new_vector = F.coalesce(f"{spec.source_column}_changed", F.col("change") == "insert")
         changes = materialize(differences.select(key, "change", new_vector.alias("new_vector")), "index-changes")
 
-        def rows_of(side: DataFrame, condition: str) -> DataFrame:
-            return side.join(changes.where(condition), key, "left_semi")
-
-        fresh = self._as_entries(spread(rows_of(current, "new_vector")), spec)
-        same_vector = "change = 'update' AND NOT new_vector"
-        old_vectors = rows_of(stored.drop(*set(current.columns) - {key}), same_vector)
-        relabelled = rows_of(current, same_vector).join(old_vectors, key)
-        written = fresh.unionByName(relabelled, allowMissingColumns=True)
-        table.merge(_writes_and_deletes(written, changes.where("change = 'delete'").select(key)))
+        written = _inspected(source.join(changes.where("change != 'delete'"), key, "left_semi"), spec)
+        if spec.embeds_text:
+            relabelled = stored.join(changes.where("change = 'update' AND NOT new_vector"), key, "left_semi")
+            written = written.repartition(key).join(relabelled.select(key, spec.vector_column), key, "left")
+            kept = F.col(spec.vector_column)
+            written = written.withColumn(spec.vector_column, F.coalesce(kept, spec.embedding(kept.isNull())))
+        deleted = changes.where("change = 'delete'").select(key)
+        table.merge(_with_deletes(self._with_cells(written, spec), deleted))
         return changes
 
     def upsert(self, writes: DataFrame) -> None:
@@ -167,14 +183,16 @@ class VectorIndex:
     def corpus(self) -> Corpus:
         """The current entries, for searching."""
         spec = self._spec()
-        cells = self.cells() if spec.approximate else None
-        return Corpus(self._table(spec).read(), spec.primary_key, spec.vector_column, spec.dimension, spec.embedder, cells)
+        entries, cells = self._table(spec).read(), self.cells() if spec.approximate else None
+        return Corpus(entries, spec.primary_key, spec.vector_column, spec.dimension, spec.embedder, cells)
 
     def entries(self) -> DataFrame:
-        """The source's columns, the vector as `array<float>`, `commit_version` and, where kept, `norm` and `cell`."""
+        """The source's columns, the vector as `array<float>` with its `norm`, `commit_version` and any `cell`."""
         spec = self._spec()
-        entries = self._table(spec).read()
-        return entries.withColumn("embedding", unpack(F.col("embedding"))) if spec.embeds_text else entries
+        entries, vector = self._table(spec).read().drop(FINGERPRINTS, _DEFECT), F.col(spec.vector_column)
+        if spec.embeds_text:
+            entries = entries.withColumn(spec.vector_column, unpack(vector))
+        return entries.withColumn("norm", vectors.norm(vector))
 
     def cells(self) -> DataFrame:
         """The `cell`, `anchor` and `centre` of each cell of an approximate index."""
@@ -215,45 +233,45 @@ class VectorIndex:
     def _table(self, spec: IndexSpec) -> KeyedTable:
         return KeyedTable(self.spark, self.name, spec.primary_key, VERSION)
 
-    def _admit(self, spec: IndexSpec, source: DataFrame | None) -> DataFrame:
-        """Check the key, quarantine the invalid vectors, and return the source rows that can be indexed."""
-        source = tables.read(self.spark, spec.source_table) if source is None else source
+    def _source(self, spec: IndexSpec, given: DataFrame | None) -> DataFrame:
+        source = tables.read(self.spark, spec.source_table) if given is None else given
         if reserved := set(_DERIVED).intersection(source.columns):
             raise ValueError(f"An index keeps the column names {sorted(reserved)} for itself")
-        require_primary_key(source, spec.primary_key)
-        if spec.embeds_text:
-            source = source.drop(spec.vector_column)
-        else:
-            tables.replace(_rejects(source.withColumn(VERSION, F.lit(None)), spec), self._quarantine)
-        return source.where(spec.defect().isNull())
+        return source.drop(spec.vector_column) if spec.embeds_text else source
 
     def _clustered(self, entries: DataFrame, spec: IndexSpec) -> DataFrame:
         """Train and store the cells. Entries are laid out by cell, so a search can skip the others' row groups."""
-        vector = F.col(spec.vector_column)
-        if spec.embeds_text:
-            entries = materialize(entries, "embedded")
+        entries, vector = materialize(entries, "index-entries"), F.col(spec.vector_column)
+        accepted = entries.where(~F.col(DELETED))
         is_zero = vector == F.lit(bytes(4 * spec.dimension)) if spec.embeds_text else vectors.is_zero(vector)
-        cells = train_cells(entries.where(~is_zero).select(vector.alias("vector")), spec.dimension)
+        cells = train_cells(accepted.where(~is_zero).select(vector.alias("vector")), spec.dimension)
         tables.replace(cells.to_table(), self._cell_table)
-        return entries.withColumn("cell", cells.assign(vector)).hint("rebalance", "cell").sortWithinPartitions("cell")
+        placed = accepted.withColumn("cell", cells.assign(vector))
+        everything = placed.unionByName(entries.where(DELETED), allowMissingColumns=True)
+        return everything.hint("rebalance", "cell").sortWithinPartitions("cell")
 
-    def _as_entries(self, rows: DataFrame, spec: IndexSpec) -> DataFrame:
-        entries = _with_vectors(rows, spec)
+    def _with_cells(self, entries: DataFrame, spec: IndexSpec) -> DataFrame:
         if not spec.approximate:
             return entries
         cells = Cells.from_table(self.cells(), spec.dimension)
         return entries.withColumn("cell", cells.assign(F.col(spec.vector_column)))
 
+    def _replace_quarantine(self, inspected: DataFrame, spec: IndexSpec) -> None:
+        if not spec.embeds_text:
+            tables.replace(_rejects(inspected, spec, F.col(_DEFECT)), self._quarantine)
+
     def _quarantine_writes(self, writes: DataFrame, spec: IndexSpec) -> None:
         if not spec.embeds_text:
-            tables.append(_rejects(writes.where(~is_delete()), spec), self._quarantine)
+            tables.append(_rejects(writes.where(~is_delete()), spec, spec.defect()), self._quarantine)
 
     def _apply(self, writes: DataFrame, spec: IndexSpec) -> None:
         key, table = spec.primary_key, self._table(spec)
-        winners = materialize(table.without_stale(latest(writes, key, VERSION)), "index-writes")
+        winners = table.without_stale(materialize(latest(writes, key, VERSION), "index-writes"))
         removes = is_delete() | spec.defect().isNotNull()
-        rows = spread(winners.where(~removes).select(*_source_columns(table.read(), spec), VERSION))
-        table.merge(_writes_and_deletes(self._as_entries(rows, spec), winners.where(removes).select(key, VERSION)))
+        written = _inspected(winners.where(~removes).select(*_source_columns(table.read(), spec), VERSION), spec)
+        if spec.embeds_text:
+            written = written.repartition(key).withColumn(spec.vector_column, spec.embedding())
+        table.merge(_with_deletes(self._with_cells(written, spec), winners.where(removes).select(key, VERSION)))
 
 
 def list_indexes(spark: SparkSession, schema: str) -> list[str]:
@@ -266,10 +284,12 @@ def describe_indexes(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b), (VectorIndex(spark, name).describe() for name in names))
 
 
-def _with_vectors(rows: DataFrame, spec: IndexSpec) -> DataFrame:
-    if spec.embeds_text:
-        return rows.withColumn(spec.vector_column, embed_packed(F.col(spec.source_column), spec.embedder))
-    return rows.withColumn("norm", vectors.norm(F.col(spec.vector_column)))
+def _inspected(rows: DataFrame, spec: IndexSpec) -> DataFrame:
+    """Source rows with their version, if any, their fingerprints and their defect, which marks a row as deleted."""
+    version = F.col(VERSION) if VERSION in rows.columns else F.lit(None).cast("bigint")
+    marked = with_fingerprints(rows, [spec.source_column], ignored=[VERSION])
+    marked = marked.withColumns({VERSION: version, _DEFECT: spec.defect()})
+    return marked.withColumn(DELETED, F.col(_DEFECT).isNotNull())
 
 
 def _source_columns(entries: DataFrame, spec: IndexSpec) -> list[str]:
@@ -277,11 +297,10 @@ def _source_columns(entries: DataFrame, spec: IndexSpec) -> list[str]:
     return [column for column in entries.columns if column not in derived]
 
 
-def _rejects(rows: DataFrame, spec: IndexSpec) -> DataFrame:
-    rejects = rows.select(spec.primary_key, F.col(VERSION).cast("bigint"), spec.defect().alias("reason"))
+def _rejects(rows: DataFrame, spec: IndexSpec, defect: Column) -> DataFrame:
+    rejects = rows.select(spec.primary_key, F.col(VERSION).cast("bigint"), defect.alias("reason"))
     return rejects.where(F.col("reason").isNotNull())
 
 
-def _writes_and_deletes(written: DataFrame, deleted: DataFrame) -> DataFrame:
-    marked = deleted.withColumn(DELETED, F.lit(True))
-    return written.withColumn(DELETED, F.lit(False)).unionByName(marked, allowMissingColumns=True)
+def _with_deletes(written: DataFrame, deleted: DataFrame) -> DataFrame:
+    return written.unionByName(deleted.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)

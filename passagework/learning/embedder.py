@@ -4,7 +4,9 @@ The leading directions of the TF-IDF matrix are found by randomised subspace ite
 2011). Each pass reads the corpus once and brings back one vocabulary-sized matrix.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +14,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagework.functions.text import TOKEN, tokens
+from passagework.functions.text import tokens
+from passagework.functions.token_arrays import Tokenizer
 from passagework.functions.vectors import to_lists, to_matrix, unit_rows
 from passagework.models.base import Embedder
-from passagework.operators.matrix_sums import sum_matrix
+from passagework.operators.matrix_sums import sum_over_tasks
 from passagework.operators.partitioning import spread
 from passagework.sources.filesystem import open_in_task, qualified
 
@@ -37,8 +40,10 @@ class LatentEmbedder(Embedder):
         term_vectors = to_matrix(stored["vector"], self.dimension)
 
         def embed(texts: list[str]) -> np.ndarray:
+            rows, terms, weights = vocabulary.weigh(texts)
             # One product per text, so a vector does not depend on which texts share its request.
-            return unit_rows(np.array([weights @ term_vectors[terms] for terms, weights in map(vocabulary.weigh, texts)]))
+            spans = pairwise(rows.searchsorted(np.arange(len(texts) + 1)).tolist())
+            return unit_rows(np.array([weights[start:end] @ term_vectors[terms[start:end]] for start, end in spans]))
 
         return embed
 
@@ -49,47 +54,54 @@ def train_embedder(
     """Learn vectors for the `max_terms` most widespread terms, and save them to a new folder."""
     spark = corpus.sparkSession
     texts = spread(corpus.select(F.col(text).alias("text")).dropna())
-    spread_of = texts.select(F.explode(F.array_distinct(tokens(texts.text))).alias("term")).groupBy("term").count()
-    common = spread_of.where("count > 1").orderBy(F.desc("count"), "term").limit(max_terms).toArrow()
-    vocabulary = _Vocabulary(common["term"].to_pylist(), np.log((1 + texts.count()) / common["count"].to_numpy()))
+    holders = texts.select(F.explode(F.array_distinct(tokens(texts.text))).alias("term")).groupBy("term").count()
+    common = holders.where("count > 1").orderBy(F.desc("count"), "term").limit(max_terms).toArrow()
+    terms, idf = common["term"].to_pylist(), np.log((1 + texts.count()) / common["count"].to_numpy())
 
-    term_vectors = np.zeros((len(common), dimension), np.float32)
-    if len(common):
-        basis = np.random.default_rng(0).standard_normal((len(common), dimension + _EXTRA_DIRECTIONS))
+    term_vectors = np.zeros((len(terms), dimension), np.float32)
+    if terms:
+        basis = np.random.default_rng(0).standard_normal((len(terms), dimension + _EXTRA_DIRECTIONS))
         for _ in range(passes):
-            basis = np.linalg.svd(_gram_product(texts, vocabulary, basis), full_matrices=False).U
+            basis = np.linalg.svd(_gram_product(texts, terms, idf, basis), full_matrices=False).U
         term_vectors[:, : basis.shape[1]] = basis[:, :dimension]
 
-    model = pa.table({"term": common["term"], "idf": vocabulary.idf, "vector": to_lists(term_vectors)})
-    spark.createDataFrame(model).repartition(1).write.parquet(path)
+    model = pa.table({"term": common["term"], "idf": idf, "vector": to_lists(term_vectors)})
+    spark.createDataFrame(model).write.parquet(path)
     return LatentEmbedder(qualified(spark, path), dimension)
 
 
 class _Vocabulary:
     def __init__(self, terms: list[str], idf: np.ndarray):
-        self.positions, self.idf = {term: position for position, term in enumerate(terms)}, idf
-
-    def weigh(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of a text's known terms, and their TF-IDF weights scaled to unit length."""
-        known = [position for position in map(self.positions.get, TOKEN.findall(text.lower())) if position is not None]
-        terms, counts = np.unique(np.array(known, int), return_counts=True)
+        self.positions = {term: position for position, term in enumerate(terms)}
+        self.idf, self.tokenizer = idf, Tokenizer()
+
+    def weigh(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' TF-IDF matrix, with rows of unit length, as sorted rows, term positions and weights."""
+        found, width = self.tokenizer.lower_case_tokens(texts), max(len(self.positions), 1)
+        positions = np.array([self.positions.get(token, -1) for token in found.distinct], int)[found.which]
+        cells, counts = np.unique((found.row * width + positions)[positions >= 0], return_counts=True)
+        rows, terms = np.divmod(cells, width)
         weights = (1 + np.log(counts)) * self.idf[terms]
-        return terms, weights / (np.sqrt(weights @ weights) or 1)
+        return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
-def _gram_product(texts: DataFrame, vocabulary: _Vocabulary, basis: np.ndarray) -> np.ndarray:
+def _gram_product(texts: DataFrame, terms: list[str], idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """XᵀX times the basis, where X is the TF-IDF matrix of the texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
-
-    def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for start in range(0, len(batch), _TEXTS_PER_STEP):
-            terms, weights = zip(*map(vocabulary.weigh, batch["text"].slice(start, _TEXTS_PER_STEP).to_pylist()))
-            # The rows of X for these texts, dense over just the terms that they use.
-            used, columns = np.unique(np.concatenate(terms), return_inverse=True)
-            block = np.zeros((len(terms), len(used)), np.float32)
-            block[np.repeat(np.arange(len(terms)), list(map(len, terms))), columns] = np.concatenate(weights)
-            total[used] += block.T @ (block @ shared.value[used])
-
-    product = sum_matrix(texts, basis.shape, add_batch)
+    shared = texts.sparkSession.sparkContext.broadcast((terms, idf, basis.astype(np.float32)))
+
+    def task_product(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        *known, directions = shared.value
+        vocabulary, total = _Vocabulary(*known), np.zeros(directions.shape)
+        for batch in batches:
+            for start in range(0, len(batch), _TEXTS_PER_STEP):
+                rows, positions, weights = vocabulary.weigh(batch["text"].slice(start, _TEXTS_PER_STEP).to_pylist())
+                # The rows of X for these texts, dense over just the terms that they use.
+                used, columns = np.unique(positions, return_inverse=True)
+                block = np.zeros((_TEXTS_PER_STEP, len(used)), np.float32)
+                block[rows, columns] = weights
+                total[used] += block.T @ (block @ directions[used])
+        return total
+
+    product = sum_over_tasks(texts, basis.shape, task_product)
     shared.destroy()
     return product

@@ -1,48 +1,50 @@
-"""A reranker learned from people's ratings: logistic regression over how a question and a passage agree.
-
-Both functions take pairs with `question, question_embedding, content, embedding`, any of which may be
-null or invalid.
-"""
+"""A reranker learned from people's ratings: logistic regression over how a question and a passage agree."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions import vectors
 from passagework.functions.text import tokens
-from passagework.operators.partitioning import MIB, input_bytes
-from passagework.sources.scratch import materialize
-
-
-def train_reranker(pairs: DataFrame, dimension: int, path: str) -> None:
-    """Learn from the pairs whose `relevant` is rated, and save the model to a new folder."""
-    rated = _with_features(pairs.where(F.col("relevant").isNotNull()), dimension)
-    training = materialize(rated.select("features", (F.col("relevant") > 0).cast("double").alias("label")), "ratings")
-    if training.isEmpty():
-        raise ValueError("There is no rated pair to learn from")
-    # Every iteration is a job, so a small training set is kept to a few tasks.
-    training = training.coalesce(1 + input_bytes(training) // (16 * MIB))
-    LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, family="binomial").fit(training).save(path)
-
+from passagework.operators.partitioning import MIB, input_bytes, task_count
+from passagework.sources import tables
 
-def score_pairs(pairs: DataFrame, dimension: int, path: str) -> DataFrame:
-    """Add `score`: the saved model's probability that the passage is relevant."""
-    scored = LogisticRegressionModel.load(path).transform(_with_features(pairs, dimension))
-    return scored.select(*pairs.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+# Features and label of a pair that agrees fully and of one that shares nothing. With these two the
+# model is defined even where ratings are missing or all alike.
+_OBVIOUS_PAIRS = [([1.0, 1.0, 0.9, 0.9, 2.0, 2.0], 1.0), ([0.0, 1.0, 0.0, 0.0, 2.0, 2.0], 0.0)]
 
 
-def _with_features(pairs: DataFrame, dimension: int) -> DataFrame:
+def with_pair_features(pairs: DataFrame, dimension: int) -> DataFrame:
+    """Replace `question, question_embedding, content, embedding`, each possibly null or invalid, by `features`."""
     asked, offered = F.col("question_embedding"), F.col("embedding")
     comparable = vectors.is_valid(asked, dimension) & vectors.is_valid(offered, dimension)
-    question, passage = (F.array_distinct(tokens(F.col(text))) for text in ("question", "content"))
-    shared = F.size(F.array_intersect(question, passage))
+    question, passage = F.size("question"), F.size("content")
+    shared = F.size(F.array_intersect("question", "content"))
     features = F.array(
         F.when(comparable, vectors.cosine(asked, offered)).otherwise(0.0),
         comparable.cast("double"),
-        shared / (F.size(question) + 1),
-        shared / (F.size(passage) + 1),
-        F.log1p(F.size(question)),
-        F.log1p(F.size(passage)),
+        shared / (question + 1),
+        shared / (passage + 1),
+        F.log1p(question),
+        F.log1p(passage),
     )
-    return pairs.withColumn("features", array_to_vector(features))
+    token_sets = pairs.withColumns({text: F.array_distinct(tokens(F.col(text))) for text in ("question", "content")})
+    return token_sets.withColumn("features", features).drop("question", "question_embedding", "content", "embedding")
+
+
+def train_reranker(pairs: DataFrame, path: str) -> None:
+    """Learn from the `features` of the pairs whose `relevant` is rated, and save the model to a new folder."""
+    rated = pairs.select("features", (F.col("relevant") > 0).cast("double").alias("label")).dropna()
+    examples = rated.union(tables.from_rows(pairs.sparkSession, _OBVIOUS_PAIRS, "features array<double>, label double"))
+    training = examples.withColumn("features", array_to_vector(F.col("features")))
+    # Every iteration is a job, so a small training set is kept to a few tasks.
+    training = training.coalesce(min(1 + input_bytes(training) // (16 * MIB), task_count(training, 128 * MIB)))
+    LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, family="binomial").fit(training).save(path)
+
+
+def score_pairs(pairs: DataFrame, path: str) -> DataFrame:
+    """Replace `features` by `score`: the saved model's probability that the passage is relevant."""
+    model = LogisticRegressionModel.load(path)
+    terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients.toArray()))
+    return pairs.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))).drop("features")

@@ -18,12 +18,10 @@ from passagework.functions.text import tokens
 def train_classifier(examples: DataFrame, text: str, label: str, labels: Sequence[str], path: str) -> None:
     """Learn from the rows that have a text and one of `labels`, and save the model to a new folder."""
     usable = examples.where(F.col(text).isNotNull() & F.col(label).isin(*labels))
-    present = sorted(row[0] for row in usable.select(label).distinct().collect())
-    if not present:
-        raise ValueError("There is no labelled text to learn from")
-    training = usable.select(
-        tokens(F.col(text)).alias("_tokens"), (F.array_position(F.lit(present), F.col(label)) - 1).alias("_class")
-    )
+    classes = F.array_position(F.lit(list(labels)), F.col(label)) - 1
+    # One wordless example per label keeps every label in the model, however few rows there are.
+    wordless = examples.sparkSession.range(len(labels), numPartitions=1).select(F.array(), "id")
+    training = usable.select(tokens(F.col(text)).alias("_tokens"), classes.alias("_class")).union(wordless)
     stages = [
         HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=1 << 16, binary=True),
         # Most hash buckets stay empty, and full smoothing over them would drown the rarer classes.
@@ -35,7 +33,7 @@ def train_classifier(examples: DataFrame, text: str, label: str, labels: Sequenc
             probabilityCol="",
             smoothing=0.1,
         ),
-        IndexToString(inputCol="_predicted", outputCol="predicted", labels=present),
+        IndexToString(inputCol="_predicted", outputCol="predicted", labels=list(labels)),
     ]
     Pipeline(stages=stages).fit(training).save(path)
 

@@ -90,14 +90,9 @@ class TokenCounter(Recordable, ABC):
     """Measures texts in a model's tokens."""
 
     @abstractmethod
-    def open(self) -> Callable[[str], int]:
-        """Return the function that counts the tokens of one text."""
+    def open(self) -> Callable[[list[str]], Sequence[int]]:
+        """Return the function that counts the tokens of each text in a list."""
 
     def count(self, text: Column) -> Column:
         """The token count of a non-null text."""
-
-        def open_batch():
-            count_one = self.open()
-            return lambda texts: [count_one(one) for one in texts]
-
-        return batched_udf(open_batch, "int")(text)
+        return batched_udf(self.open, "int")(text)

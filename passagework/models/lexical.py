@@ -2,13 +2,13 @@
 
 import functools
 import hashlib
-import itertools
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column
 
-from passagework.functions.text import TOKEN, token_count, token_overlap
+from passagework.functions.text import token_count, token_overlap
+from passagework.functions.token_arrays import Tokenizer
 from passagework.models.base import Embedder, PairScorer, TokenCounter
 
 
@@ -22,6 +22,8 @@ class HashingEmbedder(Embedder):
     dimension: int = 1024
 
     def open(self):
+        tokenizer = Tokenizer()
+
         @functools.lru_cache(maxsize=1 << 18)
         def slot(token: str) -> int:
             """Twice the token's position, plus 1 if it counts negatively."""
@@ -29,11 +31,11 @@ class HashingEmbedder(Embedder):
             return int.from_bytes(digest[:4], "big") % self.dimension * 2 + digest[4] % 2
 
         def embed(texts: list[str]) -> np.ndarray:
-            tokens = [TOKEN.findall(text.lower()) for text in texts]
-            slots = np.fromiter(map(slot, itertools.chain.from_iterable(tokens)), np.int64)
-            row_starts = np.repeat(np.arange(len(texts)) * self.dimension, [len(found) for found in tokens])
-            sums = np.bincount(row_starts + slots // 2, 1 - 2 * (slots % 2), len(texts) * self.dimension)
-            return sums.reshape(len(texts), self.dimension)
+            tokens = tokenizer.lower_case_tokens(texts)
+            slots = np.fromiter(map(slot, tokens.distinct), np.int64)[tokens.which]
+            vectors = np.zeros(len(texts) * self.dimension, np.float32)
+            np.add.at(vectors, tokens.row * self.dimension + (slots >> 1), (1 - 2 * (slots & 1)).astype(np.float32))
+            return vectors.reshape(len(texts), self.dimension)
 
         return embed
 
@@ -51,7 +53,8 @@ class WordCounter(TokenCounter):
     """Counts the maximal runs of letters and numbers."""
 
     def open(self):
-        return lambda text: len(TOKEN.findall(text))
+        tokenizer = Tokenizer()
+        return lambda texts: tokenizer.counts(texts).tolist()
 
     def count(self, text: Column) -> Column:
         return token_count(text)

@@ -16,7 +16,7 @@ class SentencePieceCounter(TokenCounter):
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=_read(self.path))
-        return lambda text: len(processor.encode(text))
+        return lambda texts: [len(processor.encode(text)) for text in texts]
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class TokenizerFileCounter(TokenCounter):
         tokenizer = tokenizers.Tokenizer.from_buffer(_read(self.path))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+        return lambda texts: [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
 
 
 def _read(path: str) -> bytes:

@@ -9,13 +9,12 @@ A task therefore holds one block of queries, streams entries past it and emits o
   blocks on both sides, so no task gets more than about one block of each.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,20 +68,13 @@ def _by_broadcast(queries: DataFrame, entries: DataFrame, matcher: Matcher, sche
 
 def _by_tiles(queries: DataFrame, entries: DataFrame, matcher: Matcher, schema: StructType) -> DataFrame:
     block_bytes = int(queries.sparkSession.conf.get(BLOCK_BYTES, str(8 * MIB)))
-    queries, entries = _with_buckets(queries, entries, block_bytes)
-
-    def block_counts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("bucket").agg(F.ceil(F.sum("bytes") / block_bytes).alias(f"{name}_blocks"))
-
-    layout = materialize(block_counts(queries, "query").join(block_counts(entries, "entry"), "bucket"), "tiles")
-    tiles = layout.agg(F.sum(F.col("query_blocks") * F.col("entry_blocks"))).first()[0] or 0
+    queries, entries, tiles = (_by_scope if "scope" in entries.columns else _as_one_bucket)(queries, entries, block_bytes)
     tasks = min(max(tiles, parallelism(queries)), _MAX_TASKS)
 
     def dealt(side: DataFrame, own: str, other: str):
         """Each row goes to one block of its own side, and is copied for every block of the other."""
         return (
-            side.join(layout, "bucket")
-            .withColumn(f"{own}_block", F.pmod(F.xxhash64(own), F.col(f"{own}_blocks")))
+            side.withColumn(f"{own}_block", F.pmod(F.xxhash64(own), F.col(f"{own}_blocks")))
             .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
             .drop("bytes", "query_blocks", "entry_blocks")
             .repartition(tasks, *_TILE)
@@ -101,11 +93,27 @@ def _by_tiles(queries: DataFrame, entries: DataFrame, matcher: Matcher, schema:
     return dealt(queries, "query", "entry").cogroup(dealt(entries, "entry", "query")).applyInArrow(match_tile, schema)
 
 
-def _with_buckets(queries: DataFrame, entries: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """Hash the scopes into buckets of about one block each, with one copy of a query per scope."""
-    if "scope" not in entries.columns:
-        return queries.withColumn("bucket", F.lit(0)), entries.withColumn("bucket", F.lit(0))
+def _as_one_bucket(queries: DataFrame, entries: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with their `bucket` and its numbers of `query_blocks` and `entry_blocks`, and the number of tiles."""
+    query_blocks, entry_blocks = (side.agg(_blocks(block_bytes)).first()[0] for side in (queries, entries))
+    layout = {"bucket": F.lit(0), "query_blocks": F.lit(query_blocks), "entry_blocks": F.lit(entry_blocks)}
+    layout = {name: value.cast("bigint") for name, value in layout.items()}
+    return queries.withColumns(layout), entries.withColumns(layout), query_blocks * entry_blocks
+
+
+def _by_scope(queries: DataFrame, entries: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame, int]:
+    """The same, with the scopes hashed into buckets of about one block, and one copy of a query per scope."""
     queries = queries.withColumn("scope", F.explode("scopes")).withColumn("scopes", F.array("scope"))
-    total = queries.select("bytes").union(entries.select("bytes")).agg(F.sum("bytes")).first()[0] or 0
-    bucket = F.pmod(F.xxhash64("scope"), F.lit(max(math.ceil(total / block_bytes), 2 * parallelism(queries))))
-    return queries.withColumn("bucket", bucket).drop("scope"), entries.withColumn("bucket", bucket)
+    blocks = queries.select("bytes").union(entries.select("bytes")).agg(_blocks(block_bytes)).first()[0]
+    bucket = F.pmod(F.xxhash64("scope"), F.lit(max(blocks, 2 * parallelism(queries))))
+    queries, entries = queries.withColumn("bucket", bucket).drop("scope"), entries.withColumn("bucket", bucket)
+
+    query_blocks = queries.groupBy("bucket").agg(_blocks(block_bytes).alias("query_blocks"))
+    entry_blocks = entries.groupBy("bucket").agg(_blocks(block_bytes).alias("entry_blocks"))
+    layout = materialize(query_blocks.join(entry_blocks, "bucket"), "tiles")
+    tiles = layout.agg(F.sum(layout.query_blocks * layout.entry_blocks)).first()[0] or 0
+    return queries.join(layout, "bucket"), entries.join(layout, "bucket"), tiles
+
+
+def _blocks(block_bytes: int) -> Column:
+    return F.greatest(F.ceil(F.sum("bytes") / block_bytes), F.lit(1))

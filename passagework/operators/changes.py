@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from passagework.functions import vectors
 from passagework.operators.ranking import latest
 
 VERSION = "commit_version"
+FINGERPRINTS = "_fingerprints"
 
 
 def is_delete() -> Column:
@@ -25,37 +27,46 @@ def apply_changes(snapshot: DataFrame, feed: DataFrame, key: str) -> DataFrame:
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str, watched: Sequence[str] = ()) -> DataFrame:
     """One row per key that differs: its `change` and, on an update, `<column>_changed` for each watched column.
 
-    Each snapshot is reduced to 64-bit fingerprints before the join, so texts and vectors are read
-    once and never shuffled. Null equals null, NaN equals NaN, and null differs from empty.
+    Each snapshot is reduced to fingerprints before the join, so texts and vectors are read once and
+    never shuffled. Null equals null, NaN equals NaN, and null differs from empty.
     """
-    if sorted(old.columns) != sorted(new.columns):
-        raise ValueError(f"The snapshots have different columns: {old.columns} and {new.columns}")
-    others = sorted(set(new.columns) - {key, *watched})
+    if sorted(old.dtypes) != sorted(new.dtypes):
+        raise ValueError(f"The snapshots have different columns: {old.dtypes} and {new.dtypes}")
+    return diff_fingerprints(with_fingerprints(old, watched), with_fingerprints(new, watched), key, watched)
 
-    def fingerprints(snapshot: DataFrame, name: str) -> DataFrame:
-        groups = [*([column] for column in watched), others]
-        return snapshot.select(key, F.array(*(_fingerprint(snapshot, group) for group in groups)).alias(name))
 
+def with_fingerprints(rows: DataFrame, watched: Sequence[str], ignored: Sequence[str] = ()) -> DataFrame:
+    """Add `FINGERPRINTS`: a 64-bit hash of each watched column, and one of all others that are not ignored."""
+
+    def fingerprint(names: Sequence[str]) -> Column:
+        return F.xxhash64(*(_unambiguous(F.col(name), rows.schema[name].dataType) for name in names))
+
+    groups = [*([name] for name in watched), sorted(set(rows.columns) - {*watched, *ignored})]
+    return rows.withColumn(FINGERPRINTS, F.array(*map(fingerprint, groups)))
+
+
+def diff_fingerprints(old: DataFrame, new: DataFrame, key: str, watched: Sequence[str]) -> DataFrame:
+    """`diff_snapshots` for snapshots that already have their fingerprints."""
     before, after = F.col("_old"), F.col("_new")
     change = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     flags = ((before[i] != after[i]).alias(f"{column}_changed") for i, column in enumerate(watched))
     return (
-        fingerprints(old, "_old")
-        .join(fingerprints(new, "_new"), key, "full")
+        old.select(key, F.col(FINGERPRINTS).alias("_old"))
+        .join(new.select(key, F.col(FINGERPRINTS).alias("_new")), key, "full")
         .where(~before.eqNullSafe(after))
         .select(key, change.alias("change"), *flags)
     )
 
 
-def _fingerprint(rows: DataFrame, columns: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *(_unambiguous(F.col(name), rows.schema[name].dataType) for name in columns))
-
-
 def _unambiguous(value: Column, kind: T.DataType) -> Column:
     """Spell out nulls and lengths, both of which Spark's hash functions pass over."""
     if isinstance(kind, T.MapType):
         entries = F.map_entries(F.transform_values(value, lambda _, item: _unambiguous(item, kind.valueType)))
         return F.struct(value.isNull(), F.size(entries), F.sort_array(entries))
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.FloatType | T.DoubleType):
+        # The slow walk over the elements is kept for the rare vector that may hold a null.
+        gaps = F.when(~vectors.is_finite(value), F.transform(value, lambda item: item.isNull()))
+        return F.struct(value.isNull(), F.size(value), value, gaps)
     if isinstance(kind, T.ArrayType):
         items = F.transform(value, lambda item: _unambiguous(item, kind.elementType))
         return F.struct(value.isNull(), F.size(value), items)

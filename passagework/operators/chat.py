@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from passagework.functions import prompts
 from passagework.functions.calls import message
+from passagework.operators.ranking import collect_ordered
 
 _TURNS_PER_TASK = 64
 
@@ -55,7 +56,7 @@ def requests_with_context(
     `context` holds `question_id, passage_id, content`, once per pair; its texts follow the question
     in the order of their ids.
     """
-    passages = F.sort_array(F.collect_list(F.struct("passage_id", "content")))["content"]
+    passages = collect_ordered(F.col("content"), "passage_id")
     chosen = context.where(F.col("content").isNotNull()).groupBy("question_id").agg(passages.alias("texts"))
     request = F.concat_ws("\n\nContext: ", "question", F.array_join("texts", "\n\n"))
     asked = questions.where(F.col("question").isNotNull())

@@ -21,7 +21,7 @@ def read_documents(files: DataFrame, reader: DocumentReader = PagedTextReader())
     read = files.withColumns({"_read": reader.read(content), "_empty": content.isNull()})
     read = read.withColumn("error", F.when(F.col("_empty"), "empty").otherwise(F.col("_read.error")))
     fields = {name: F.when(F.col("error").isNull(), F.col("_read")[name]) for name in ("title", "author", "pages")}
-    return read.withColumns(fields).drop("content", "_read", "_empty")
+    return read.withColumns(fields).select(*files.drop("content").columns, *fields, "error")
 
 
 def page_count() -> Column:

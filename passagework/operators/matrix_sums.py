@@ -14,20 +14,17 @@ _DIRECT_BYTES = 32 * MIB
 _SLICES = "start bigint, sums binary"
 
 
-def sum_matrix(
-    rows: DataFrame, shape: tuple[int, int], add_batch: Callable[[np.ndarray, pa.RecordBatch], None]
+def sum_over_tasks(
+    rows: DataFrame, shape: tuple[int, int], task_total: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 ) -> np.ndarray:
-    """The total that results when `add_batch(total, batch)` has seen every batch of `rows`.
+    """The sum of the matrices that `task_total` makes of each task's batches.
 
-    Each task sums its own batches. If the tasks' totals together are too large to fetch, they are
-    first added up slice by slice on the cluster, so only one matrix of `shape` comes back.
+    If those matrices together are too large to fetch, they are first added up slice by slice on the
+    cluster, so only one matrix of `shape` comes back.
     """
 
     def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            add_batch(total, batch)
-        values = total.ravel()
+        values = task_total(batches).ravel()
         yield from _as_batches({at: values[at : at + _SLICE_VALUES] for at in range(0, values.size, _SLICE_VALUES)})
 
     tasks, values = task_count(rows, 1024 * MIB), math.prod(shape)

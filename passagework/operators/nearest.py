@@ -39,7 +39,7 @@ def nearest(
 
     def matcher(block: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shortlists = _Shortlists(block, dimension, k, metric, ties)
-        for batch in batches:
+        for batch in filter(len, batches):
             shortlists.offer(batch)
         yield from shortlists.result()
 
@@ -64,12 +64,16 @@ class _Shortlists:
         # A gain that each query is known to reach k times. Anything lower is dropped on sight.
         self.floor = np.full(len(queries), np.finfo(float).min)
         self.askers = _rows_by_scope(queries["scopes"]) if "scopes" in queries.column_names else None
+        self.most_excluded = 0
+        if "excluded" in queries.column_names:
+            self.most_excluded = pc.max(pc.list_value_length(queries["excluded"])).as_py() or 0
         self.found: list[pa.Table] = []
 
     def offer(self, entries: pa.RecordBatch) -> None:
         """Score a batch of entries against the queries that may see them."""
         order = self.ties if self.askers is None else ["scope", *self.ties]
         entries = entries.sort_by([(name, "ascending") for name in order], null_placement="at_start")
+        entries = self._without_surplus_copies(entries)
         vectors = self._prepare(entries["vector"])
         barred_rows, barred_columns = self._barred(entries)
         picks = []
@@ -95,7 +99,18 @@ class _Shortlists:
 
     def _prepare(self, vectors: pa.Array) -> np.ndarray:
         matrix = to_matrix(vectors, self.dimension)
-        return unit_rows(matrix) if self.metric == "cosine" else matrix
+        return unit_rows(matrix) if self.metric == "cosine" else matrix.astype(np.float64)
+
+    def _without_surplus_copies(self, entries: pa.RecordBatch) -> pa.RecordBatch:
+        """Equal vectors in one scope always tie, so of many sorted copies only the first few can be hits."""
+        matrix = to_matrix(entries["vector"], self.dimension)
+        as_bytes = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix)])
+        groups = as_bytes.dictionary_encode().indices.to_numpy().astype(np.int64)
+        if self.askers is not None:
+            groups = groups * len(entries) + entries["scope"].dictionary_encode().indices.to_numpy()
+        order = np.argsort(groups, kind="stable")
+        useful = order[_places(groups[order]) < self.k + self.most_excluded]
+        return entries if len(useful) == len(entries) else entries.take(np.sort(useful))
 
     def _steps(self, entries: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int, int]]:
         """Rising query rows with the range of sorted entries that they see, in pieces of bounded area."""
@@ -113,7 +128,7 @@ class _Shortlists:
 
     def _barred(self, entries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The query rows and entry positions of the excluded pairs."""
-        if "excluded" not in self.queries.column_names:
+        if not self.most_excluded:
             return np.empty(0, int), np.empty(0, int)
         excluded = self.queries["excluded"]
         positions = pc.index_in(pc.list_flatten(excluded), entries["entry"])
@@ -153,7 +168,7 @@ class _Shortlists:
         order = [("row", "ascending"), ("gain", "descending"), *((name, "ascending") for name in self.ties)]
         found = pa.concat_tables(self.found).combine_chunks().sort_by(order, null_placement="at_start")
         rows = found["row"].to_numpy()
-        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        place = _places(rows)
         last = place == self.k - 1
         self.floor[rows[last]] = found["gain"].to_numpy()[last]
         return found.filter(place < self.k)
@@ -165,6 +180,11 @@ def _rows_by_scope(scopes: pa.ChunkedArray) -> dict:
     return {scope.as_py(): rows.values.to_numpy() for scope, rows in zip(groups["scope"], groups["row_list"])}
 
 
+def _places(sorted_values: np.ndarray) -> np.ndarray:
+    """The position of each value among its equals, from 0."""
+    return np.arange(len(sorted_values)) - np.searchsorted(sorted_values, sorted_values)
+
+
 def _row_counts(flags: np.ndarray) -> np.ndarray:
     return flags.view(np.uint8).sum(axis=1, dtype=np.uint32)
 

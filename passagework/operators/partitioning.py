@@ -1,8 +1,9 @@
-"""Sizing of tasks from the size of the input."""
+"""Shaping a plan: how many tasks it gets, and where its costly expressions run."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 MIB = 1 << 20
 _MIN_TASK_BYTES = 64 << 10
@@ -20,20 +21,42 @@ def parallelism(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
     Spark sizes tasks by bytes read, so a few row groups of text occupy a few cores however long
-    their embedding takes. An input with enough row groups for every core is left unshuffled.
+    their embedding takes. An input with files or row groups enough for every core is left unshuffled.
+    Naming a unique key saves the sort that Spark needs to deal keyless rows out repeatably.
     """
     if rows.isStreaming:
         return rows
     size, cores = input_bytes(rows), parallelism(rows)
-    if size <= _MIN_TASK_BYTES or size >= cores * _ROW_GROUP_BYTES:
+    tasks = min(cores, math.ceil(size / _MIN_TASK_BYTES))
+    if tasks <= 1 or size >= cores * _ROW_GROUP_BYTES or len(rows._jdf.inputFiles()) >= cores:
         return rows
-    return rows.repartition(min(cores, math.ceil(size / _MIN_TASK_BYTES)))
+    return rows.repartition(tasks, *unique_key)
 
 
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:
     """Enough tasks to occupy every core and to give none more than `bytes_per_task` of input."""
     return min(max(parallelism(rows), math.ceil(input_bytes(rows) / bytes_per_task)), 1 << 24)
+
+
+def pack_files(files: DataFrame) -> DataFrame:
+    """Even out a scan of many small files, for which Spark plans far more tasks than their bytes need.
+
+    Merging tasks is not enough: files are planned by falling size, so the first would get all the large ones.
+    """
+    tasks, planned = task_count(files, 64 * MIB), files.rdd.getNumPartitions()
+    if planned <= tasks:
+        return files
+    merged = files.coalesce(max(tasks, planned // 16)).withColumn("_deal", F.xxhash64("path"))
+    return merged.repartition(tasks, "_deal").drop("_deal")
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, for a costly expression that is filtered on later.
+
+    The optimizer would copy the expression into each such filter. It cannot do so with a generated value.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

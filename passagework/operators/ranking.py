@@ -27,12 +27,7 @@ def latest(rows: DataFrame, key: str, *by: str) -> DataFrame:
 
 def collect_ordered(value: Column, position: str) -> Column:
     """Aggregate `value` into a list ordered by the column `position`. For groups of bounded size."""
-    items = F.collect_list(F.struct(F.col(position).alias("position"), value.alias("value")))
-
-    def compare(a: Column, b: Column) -> Column:
-        return (a.position > b.position).cast("int") - (a.position < b.position).cast("int")
-
-    return F.array_sort(items, compare)["value"]
+    return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
 
 
 def rank_all(rows: DataFrame, group: str, order: Order, rank: str = "rank") -> DataFrame:

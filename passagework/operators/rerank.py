@@ -36,13 +36,13 @@ def bm25_scores(
     holds `passage_id, content`. Pairs with a null or unknown text are left out. Only term totals are
     shuffled for the corpus, and term frequencies are counted inside the candidate's own row.
     """
-    corpus = spread(passages).where(F.col("content").isNotNull())
+    corpus = spread(passages, "passage_id").where(F.col("content").isNotNull())
 
     # The empty term, which is no token, is added to every passage to carry the corpus totals.
     terms = corpus.select(tokens(F.col("content")).alias("tokens")).select(
         F.size("tokens").alias("length"), F.array_append(F.array_distinct("tokens"), "").alias("terms")
     )
-    totals = terms.select("length", F.explode("terms").alias("term")).groupBy("term")
+    totals = terms.select("length", F.explode_outer("terms").alias("term")).groupBy("term")
     totals = materialize(totals.agg(F.count("*").alias("holders"), F.avg("length").alias("length")), "term-totals")
     size, mean_length = totals.where("term = ''").select("holders", "length").first() or (0, 0)
 
@@ -61,7 +61,8 @@ def bm25_scores(
         saturation = frequency + k1 * (1 - b + b * length / (mean_length or 1))
         return F.when(frequency == 0, score).otherwise(score + weight.idf * (k1 + 1) * frequency / saturation)
 
-    candidates = pairs.join(corpus, "passage_id").join(weighted, "question_id")
+    # Joining the passages last leaves the pairs of a hot question in many tasks.
+    candidates = pairs.join(weighted, "question_id").join(corpus, "passage_id")
     score = F.aggregate(F.sort_array("weights"), F.lit(0.0), add_term)
     return candidates.withColumn("tokens", tokens(F.col("content"))).select(
         "question_id", "passage_id", F.round(score, 6).alias("score")

@@ -87,7 +87,7 @@ def chunker_quality(
     `documents` holds `doc_id, text` and `passages` holds `item_id, text`; only the passages that some
     document contains are evaluated. Returns `chunker, chunks, items, hit_rate, mrr` over `k` hits.
     """
-    texts = spread(documents.select("doc_id", "text"))
+    texts = spread(documents.select("doc_id", "text"), "doc_id")
     items = materialize(passages.join(occurring(passages, "item_id", texts, "doc_id"), "item_id"), "known-passages")
 
     def quality(name: str, chunker: Chunker) -> DataFrame:

@@ -90,7 +90,9 @@ class Retriever(Recordable):
             ties=self.ties,
             effort=self.effort,
         )
-        candidates = hits.withColumnRenamed("rank", "search_rank").join(asked.select(question_id, "question"), question_id)
+        # Scoring follows the shuffle by question, so a passage that everybody finds loads no single task.
+        hits = hits.withColumnRenamed("rank", "search_rank").repartition(question_id)
+        candidates = hits.join(asked.select(question_id, "question"), question_id)
         best = rerank(candidates, question_id, self.scorer, self.keep, ["search_rank"], passage=self.text_column)
         shown = F.col(self.source_column).alias("file"), F.col(self.text_column).alias("text")
         return best.select(question_id, "rank", corpus.key, *shown, "search_rank", "score", "rerank_score")

@@ -71,6 +71,14 @@ def store_samples(answers: DataFrame, kind: SampleKind, schema: str) -> DataFram
         return tables.replace(rows, kind.table, comment=kind.comment)
 
 
+def generate_missing_customers(reviews: DataFrame, customers: DataFrame, model: ChatModel) -> DataFrame:
+    """A sample customer for every id that reviews cite but `customers` lacks, so that a join loses no review."""
+    register_generators(reviews.sparkSession, model)
+    missing = reviews.select("customer_id").dropna().distinct().join(customers, "customer_id", "left_anti")
+    invented = missing.selectExpr("customer_id", "get(generate_fake_customers(1, customer_id), 0) AS sample")
+    return invented.select("customer_id", "sample.firstname", "sample.lastname", "sample.order_count")
+
+
 def generate_seeded_reviews(products: DataFrame, model: ChatModel, table: str, count: int = 5) -> DataFrame:
     """Ask for `count` reviews of every product at every satisfaction level, and create or replace `table`.
 

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from passagework.functions import prompts
 from passagework.index.approximate import Effort
-from passagework.models.lexical import TokenOverlapScorer
 from passagework.operators.chunking import CharacterChunker, SentenceChunker
 from passagework.operators.judgments import relevant_pairs, retrieval_quality
-from passagework.operators.rerank import rerank
 from passagework.operators.resumable import run_resumably
 from passagework.plans.answering import chunker_quality, register_if_good
 from passagework.plans.chains import AnswerChain, PromptChain, Retriever
@@ -83,15 +81,12 @@ def rag_grade_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rag_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate, recall and MRR of team-scoped search against people's ratings, before and after reranking."""
-    log, passages = load(spark, data_dir, "question_log"), load(spark, data_dir, "passages")
-    known = passages.select(F.col("id").alias("passage_id"))
+    known = load(spark, data_dir, "passages").select(F.col("id").alias("passage_id"))
     relevant = relevant_pairs(load(spark, data_dir, "judgments")).join(known, "passage_id", "left_semi")
-
-    own_team = ("dept", F.array("dept"))
-    hits = passage_vectors(spark, data_dir).search(log, "question_id", 10, vector="embedding", columns=["content"], scope=own_team)
-    hits = hits.withColumnsRenamed({"rank": "search_rank", "id": "passage_id"}).join(log, "question_id")
-    reranked = rerank(hits, "question_id", TokenOverlapScorer(), 10, ["search_rank"])
-    return retrieval_quality(reranked, relevant, {"search": "search_rank", "reranked": "rank"})
+    log = load(spark, data_dir, "question_log").fillna({"question": ""})
+    retriever = Retriever(fetch=10, keep=10, vector="embedding", scope="dept")
+    hits = retriever.retrieve(passage_vectors(spark, data_dir), log, "question_id").withColumnRenamed("id", "passage_id")
+    return retrieval_quality(hits, relevant, {"search": "search_rank", "reranked": "rank"})
 
 
 def compare_chunkers(spark: SparkSession, data_dir: str) -> DataFrame:

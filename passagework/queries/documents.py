@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagework.models.rule_based import RuleBasedModel
 from passagework.operators import documents
 from passagework.operators.audit import token_budget
 from passagework.operators.chunking import SentenceChunker, chunk
 from passagework.operators.keys import add_stable_id, append_with_identity
 from passagework.operators.partitioning import spread
 from passagework.plans.preprocessing import chunk_pages, quarantine_files
+from passagework.queries.inputs import MODEL
 from passagework.sources import tables
 from passagework.sources.datasets import load
 from passagework.sources.scratch import new_schema
 
 
+def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title, author and numbered pages of every readable file, whatever its name or folder."""
+    return documents.as_records(documents.read_documents(load(spark, data_dir, "raw_files")))
+
+
 def document_full_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole text of every file; null where it is unreadable."""
     read = documents.read_documents(load(spark, data_dir, "raw_files"))
@@ -40,7 +45,7 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page reduced to its core text by a model."""
-    return documents.keep_core_text(_pages(spark, data_dir), RuleBasedModel())
+    return documents.keep_core_text(_pages(spark, data_dir), MODEL)
 
 
 def union_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +62,13 @@ def chunk_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in sentence-aligned chunks of at most 500 tokens that overlap by up to 50."""
-    chunker = SentenceChunker()
     texts = load(spark, data_dir, "documents").select("doc_id", F.col("text").alias("content"))
-    return chunk(spread(texts), chunker, "content").withColumn("tokens", chunker.counter.count(F.col("content")))
+    return chunk(spread(texts, "doc_id"), SentenceChunker(), "content", size_column="tokens")
 
 
 def chunk_token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether its passages fit a budget of 500 tokens."""
-    return token_budget(spread(load(spark, data_dir, "passages")), "pdf_name", "content", budget=500)
+    return token_budget(spread(load(spark, data_dir, "passages"), "id"), "pdf_name", "content", budget=500)
 
 
 def assign_chunk_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +90,4 @@ def assign_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(documents.explode_pages(load(spark, data_dir, "parsed_docs"), "doc_path"))
+    return spread(documents.explode_pages(load(spark, data_dir, "parsed_docs"), "doc_path"), "doc_path", "page_idx")

@@ -18,13 +18,15 @@ from passagework.queries.inputs import (
     changed_passages,
     passage_index,
 )
+from passagework.sources import tables
 from passagework.sources.datasets import STORED_DIMENSION, load
 from passagework.sources.scratch import new_schema
 
 
 def embed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new embedding for every passage, requested in batches."""
-    return with_embedding(spread(load(spark, data_dir, "passages")), "content", EMBEDDER).select("id", "embedding")
+    passages = spread(load(spark, data_dir, "passages"), "id")
+    return with_embedding(passages, "content", EMBEDDER).select("id", "embedding")
 
 
 def index_from_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,25 @@ def index_from_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return passage_index(spark, data_dir, BY_VECTOR).entries().select("id", *PASSAGE_COLUMNS, "norm")
 
 
+def index_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of an index that embeds the passages' text itself."""
+    return passage_index(spark, data_dir, BY_TEXT).entries().select("id", *PASSAGE_COLUMNS)
+
+
+def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The question log embedded by the model that a text index records, ready for repeated searches."""
+    embedder = passage_index(spark, data_dir, BY_TEXT).corpus().embedder
+    log = spread(load(spark, data_dir, "question_log"), "question_id")
+    return with_embedding(log, "question", embedder).select("question_id", "embedding")
+
+
+def index_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector that an index rejected, from its source or from direct writes, with the reason."""
+    index = passage_index(spark, data_dir, BY_VECTOR)
+    index.upsert(load(spark, data_dir, "passage_changes"))
+    return index.quarantined()
+
+
 def index_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the source table and of its feed break each rule of an index."""
     rules = index_source_rules("id", "content", "embedding", STORED_DIMENSION)
@@ -73,7 +94,7 @@ def index_ensure(spark: SparkSession, data_dir: str) -> DataFrame:
         action = index.ensure(BY_VECTOR, source, if_exists)
         rows, characters = index.entries().agg(F.count("*"), F.sum(F.length("content"))).first()
         steps.append((step, action, rows, characters or 0))
-    return spark.createDataFrame(steps, "step int, action string, indexed_rows bigint, content_chars bigint")
+    return tables.from_rows(spark, steps, "step int, action string, indexed_rows bigint, content_chars bigint")
 
 
 def index_describe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,13 +50,17 @@ def changed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rated pair of a known question and a known passage once, with the texts and vectors of both."""
+    """Each rated pair of a known question and a known passage once, with the texts and vectors of both.
+
+    The passages are joined last, so the pairs of a hot question are scored in many tasks before any ranking.
+    """
     log, passages = load(spark, data_dir, "question_log"), load(spark, data_dir, "passages")
-    return spread(
+    pairs = (
         rated_pairs(load(spark, data_dir, "judgments"))
-        .join(passages.selectExpr("id AS passage_id", "pdf_name", "content", "embedding"), "passage_id")
         .join(log.selectExpr("question_id", "question", "embedding AS question_embedding"), "question_id")
+        .join(passages.selectExpr("id AS passage_id", "pdf_name", "content", "embedding"), "passage_id")
     )
+    return spread(pairs, "question_id", "passage_id")
 
 
 def distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

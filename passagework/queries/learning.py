@@ -8,38 +8,40 @@ from pyspark.sql import functions as F
 
 from passagework.index.corpus import with_embedding
 from passagework.learning.embedder import train_embedder
-from passagework.learning.reranker import score_pairs, train_reranker
+from passagework.learning.reranker import score_pairs, train_reranker, with_pair_features
 from passagework.learning.sentiment import classify, train_classifier
 from passagework.operators.partitioning import spread
 from passagework.operators.ranking import rank_all
 from passagework.plans.reviews import SENTIMENTS
-from passagework.queries.inputs import distinct_reviews, judged_pairs
+from passagework.queries.inputs import judged_pairs
 from passagework.sources.datasets import STORED_DIMENSION, load
-from passagework.sources.scratch import new_folder
+from passagework.sources.scratch import materialize, new_folder
 
 
 def learn_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review labelled by a classifier that was trained on the hand-labelled ones."""
     labelled = F.col("review").isNotNull() & F.col("hand_label").isin(*SENTIMENTS)
     split = F.when(labelled, _split("review_id")).otherwise("unlabelled")
-    reviews, path = distinct_reviews(spark, data_dir).withColumn("split", split), new_folder(spark, "sentiment-model")
-    train_classifier(reviews.where("split = 'train'"), "review", "hand_label", SENTIMENTS, path)
-    return classify(reviews, "review", path).select("review_id", "split", "predicted")
+    reviews, path = load(spark, data_dir, "reviews").withColumn("split", split), new_folder(spark, "sentiment-model")
+    examples = reviews.where("split = 'train'").dropDuplicates(["review_id"])
+    train_classifier(examples, "review", "hand_label", SENTIMENTS, path)
+    return classify(reviews.dropDuplicates(["review_id"]), "review", path).select("review_id", "split", "predicted")
 
 
 def learn_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question's candidates ranked by a model that was trained on people's ratings."""
-    pairs, path = judged_pairs(spark, data_dir).withColumn("split", _split("question_id")), new_folder(spark, "reranker")
-    train_reranker(pairs.where("split = 'train'"), STORED_DIMENSION, path)
-    scored = score_pairs(pairs, STORED_DIMENSION, path).select("question_id", "passage_id", "split", "relevant", "score")
-    return rank_all(scored, "question_id", [F.desc("score"), "passage_id"])
+    featured = with_pair_features(judged_pairs(spark, data_dir), STORED_DIMENSION)
+    kept = ("question_id", "passage_id", _split("question_id").alias("split"), "relevant", "features")
+    pairs, path = materialize(featured.select(*kept), "features"), new_folder(spark, "reranker")
+    train_reranker(pairs.where("split = 'train'"), path)
+    return rank_all(score_pairs(pairs, path), "question_id", [F.desc("score"), "passage_id"])
 
 
 def learn_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage embedded by a model that was learned from the passages' own words."""
     passages = load(spark, data_dir, "passages").dropna(subset="content")
     embedder = train_embedder(passages, "content", new_folder(spark, "embedder"))
-    return with_embedding(spread(passages), "content", embedder).select("id", "embedding")
+    return with_embedding(spread(passages, "id"), "content", embedder).select("id", "embedding")
 
 
 def _split(key: str) -> Column:

@@ -7,9 +7,8 @@ from passagework.functions import ai
 from passagework.functions.prompts import MASK_TOKEN, PromptTemplate
 from passagework.functions.text import word_count
 from passagework.models.base import ChatModel
-from passagework.models.rule_based import RuleBasedModel
 from passagework.operators.partitioning import spread
-from passagework.queries.inputs import EMBEDDER, judged_pairs, model_knowing
+from passagework.queries.inputs import EMBEDDER, MODEL, judged_pairs, model_knowing
 from passagework.sources.datasets import load
 
 SALE_TITLE = PromptTemplate(
@@ -87,9 +86,7 @@ def ai_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.selectExpr("question_id", "passage_id", "ai_similarity(question, content) AS similarity")
 
 
-def _prepare(
-    spark: SparkSession, data_dir: str, table: str, function: str, model: ChatModel = RuleBasedModel()
-) -> DataFrame:
+def _prepare(spark: SparkSession, data_dir: str, table: str, function: str, model: ChatModel = MODEL) -> DataFrame:
     """Bind a SQL function to the model, and return the table spread over the cores."""
     ai.register(spark, model, only=[function])
     return spread(load(spark, data_dir, table))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from passagework.models.rule_based import RuleBasedModel
 from passagework.operators.prompting import final_replies
 from passagework.plans import dashboards, reviews, sample_data
-from passagework.queries.inputs import distinct_reviews, model_knowing
+from passagework.queries.inputs import MODEL, distinct_reviews, model_knowing
 from passagework.sources.datasets import load
 from passagework.sources.scratch import new_schema
 
@@ -22,10 +22,16 @@ def generate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_data.store_samples(answers, sample_data.CUSTOMERS, new_schema(spark))
 
 
+def generate_missing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sample customer, generated from SQL, for every unknown customer id in the reviews."""
+    written, customers = load(spark, data_dir, "reviews"), load(spark, data_dir, "review_customers")
+    return sample_data.generate_missing_customers(written, customers, MODEL)
+
+
 def generate_from_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five sample reviews for every product and satisfaction level."""
     table = f"{new_schema(spark)}.seeded_reviews"
-    return sample_data.generate_seeded_reviews(load(spark, data_dir, "products"), RuleBasedModel(), table)
+    return sample_data.generate_seeded_reviews(load(spark, data_dir, "products"), MODEL, table)
 
 
 def parse_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +89,6 @@ def _model(spark: SparkSession, data_dir: str) -> RuleBasedModel:
 
 
 def _annotated_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    known = distinct_reviews(spark, data_dir).join(load(spark, data_dir, "review_customers"), "customer_id", "left_semi")
-    return reviews.annotate(known, _model(spark, data_dir))
+    """Dropping repeats after the join spreads the model calls by review, not by customer."""
+    known = load(spark, data_dir, "reviews").join(load(spark, data_dir, "review_customers"), "customer_id", "left_semi")
+    return reviews.annotate(known.dropDuplicates(["review_id"]), _model(spark, data_dir))

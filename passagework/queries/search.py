@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from passagework.index.approximate import Effort
 from passagework.index.corpus import as_documents
+from passagework.index.tuning import recall_by_probes
 from passagework.index.vector_index import IndexSpec, VectorIndex
 from passagework.models.lexical import TokenOverlapScorer
 from passagework.operators.judgments import rated_pairs
@@ -86,6 +87,19 @@ def search_approximate_after_sync(spark: SparkSession, data_dir: str) -> DataFra
     return _about_ten_nearest(index, load(spark, data_dir, "question_log"))
 
 
+def search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recall and work grow with the number of cells probed, measured on the standing questions."""
+    corpus, questions = passage_index(spark, data_dir, BY_CELL).corpus(), load(spark, data_dir, "questions")
+    return recall_by_probes(corpus, questions, "query_id", "embedding", k=10, probe_counts=(1, 4, 16, 64))
+
+
+def retrieve_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best passage for each question's text, as a document whose metadata names its source and team."""
+    corpus, columns = passage_index(spark, data_dir, BY_TEXT).corpus(), ["id", "pdf_name", "dept", "content"]
+    hits = corpus.search(load(spark, data_dir, "questions"), "query_id", 1, text="question", columns=columns)
+    return as_documents(hits, columns, text_column="content")
+
+
 def hits_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two best passages per question, each as content and metadata."""
     questions, columns = load(spark, data_dir, "questions"), ["content", "id", "pdf_name", "dept"]

@@ -37,12 +37,12 @@ class KeyedTable:
     def exists(self) -> bool:
         return tables.exists(self.spark, self.name)
 
-    def create(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
-        """Store the first rows, which must include the key and the version column."""
+    def create(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> DataFrame:
+        """Store and return the first rows, which like all changes hold the key, the version and `DELETED`."""
         if self.exists():
             raise ValueError(f"Table {self.name} already exists")
         tables.drop(self.spark, self._changes)
-        tables.replace(rows.withColumn(DELETED, F.lit(False)), self.name, properties)
+        return tables.replace(rows, self.name, properties)
 
     def read(self) -> DataFrame:
         """The current rows."""

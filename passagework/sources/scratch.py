@@ -2,14 +2,26 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from passagework.sources.filesystem import hadoop_path
 from passagework.sources.tables import create_schema
 
-_RUN_FOLDER = f"passagework-{uuid.uuid4().hex}"
-_schemas: list[str] = []
+
+@dataclass(frozen=True)
+class _Space:
+    """A subfolder of the shared folder that nobody else writes to, and the schemas made in it."""
+
+    name: str = field(default_factory=lambda: f"passagework-{uuid.uuid4().hex}")
+    schemas: list[str] = field(default_factory=list)
+
+
+_space = ContextVar("scratch space", default=_Space())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,15 +37,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside this run's scratch folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in scratch space."""
+    return f"{shared_folder(spark)}/{_space.get().name}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def new_schema(spark: SparkSession) -> str:
     """Create an empty schema whose tables lie in scratch space, and return its name."""
     schema = f"scratch_{uuid.uuid4().hex[:12]}"
     create_schema(spark, schema, new_folder(spark, "tables"))
-    _schemas.append(schema)
+    _space.get().schemas.append(schema)
     return schema
 
 
@@ -48,9 +60,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def release(spark: SparkSession) -> None:
-    """Delete the scratch schemas and folder that this run made. Results that still read them become unusable."""
-    while _schemas:
-        spark.sql(f"DROP SCHEMA IF EXISTS {_schemas.pop()} CASCADE")
-    system, folder = hadoop_path(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
-    system.delete(folder, True)
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[None]:
+    """Give a block of work a new scratch folder, and delete that folder, and nothing else, at its end.
+
+    Results may read from scratch space, so they must be used or stored inside the block. Outside
+    any such block, scratch data stays until the shared folder is cleaned.
+    """
+    space = _Space()
+    system, folder = hadoop_path(spark, f"{shared_folder(spark)}/{space.name}")
+    system.mkdirs(folder)
+    outer = _space.set(space)
+    try:
+        yield
+    finally:
+        _space.reset(outer)
+        for schema in space.schemas:
+            spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
+        system.delete(folder, True)

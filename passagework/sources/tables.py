@@ -4,10 +4,13 @@ Every table has one writer at a time. Tables outlive the session if its catalog
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from passagework.functions.sql_text import sql_literal, sql_name
 
@@ -30,6 +33,13 @@ def using_schema(spark: SparkSession, schema: str) -> Iterator[None]:
         spark.catalog.setCurrentDatabase(selected)
 
 
+def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows held in Python, such as ad-hoc questions, as a DataFrame whose size the planner knows."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def exists(spark: SparkSession, table: str) -> bool:
     """Whether a table exists, after restoring it if a `replace` was stopped between its renames."""
     if spark.catalog.tableExists(sql_name(table)):
@@ -90,12 +100,16 @@ def append(rows: DataFrame, table: str) -> DataFrame:
 
 def append_once(rows: DataFrame, table: str, batch: str) -> None:
     """Store `rows` as the partition `batch`; writing the same batch again adds nothing twice."""
-    spark = rows.sparkSession
+    create_batched(rows.sparkSession, table, rows.schema)
+    target = f"{sql_name(table)} PARTITION (batch = {sql_literal(batch)})"
+    rows.sparkSession.sql(f"INSERT OVERWRITE {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
+
+
+def create_batched(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Create an empty table for `append_once`, unless it exists."""
     if not exists(spark, table):
-        columns = rows.schema.toNullable().toDDL()
+        columns = schema.toNullable().toDDL()
         spark.sql(f"CREATE TABLE {sql_name(table)} ({columns}) USING parquet PARTITIONED BY (batch STRING)")
-    target = f"{sql_name(table)} PARTITION (batch = {sql_literal(batch)})"
-    spark.sql(f"INSERT OVERWRITE {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
 
 def drop(spark: SparkSession, table: str) -> None:

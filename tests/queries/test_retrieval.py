@@ -44,6 +44,23 @@ def test_embed_chunks(spark, data):
     assert_same_rows(indexes.embed_chunks(spark, data.folder), expected)
 
 
+def test_index_from_text(spark, data):
+    expected = [(p.id, p.pdf_name, p.dept, p.content, embed(p.content)) for p in data.passages if p.content is not None]
+    assert_same_rows(indexes.index_from_text(spark, data.folder), expected)
+
+
+def test_embed_queries(spark, data):
+    expected = [(q.question_id, None if q.question is None else embed(q.question)) for q in data.question_log]
+    assert_same_rows(indexes.embed_queries(spark, data.folder), expected)
+
+
+def test_search_recall(spark, data):
+    probes, queries, recall, scanned = map(list, zip(*sorted(search.search_recall(spark, data.folder).collect())))
+    assert probes == [1, 4, 16, 64] and set(queries) == {sum(is_valid(q.embedding) for q in data.questions)}
+    assert recall == sorted(recall) and scanned == sorted(scanned)
+    assert all(0 < share <= found <= 1 for share, found in zip(scanned, recall))
+
+
 def test_index_sync(spark, data):
     before = {passage.id: passage.content for passage in data.passages}
     expected = [

@@ -1,6 +1,7 @@
 """Reading tables without Spark, comparing results, and watching what tasks do."""
 
 import functools
+import io
 import json
 import math
 import uuid
@@ -78,6 +79,31 @@ def _close(left, right, tolerance: float) -> bool:
     return False
 
 
+def write_files(folder: Path, contents: dict[str, bytes]) -> str:
+    """Lay files out under a folder, and return its path."""
+    folder.mkdir(exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def fake_session(respond, session=None):
+    """A `requests` session that opens no connection: `respond` gives status, content type and body."""
+    import requests
+
+    class Transport(requests.adapters.HTTPAdapter):
+        def send(self, request, **_):
+            response = requests.Response()
+            response.status_code, response.headers["Content-Type"], body = respond(request)
+            response.raw, response.request, response.url = io.BytesIO(body), request, request.url
+            return response
+
+    session = session or requests.Session()
+    session.mount("https://", Transport())
+    return session
+
+
 def note(folder: str, value) -> None:
     """Record a JSON value from inside a task."""
     Path(folder, f"{uuid.uuid4().hex}.note").write_text(json.dumps(value))
