@@ -9,15 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions.vectors import to_lists, to_matrix, unit_rows
+from passagework.index.centres import CentreFinder, closeness, closest, steps
 from passagework.operators.matrix_sums import sum_over_tasks
 from passagework.operators.partitioning import MIB
 from passagework.sources.scratch import materialize
 
-# Centres are broadcast, so their size is bounded. A corpus that would need more gets larger cells.
+# Spark broadcasts the centres with the task code, so their size is bounded.
+# A corpus that would need more of them gets larger cells.
 MAX_CENTRE_BYTES = 192 * MIB
 _WARM_UP_PER_CELL = 64
 _MAX_PASSES = 100
-_DISTANCES_PER_STEP = 1 << 20
 
 
 class Cells:
@@ -45,40 +46,35 @@ class Cells:
 
     def assign(self, vector: Column) -> Column:
         """The cell of a valid vector."""
-        shared, dimension = self.spark.sparkContext.broadcast(self.anchors), self.dimension
+        finder, dimension = CentreFinder(self.anchors), self.dimension
 
         def nearest_cell(vectors: pa.Array) -> pa.Array:
-            return pa.array(_nearest_centre(unit_rows(to_matrix(vectors, dimension)), shared.value))
+            return pa.array(finder.nearest(unit_rows(to_matrix(vectors, dimension))))
 
         return F.arrow_udf(nearest_cell, "int")(vector)
 
     def probe(self, vector: Column, probes: int) -> Column:
         """The `probes` most promising cells for a valid query vector."""
-        shared = self.spark.sparkContext.broadcast(unit_rows(self.centres))
-        dimension, probes = self.dimension, min(probes, self.count)
-
-        def promising_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            directions = shared.value
-            for vectors in batches:
-                queries = to_matrix(vectors, dimension)
-                chosen = np.empty((len(queries), probes), np.int32)
-                for rows in _steps(queries, directions):
-                    chosen[rows] = np.argpartition(queries[rows] @ directions.T, -probes, axis=1)[:, -probes:]
-                yield to_lists(chosen)
+        directions, dimension, probes = self._directions(), self.dimension, min(probes, self.count)
+
+        def promising_cells(vectors: pa.Array) -> pa.Array:
+            return to_lists(closest(unit_rows(to_matrix(vectors, dimension)), directions, probes))
 
         return F.arrow_udf(promising_cells, "array<int>").asNondeterministic()(vector)
 
     def probes_to_reach(self, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """For each query, the number of probes that is sure to include the cell given beside it."""
-        directions = unit_rows(self.centres)
-        needed = np.empty(len(queries), int)
-        for rows in _steps(queries, directions):
-            promise = queries[rows] @ directions.T
+        directions, needed = self._directions(), np.empty(len(queries), int)
+        for rows in steps(queries, directions):
+            promise = closeness(unit_rows(queries[rows]), directions)
             needed[rows] = (promise >= np.take_along_axis(promise, cells[rows, None], axis=1)).sum(axis=1)
         return needed
 
+    def _directions(self) -> np.ndarray:
+        return unit_rows(self.centres)
+
 
-def train_cells(vectors: DataFrame, dimension: int, settled: float = 0.96) -> Cells:
+def train_cells(vectors: DataFrame, dimension: int, settled: float) -> Cells:
     """Cluster a stored column of valid, non-zero `vector`s into about √N cells.
 
     Lloyd's algorithm runs until a pass leaves the share `settled` of the vectors in their cells. On a
@@ -108,45 +104,30 @@ def _seeds(vectors: DataFrame, count: int, dimension: int) -> np.ndarray:
 
 def _refine(vectors: DataFrame, anchors: np.ndarray, settled: float) -> tuple[np.ndarray, np.ndarray]:
     """Anchors and the means of their cells, such that the share `settled` of vectors is nearest to its own mean."""
-    means, _ = _lloyd_pass(vectors, anchors, None)
+    finder = CentreFinder(anchors)
+    means, _ = _lloyd_pass(vectors, finder, None)
     for _ in range(_MAX_PASSES):
-        next_means, stayed = _lloyd_pass(vectors, means, anchors)
+        next_finder = CentreFinder(means)
+        next_means, stayed = _lloyd_pass(vectors, next_finder, finder)
         if stayed >= settled:
             break
-        anchors, means = means, next_means
-    return anchors, means
+        finder, means = next_finder, next_means
+    return finder.centres, means
 
 
-def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | None) -> tuple[np.ndarray, float]:
+def _lloyd_pass(vectors: DataFrame, finder: CentreFinder, previous: CentreFinder | None) -> tuple[np.ndarray, float]:
     """The mean of each cell, and the share of vectors that the `previous` centres put in the same cell."""
-    count, dimension = centres.shape
+    count, dimension = finder.centres.shape
     shape = (count, dimension + 2)
-    shared = vectors.sparkSession.sparkContext.broadcast((centres, previous))
 
     def cell_totals(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        (now, before), total = shared.value, np.zeros(shape)
+        total = np.zeros(shape)
         for batch in batches:
             units = unit_rows(to_matrix(batch["vector"], dimension))
-            cells = _nearest_centre(units, now)
-            stayed = np.zeros(len(cells)) if before is None else cells == _nearest_centre(units, before)
+            cells = finder.nearest(units)
+            stayed = cells == previous.nearest(units) if previous else np.zeros(len(cells))
             np.add.at(total, cells, np.column_stack([units, np.ones(len(cells)), stayed]))
         return total
 
     sums, members, stayed = np.hsplit(sum_over_tasks(vectors, shape, cell_totals), [dimension, -1])
-    shared.destroy()
-    return np.where(members > 0, sums / np.maximum(members, 1), centres), stayed.sum() / members.sum()
-
-
-def _nearest_centre(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    handicap = np.square(centres).sum(axis=1) / 2
-    cells = np.empty(len(units), np.int32)
-    for rows in _steps(units, centres):
-        closeness = units[rows] @ centres.T
-        closeness -= handicap
-        cells[rows] = closeness.argmax(axis=1)
-    return cells
-
-
-def _steps(vectors: np.ndarray, centres: np.ndarray) -> Iterator[slice]:
-    step = max(16, _DISTANCES_PER_STEP // len(centres))
-    return (slice(start, start + step) for start in range(0, len(vectors), step))
+    return np.where(members > 0, sums / np.maximum(members, 1), finder.centres), stayed.sum() / members.sum()

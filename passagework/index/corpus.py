@@ -26,7 +26,8 @@ _MAX_BROADCAST_HITS = 250_000
 
 def with_embedding(rows: DataFrame, text: str, embedder: Embedder, output: str = "embedding") -> DataFrame:
     """Add the vectors of a text column, tagged with their embedder so that a search can check it."""
-    return rows.withColumn(output, embed(F.col(text), embedder)).withMetadata(output, {_EMBEDDER_TAG: to_json(embedder)})
+    embedded = rows.withColumn(output, embed(F.col(text), embedder))
+    return embedded.withMetadata(output, {_EMBEDDER_TAG: to_json(embedder)})
 
 
 @dataclass(frozen=True)
@@ -104,14 +105,15 @@ class Corpus:
             entry_fields["scope"] = F.col(scope_column)
             entries = entries.where(F.col(scope_column).isNotNull())
 
+        asked = _named(asked, query_fields)
         if effort is None:
-            found = nearest(_named(asked, query_fields), _named(entries, entry_fields), self.dimension, k, metric, order)
+            found = nearest(asked, _named(entries, entry_fields), self.dimension, k, metric, order)
         elif self.cell_table is None or metric != "cosine":
             raise ValueError("Approximate search needs the cosine metric and an index built with approximate=True")
         else:
             cells = Cells.from_table(self.cell_table, self.dimension)
             entries = _named(entries, entry_fields | {"cell": F.col("cell")})
-            found = nearest_in_cells(_named(asked, query_fields), entries, cells, k, order, effort)
+            found = nearest_in_cells(asked, entries, cells, k, order, effort)
 
         hits = found.rows.select(F.col("query").alias(query_id), "rank", F.col("entry").alias(self.key), "score")
         others = [column for column in columns if column != self.key]

@@ -41,6 +41,8 @@ class IndexSpec(Recordable):
     embeds_text: bool
     embedder: Embedder | None
     approximate: bool
+    # Cell training stops once this share of vectors is nearest to its own centre. Search gains little from more.
+    settled_share: float = 0.85
 
     @classmethod
     def of_vectors(
@@ -244,7 +246,7 @@ class VectorIndex:
         entries, vector = materialize(entries, "index-entries"), F.col(spec.vector_column)
         accepted = entries.where(~F.col(DELETED))
         is_zero = vector == F.lit(bytes(4 * spec.dimension)) if spec.embeds_text else vectors.is_zero(vector)
-        cells = train_cells(accepted.where(~is_zero).select(vector.alias("vector")), spec.dimension)
+        cells = train_cells(accepted.where(~is_zero).select(vector.alias("vector")), spec.dimension, spec.settled_share)
         tables.replace(cells.to_table(), self._cell_table)
         placed = accepted.withColumn("cell", cells.assign(vector))
         everything = placed.unionByName(entries.where(DELETED), allowMissingColumns=True)

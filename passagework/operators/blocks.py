@@ -9,12 +9,13 @@ A task therefore holds one block of queries, streams entries past it and emits o
   blocks on both sides, so no task gets more than about one block of each.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +27,8 @@ from passagework.sources.scratch import materialize
 # Session settings: the most query bytes to broadcast, and the bytes of one side of a tile.
 BROADCAST_BYTES = "spark.passagework.broadcastBytes"
 BLOCK_BYTES = "spark.passagework.blockBytes"
+# A tile is cut further if its queries together would read more than this many blocks of entries.
+_BLOCK_READS_PER_TILE = 16_000
 _MAX_LISTED_SCOPES = 2000
 _MAX_TASKS = 200_000
 _TILE = ("bucket", "query_block", "entry_block")
@@ -40,6 +43,14 @@ class Matches(NamedTuple):
     query_count: int
 
 
+class _Layout(NamedTuple):
+    """Both sides with their `bucket` and its numbers of `query_blocks` and `entry_blocks`, and all tiles counted."""
+
+    queries: DataFrame
+    entries: DataFrame
+    tiles: int
+
+
 def match_in_blocks(queries: DataFrame, entries: DataFrame, matcher: Matcher, schema: StructType) -> Matches:
     """Run `matcher` so that each query meets each entry of its scopes exactly once.
 
@@ -47,10 +58,14 @@ def match_in_blocks(queries: DataFrame, entries: DataFrame, matcher: Matcher, sc
     a unique `entry` and `bytes`. To restrict the pairs, give each query an array of distinct `scopes`
     and each entry a `scope`, all non-null. A block may mix scopes, so the matcher must compare them.
     """
-    spark = queries.sparkSession
-    count, size = queries.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
-    fits = size <= int(spark.conf.get(BROADCAST_BYTES, str(16 * MIB)))
-    return Matches((_by_broadcast if fits else _by_tiles)(queries, entries, matcher, schema.toNullable()), count)
+    totals = queries.agg(*_query_sizes()).first()
+    if (totals.query_bytes or 0) <= int(queries.sparkSession.conf.get(BROADCAST_BYTES, str(16 * MIB))):
+        return Matches(_by_broadcast(queries, entries, matcher, schema.toNullable()), totals.queries)
+    return Matches(_by_tiles(queries, entries, matcher, schema.toNullable(), totals), totals.queries)
+
+
+def _query_sizes() -> tuple[Column, Column]:
+    return F.count("*").alias("queries"), F.sum("bytes").alias("query_bytes")
 
 
 def _by_broadcast(queries: DataFrame, entries: DataFrame, matcher: Matcher, schema: StructType) -> DataFrame:
@@ -66,10 +81,12 @@ def _by_broadcast(queries: DataFrame, entries: DataFrame, matcher: Matcher, sche
     return entries.drop("bytes").mapInArrow(lambda batches: matcher(shared.value, batches), schema)
 
 
-def _by_tiles(queries: DataFrame, entries: DataFrame, matcher: Matcher, schema: StructType) -> DataFrame:
-    block_bytes = int(queries.sparkSession.conf.get(BLOCK_BYTES, str(8 * MIB)))
-    queries, entries, tiles = (_by_scope if "scope" in entries.columns else _as_one_bucket)(queries, entries, block_bytes)
-    tasks = min(max(tiles, parallelism(queries)), _MAX_TASKS)
+def _by_tiles(queries: DataFrame, entries: DataFrame, matcher: Matcher, schema: StructType, totals: Row) -> DataFrame:
+    block_bytes = int(queries.sparkSession.conf.get(BLOCK_BYTES, str(32 * MIB)))
+    lay_out = _by_scope if "scope" in entries.columns else _as_one_bucket
+    queries, entries, tiles = lay_out(queries, entries, totals, block_bytes)
+    # With twice as many tasks as tiles, few tasks draw several.
+    tasks = min(max(2 * tiles, 1), _MAX_TASKS)
 
     def dealt(side: DataFrame, own: str, other: str):
         """Each row goes to one block of its own side, and is copied for every block of the other."""
@@ -93,27 +110,45 @@ def _by_tiles(queries: DataFrame, entries: DataFrame, matcher: Matcher, schema:
     return dealt(queries, "query", "entry").cogroup(dealt(entries, "entry", "query")).applyInArrow(match_tile, schema)
 
 
-def _as_one_bucket(queries: DataFrame, entries: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame, int]:
-    """Both sides with their `bucket` and its numbers of `query_blocks` and `entry_blocks`, and the number of tiles."""
-    query_blocks, entry_blocks = (side.agg(_blocks(block_bytes)).first()[0] for side in (queries, entries))
-    layout = {"bucket": F.lit(0), "query_blocks": F.lit(query_blocks), "entry_blocks": F.lit(entry_blocks)}
-    layout = {name: value.cast("bigint") for name, value in layout.items()}
-    return queries.withColumns(layout), entries.withColumns(layout), query_blocks * entry_blocks
+def _as_one_bucket(queries: DataFrame, entries: DataFrame, totals: Row, block_bytes: int) -> _Layout:
+    """Without scopes, every block of queries meets every block of entries."""
+    entry_bytes = F.sum("bytes").cast("double")
+    counts = _block_counts(F.lit(totals.query_bytes), entry_bytes, entry_bytes * totals.queries, block_bytes)
+    blocks = entries.agg(F.lit(0).alias("bucket"), *counts).first()
+    layout = {name: F.lit(value).cast("bigint") for name, value in blocks.asDict().items()}
+    return _Layout(queries.withColumns(layout), entries.withColumns(layout), blocks.query_blocks * blocks.entry_blocks)
 
 
-def _by_scope(queries: DataFrame, entries: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame, int]:
-    """The same, with the scopes hashed into buckets of about one block, and one copy of a query per scope."""
-    queries = queries.withColumn("scope", F.explode("scopes")).withColumn("scopes", F.array("scope"))
-    blocks = queries.select("bytes").union(entries.select("bytes")).agg(_blocks(block_bytes)).first()[0]
-    bucket = F.pmod(F.xxhash64("scope"), F.lit(max(blocks, 2 * parallelism(queries))))
-    queries, entries = queries.withColumn("bucket", bucket).drop("scope"), entries.withColumn("bucket", bucket)
+def _by_scope(queries: DataFrame, entries: DataFrame, totals: Row, block_bytes: int) -> _Layout:
+    """Scopes are hashed into buckets of about one block of entries, and a query is copied once per bucket."""
+    asked = queries.select(F.explode_outer("scopes").alias("scope"), "bytes").groupBy("scope").agg(*_query_sizes())
+    held = entries.groupBy("scope").agg(F.sum("bytes").cast("double").alias("entry_bytes"))
+    sizes = materialize(held.join(asked, "scope", "left"), "scope-sizes")
+    buckets = max(math.ceil((sizes.agg(F.sum("entry_bytes")).first()[0] or 0) / block_bytes), parallelism(queries))
 
-    query_blocks = queries.groupBy("bucket").agg(_blocks(block_bytes).alias("query_blocks"))
-    entry_blocks = entries.groupBy("bucket").agg(_blocks(block_bytes).alias("entry_blocks"))
-    layout = materialize(query_blocks.join(entry_blocks, "bucket"), "tiles")
-    tiles = layout.agg(F.sum(layout.query_blocks * layout.entry_blocks)).first()[0] or 0
-    return queries.join(layout, "bucket"), entries.join(layout, "bucket"), tiles
+    def bucket(scope: Column) -> Column:
+        return F.pmod(F.xxhash64(scope), F.lit(buckets))
 
+    query_bytes = F.least(F.sum("query_bytes"), F.lit(totals.query_bytes))
+    read_bytes = F.sum(sizes.entry_bytes * sizes.queries)
+    counts = _block_counts(query_bytes, F.sum("entry_bytes"), read_bytes, block_bytes)
+    layout = sizes.groupBy(bucket(sizes.scope).alias("bucket")).agg(*counts, (read_bytes > 0).alias("asked"))
+    layout = materialize(layout.where("asked").drop("asked"), "tiles")
+    tiles = layout.agg(F.sum(layout.query_blocks * layout.entry_blocks)).first()[0] or 0
 
-def _blocks(block_bytes: int) -> Column:
-    return F.greatest(F.ceil(F.sum("bytes") / block_bytes), F.lit(1))
+    copies = (
+        queries.withColumn("homes", F.transform("scopes", bucket))
+        .withColumn("bucket", F.explode(F.array_distinct("homes")))
+        .withColumn("scopes", F.filter("scopes", lambda _, i: F.get("homes", i) == F.col("bucket")))
+        .drop("homes")
+    )
+    entries = entries.withColumn("bucket", bucket(entries.scope))
+    return _Layout(copies.join(layout, "bucket"), entries.join(layout, "bucket"), tiles)
+
+
+def _block_counts(query_bytes: Column, entry_bytes: Column, read_bytes: Column, block_bytes: int) -> tuple[Column, ...]:
+    """Into how many blocks to cut each side of a bucket, to bound both the memory and the work of a tile."""
+    query_blocks = F.ceil(query_bytes / block_bytes)
+    for_work = F.ceil(read_bytes / query_blocks / (block_bytes * _BLOCK_READS_PER_TILE))
+    entry_blocks = F.greatest(F.ceil(entry_bytes / block_bytes - 0.5), for_work, F.lit(1))
+    return query_blocks.alias("query_blocks"), entry_blocks.alias("entry_blocks")

@@ -17,7 +17,8 @@ _TURNS_PER_TASK = 64
 def transcripts(turns: DataFrame) -> DataFrame:
     """One row per `conv_id`, whose `history` lists its distinct, complete turns in order."""
     complete = turns.select("conv_id", "turn", "role", "text").dropna()
-    return complete.groupBy("conv_id").agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("history"))
+    history = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
+    return complete.groupBy("conv_id").agg(history.alias("history"))
 
 
 def requests_per_turn(turns: DataFrame) -> DataFrame:

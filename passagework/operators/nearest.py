@@ -1,26 +1,20 @@
 """The exact top-k similarity join.
 
-Each task scores its block with matrix products and keeps only a running top k per query. Those
-short lists are all that is shuffled; a window then merges them.
+Each task keeps only a running top k per query. Those short lists are all that is shuffled
+afterwards, and a window merges them.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from passagework.functions.vectors import to_matrix, unit_rows
+from passagework.functions.metrics import METRICS
 from passagework.operators.blocks import Matches, match_in_blocks
 from passagework.operators.ranking import top_k
-
-METRICS = ("cosine", "dot", "l2")
-# Scores are compared at 6 decimals, so one this far below another may still tie with it.
-_SLACK = 2e-6
-_SCORES_PER_STEP = 1 << 20
+from passagework.operators.shortlists import Shortlists
 
 
 def nearest(
@@ -33,162 +27,30 @@ def nearest(
     include `entry` and decide, ascending, between equal scores. For `l2` lower is better.
     """
     if metric not in METRICS:
-        raise ValueError(f"The metric must be one of {METRICS}, not {metric!r}")
+        raise ValueError(f"The metric must be one of {list(METRICS)}, not {metric!r}")
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
 
     def matcher(block: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shortlists = _Shortlists(block, dimension, k, metric, ties)
+        shortlists = Shortlists(block, dimension, k, METRICS[metric], ties)
         for batch in filter(len, batches):
             shortlists.offer(batch)
         yield from shortlists.result()
 
-    query_bytes = entry_bytes = F.lit(16 + 4 * dimension)
-    for listed in {"scopes", "excluded"}.intersection(queries.columns):
-        query_bytes += F.coalesce(F.octet_length(F.col(listed).cast("string")), F.lit(0))
+    row_bytes = F.lit(16 + 4 * dimension)
+    query_bytes = sum((_list_bytes(f) for f in queries.schema if f.name in ("scopes", "excluded")), row_bytes)
+    sides = queries.withColumn("bytes", query_bytes), entries.withColumn("bytes", row_bytes)
     fields = [queries.schema["query"], *(entries.schema[tie] for tie in ties), T.StructField("gain", T.DoubleType())]
-    found = match_in_blocks(
-        queries.withColumn("bytes", query_bytes), entries.withColumn("bytes", entry_bytes), matcher, T.StructType(fields)
-    )
+    found = match_in_blocks(*sides, matcher, T.StructType(fields))
+
     best = top_k(found.rows, ["query"], [F.desc("gain"), *ties], k)
     score = F.abs("gain") if metric == "l2" else F.col("gain")
     return found._replace(rows=best.withColumn("score", score).drop("gain"))
 
 
-class _Shortlists:
-    """The best entries so far for each query of one block. A gain is a score for which higher is better."""
-
-    def __init__(self, queries: pa.Table, dimension: int, k: int, metric: str, ties: Sequence[str]):
-        self.queries, self.dimension, self.k, self.metric, self.ties = queries, dimension, k, metric, list(ties)
-        self.vectors = self._prepare(queries["vector"])
-        # A gain that each query is known to reach k times. Anything lower is dropped on sight.
-        self.floor = np.full(len(queries), np.finfo(float).min)
-        self.askers = _rows_by_scope(queries["scopes"]) if "scopes" in queries.column_names else None
-        self.most_excluded = 0
-        if "excluded" in queries.column_names:
-            self.most_excluded = pc.max(pc.list_value_length(queries["excluded"])).as_py() or 0
-        self.found: list[pa.Table] = []
-
-    def offer(self, entries: pa.RecordBatch) -> None:
-        """Score a batch of entries against the queries that may see them."""
-        order = self.ties if self.askers is None else ["scope", *self.ties]
-        entries = entries.sort_by([(name, "ascending") for name in order], null_placement="at_start")
-        entries = self._without_surplus_copies(entries)
-        vectors = self._prepare(entries["vector"])
-        barred_rows, barred_columns = self._barred(entries)
-        picks = []
-        for rows, start, stop in self._steps(entries):
-            gains = self._gains(self.vectors[rows], vectors[start:stop])
-            if barred_rows.size:
-                here = np.isin(barred_rows, rows) & (barred_columns >= start) & (barred_columns < stop)
-                gains[np.searchsorted(rows, barred_rows[here]), barred_columns[here] - start] = -np.inf
-            row, column = np.divmod(np.flatnonzero(self._contenders(rows, gains)), stop - start)
-            picks.append((rows[row], start + column, gains[row, column]))
-        if picks:
-            rows, columns, gains = map(np.concatenate, zip(*picks))
-            picked = {name: entries[name].take(columns) for name in self.ties}
-            self.found.append(pa.table({"row": rows, **picked, "gain": _to_six_decimals(gains)}))
-        if sum(map(len, self.found)) > 3 * self.k * len(self.queries):
-            self.found = [self._best()]
-
-    def result(self) -> list[pa.RecordBatch]:
-        if not self.found:
-            return []
-        best = self._best()
-        return best.set_column(0, "query", self.queries["query"].take(best["row"])).to_batches()
-
-    def _prepare(self, vectors: pa.Array) -> np.ndarray:
-        matrix = to_matrix(vectors, self.dimension)
-        return unit_rows(matrix) if self.metric == "cosine" else matrix.astype(np.float64)
-
-    def _without_surplus_copies(self, entries: pa.RecordBatch) -> pa.RecordBatch:
-        """Equal vectors in one scope always tie, so of many sorted copies only the first few can be hits."""
-        matrix = to_matrix(entries["vector"], self.dimension)
-        as_bytes = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix)])
-        groups = as_bytes.dictionary_encode().indices.to_numpy().astype(np.int64)
-        if self.askers is not None:
-            groups = groups * len(entries) + entries["scope"].dictionary_encode().indices.to_numpy()
-        order = np.argsort(groups, kind="stable")
-        useful = order[_places(groups[order]) < self.k + self.most_excluded]
-        return entries if len(useful) == len(entries) else entries.take(np.sort(useful))
-
-    def _steps(self, entries: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int, int]]:
-        """Rising query rows with the range of sorted entries that they see, in pieces of bounded area."""
-        if self.askers is None:
-            runs = [(np.arange(len(self.queries)), len(entries))]
-        else:
-            scopes = pc.run_end_encode(entries["scope"])
-            runs = zip((self.askers.get(s, ()) for s in scopes.values.to_pylist()), scopes.run_ends.to_pylist())
-        start = 0
-        for rows, stop in runs:
-            step = max(1, _SCORES_PER_STEP // max(1, stop - start))
-            for first in range(0, len(rows), step):
-                yield rows[first : first + step], start, stop
-            start = stop
-
-    def _barred(self, entries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The query rows and entry positions of the excluded pairs."""
-        if not self.most_excluded:
-            return np.empty(0, int), np.empty(0, int)
-        excluded = self.queries["excluded"]
-        positions = pc.index_in(pc.list_flatten(excluded), entries["entry"])
-        rows = pc.list_parent_indices(excluded).filter(positions.is_valid())
-        return rows.to_numpy(), positions.drop_null().to_numpy()
-
-    def _gains(self, queries: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        products = queries @ entries.T
-        if self.metric != "l2":
-            return products
-        scale = np.square(queries).sum(axis=1)[:, None] + np.square(entries).sum(axis=1)
-        squared = scale - 2 * products
-        # For nearly equal vectors that difference cancels, so their distance is taken directly.
-        close = squared < 1e-4 * scale
-        for row in np.flatnonzero(close.any(axis=1)):
-            squared[row, close[row]] = np.square(entries[close[row]] - queries[row]).sum(axis=1)
-        return -np.sqrt(squared)
-
-    def _contenders(self, rows: np.ndarray, gains: np.ndarray) -> np.ndarray:
-        """Mark at most 2k entries per query, among them all that can still reach its top k."""
-        k = self.k
-        keep = gains >= self.floor[rows, None] - _SLACK
-        crowded = np.flatnonzero(_row_counts(keep) > 2 * k)
-        if crowded.size:
-            rivals = gains[crowded]
-            kth_best = np.partition(rivals, -k, axis=1)[:, -k]
-            self.floor[rows[crowded]] = kth_best
-            keep[crowded] = narrowed = rivals >= kth_best[:, None] - _SLACK
-            # What remains crowded is a mass tie, and the entries already stand in the order that breaks it.
-            for row in crowded[_row_counts(narrowed) > 2 * k]:
-                tied = np.flatnonzero(keep[row])
-                keep[row, tied[np.argsort(-_to_six_decimals(gains[row, tied]), kind="stable")[k:]]] = False
-        return keep
-
-    def _best(self) -> pa.Table:
-        """Cut everything found to k rows per query, and raise the floors to match."""
-        order = [("row", "ascending"), ("gain", "descending"), *((name, "ascending") for name in self.ties)]
-        found = pa.concat_tables(self.found).combine_chunks().sort_by(order, null_placement="at_start")
-        rows = found["row"].to_numpy()
-        place = _places(rows)
-        last = place == self.k - 1
-        self.floor[rows[last]] = found["gain"].to_numpy()[last]
-        return found.filter(place < self.k)
-
-
-def _rows_by_scope(scopes: pa.ChunkedArray) -> dict:
-    pairs = pa.table({"scope": pc.list_flatten(scopes), "row": pc.list_parent_indices(scopes)})
-    groups = pairs.group_by("scope", use_threads=False).aggregate([("row", "list")])
-    return {scope.as_py(): rows.values.to_numpy() for scope, rows in zip(groups["scope"], groups["row_list"])}
-
-
-def _places(sorted_values: np.ndarray) -> np.ndarray:
-    """The position of each value among its equals, from 0."""
-    return np.arange(len(sorted_values)) - np.searchsorted(sorted_values, sorted_values)
-
-
-def _row_counts(flags: np.ndarray) -> np.ndarray:
-    return flags.view(np.uint8).sum(axis=1, dtype=np.uint32)
-
-
-def _to_six_decimals(values: np.ndarray) -> np.ndarray:
-    """Halves go away from zero, also when floating-point error has left them a hair short."""
-    return np.copysign(np.floor(np.abs(values) * 1e6 + (0.5 + 1e-9)), values) / 1e6 + 0.0
+def _list_bytes(listed: T.StructField) -> Column:
+    kind = listed.dataType.elementType
+    size = F.array_size(listed.name) * (4 if kind in (T.IntegerType(), T.StringType()) else 8)
+    if kind == T.StringType():
+        size += F.octet_length(F.array_join(listed.name, ""))
+    return F.coalesce(size, F.lit(0))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from passagework.functions import prompts
 from passagework.functions.ai import ai_query
+from passagework.functions.calls import as_messages, complete
 from passagework.functions.prompts import PromptTemplate
 from passagework.functions.text import is_blank
 from passagework.models.base import ChatModel
@@ -53,6 +54,13 @@ def compare_endpoints(rows: DataFrame, prompt: str, model: ChatModel, endpoints:
     return distinct.agg(F.count("*").alias("asked")).withColumns(replies)
 
 
+def ask_recording_failures(rows: DataFrame, prompt: str, model: ChatModel) -> DataFrame:
+    """Replace the column `prompt` by an `outcome` (`ok`, `failed` or, for null, `skipped`), `reply` and `error`."""
+    called = rows.withColumn("_call", complete(as_messages(F.col(prompt)), model, record_errors=True))
+    outcome = F.when(F.isnull("_call"), "skipped").when(F.isnull("_call.error"), "ok").otherwise("failed")
+    return called.select(*rows.drop(prompt).columns, outcome.alias("outcome"), "_call.reply", "_call.error")
+
+
 def final_replies(call_log: DataFrame, *tasks: str) -> DataFrame:
     """From a log with one row per attempt, each request's last successful attempt at the given tasks."""
     return latest(call_log.where((F.col("status") == 200) & F.col("task").isin(*tasks)), "request_id", "attempt")

@@ -23,7 +23,7 @@ class SampleKind:
     comment: str
     parser: str
     records: str
-    as_asked: str
+    in_range: str
 
     def define_parser(self, spark: SparkSession) -> None:
         """Define the SQL function that turns a reply into the typed array of records."""
@@ -35,26 +35,27 @@ REVIEWS = SampleKind(
     comment="Raw Review Data",
     parser="parse_reviews",
     records="ARRAY<STRUCT<review_date: DATE, review_id: BIGINT, customer_id: BIGINT, review: STRING>>",
-    as_asked="year(review_date) = 2022 AND customer_id BETWEEN 1 AND 100 AND review_id IS NOT NULL AND review IS NOT NULL",
+    in_range="year(review_date) = 2022 AND customer_id BETWEEN 1 AND 100",
 )
 CUSTOMERS = SampleKind(
     table="fake_customers",
     comment="Raw customers",
     parser="parse_customers",
     records="ARRAY<STRUCT<customer_id: BIGINT, firstname: STRING, lastname: STRING, order_count: INT>>",
-    as_asked="customer_id BETWEEN 1 AND 10 AND order_count BETWEEN 1 AND 199 AND (firstname || lastname) IS NOT NULL",
+    in_range="customer_id BETWEEN 1 AND 10 AND order_count BETWEEN 1 AND 199",
 )
 
 
 def register_generators(spark: SparkSession, model: ChatModel) -> None:
     """Define the SQL functions `generate_fake_reviews(count)` and `generate_fake_customers(count, first_id)`."""
     ai.register(spark, model, only=())
-    for signature, kind, template in (
-        ("generate_fake_reviews(count INT DEFAULT 5)", REVIEWS, prompts.SAMPLE_REVIEWS),
-        ("generate_fake_customers(count INT DEFAULT 10, first_id BIGINT DEFAULT 1)", CUSTOMERS, prompts.SAMPLE_CUSTOMERS),
+    for kind, parameters, template in (
+        (REVIEWS, "count INT DEFAULT 5", prompts.SAMPLE_REVIEWS),
+        (CUSTOMERS, "count INT DEFAULT 10, first_id BIGINT DEFAULT 1", prompts.SAMPLE_CUSTOMERS),
     ):
         kind.define_parser(spark)
-        define_function(spark, signature, kind.records, f"{kind.parser}(ask_model({template.sql()}))")
+        body = f"{kind.parser}(ask_model({template.sql()}))"
+        define_function(spark, f"generate_{kind.table}({parameters})", kind.records, body)
 
 
 def store_samples(answers: DataFrame, kind: SampleKind, schema: str) -> DataFrame:
@@ -66,7 +67,8 @@ def store_samples(answers: DataFrame, kind: SampleKind, schema: str) -> DataFram
     spark = answers.sparkSession
     kind.define_parser(spark)
     records = _records(answers.select("request_id", "reply"), kind)
-    rows = records.withColumn("as_asked", F.expr(f"({kind.as_asked}) IS TRUE"))
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in records.columns)
+    rows = records.withColumn("as_asked", F.expr(f"{complete} AND {kind.in_range}"))
     with tables.using_schema(spark, schema):
         return tables.replace(rows, kind.table, comment=kind.comment)
 
@@ -90,7 +92,8 @@ def generate_seeded_reviews(products: DataFrame, model: ChatModel, table: str, c
     answers = seeds.select("product_id", "satisfaction", "category", ai.ai_gen(prompt, model).alias("reply"))
     place = ["product_id", "satisfaction", "pos"]
     reviews = with_stable_id(materialize(_records(answers, REVIEWS), "seeded-reviews"), place, "review_id")
-    return tables.replace(reviews.select(*place, "category", "review_id", "review_date", "customer_id", "review"), table)
+    columns = [*place, "category", "review_id", "review_date", "customer_id", "review"]
+    return tables.replace(reviews.select(*columns), table)
 
 
 def _records(answers: DataFrame, kind: SampleKind) -> DataFrame:

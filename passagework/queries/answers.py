@@ -75,8 +75,8 @@ def rag_grade_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     schema, chain = new_schema(spark), _vector_chain(spark, data_dir)
     questions, grades = load(spark, data_dir, "questions"), f"{schema}.grades"
     version = register_if_good(ChainRegistry(spark, schema), "assistant", chain, questions, MODEL, grades)
-    graded = tables.read(spark, grades).select("query_id", "question", "passage_ids", "answer", "relevance", "faithfulness")
-    return graded.withColumn("registered_version", F.lit(version).cast("int"))
+    shown = ("query_id", "question", "passage_ids", "answer", "relevance", "faithfulness")
+    return tables.read(spark, grades).select(*shown, F.lit(version).cast("int").alias("registered_version"))
 
 
 def rag_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +85,9 @@ def rag_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     relevant = relevant_pairs(load(spark, data_dir, "judgments")).join(known, "passage_id", "left_semi")
     log = load(spark, data_dir, "question_log").fillna({"question": ""})
     retriever = Retriever(fetch=10, keep=10, vector="embedding", scope="dept")
-    hits = retriever.retrieve(passage_vectors(spark, data_dir), log, "question_id").withColumnRenamed("id", "passage_id")
-    return retrieval_quality(hits, relevant, {"search": "search_rank", "reranked": "rank"})
+    hits = retriever.retrieve(passage_vectors(spark, data_dir), log, "question_id")
+    stages = {"search": "search_rank", "reranked": "rank"}
+    return retrieval_quality(hits.withColumnRenamed("id", "passage_id"), relevant, stages)
 
 
 def compare_chunkers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,8 +84,9 @@ def assign_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     unfed = dict.fromkeys(("feed_id", "commit_version"), F.lit(None).cast("bigint"))
     append_with_identity(load(spark, data_dir, "passages").withColumns(unfed), table)
 
-    inserts = load(spark, data_dir, "passage_changes").where("change_type = 'insert'").drop("change_type", "commit_time")
-    stored = append_with_identity(inserts.dropDuplicates(["id", "commit_version"]).withColumnRenamed("id", "feed_id"), table)
+    inserts = load(spark, data_dir, "passage_changes").where("change_type = 'insert'")
+    inserts = inserts.dropDuplicates(["id", "commit_version"]).drop("change_type", "commit_time")
+    stored = append_with_identity(inserts.withColumnRenamed("id", "feed_id"), table)
     return stored.where("feed_id IS NOT NULL").select("feed_id", "commit_version", "id", "pdf_name", "content")
 
 

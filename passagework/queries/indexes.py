@@ -1,5 +1,7 @@
 """Embedding passages, and building, checking and updating indexes of them."""
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,7 +116,7 @@ def index_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_train_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell of every non-zero passage vector, and its distance from that cell's centre."""
-    index = passage_index(spark, data_dir, BY_CELL)
+    index = passage_index(spark, data_dir, dataclasses.replace(BY_CELL, settled_share=0.96))
     gaps = F.zip_with("embedding", "centre", lambda value, centre: value / F.col("norm") - centre)
     members = index.entries().where("norm > 0").join(index.cells(), "cell")
     return members.select("id", "cell", vectors.norm(gaps).alias("distance"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions import ai, replies
-from passagework.functions.calls import as_messages, complete
+from passagework.functions.calls import complete
 from passagework.functions.routing import stable_bucket, user_namespace
 from passagework.models.rule_based import DigestModel, EchoModel, UnreliableModel
 from passagework.operators import chat, prompting
@@ -27,8 +27,8 @@ def prompt_styles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prompt_few_shot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-shot and few-shot sentiment prompts for every review, with examples from the labelled ones."""
-    labels = ("NEGATIVE", "POSITIVE", "NEUTRAL")
-    built = prompting.with_sentiment_prompts(distinct_reviews(spark, data_dir), "review_id", "review", "hand_label", labels)
+    reviews, labels = distinct_reviews(spark, data_dir), ("NEGATIVE", "POSITIVE", "NEUTRAL")
+    built = prompting.with_sentiment_prompts(reviews, "review_id", "review", "hand_label", labels)
     return built.select("review_id", "zero_shot_prompt", "few_shot_prompt")
 
 
@@ -76,9 +76,7 @@ def ai_query_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review sent to an unreliable model, in a run that stops halfway and resumes."""
 
     def ask(reviews: DataFrame) -> DataFrame:
-        called = reviews.withColumn("call", complete(as_messages(F.col("review")), UnreliableModel(), record_errors=True))
-        outcome = F.when(called.call.isNull(), "skipped").when(called.call.error.isNull(), "ok").otherwise("failed")
-        return called.select("review_id", outcome.alias("outcome"), "call.reply", "call.error")
+        return prompting.ask_recording_failures(reviews, "review", UnreliableModel())
 
     reviews, table = distinct_reviews(spark, data_dir).select("review_id", "review"), f"{new_schema(spark)}.results"
     run_resumably(reviews, "review_id", ask, table, instalments=2, stop_after=1)

@@ -109,14 +109,17 @@ def hits_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerank_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best of each question's rated candidates, by a pair scorer."""
-    best = rerank(judged_pairs(spark, data_dir).dropna(subset="question"), "question_id", TokenOverlapScorer(), 3, ["passage_id"])
-    return best.selectExpr("question_id", "rank", "passage_id", "pdf_name AS file", "content AS text", "rerank_score AS score")
+    candidates = judged_pairs(spark, data_dir).dropna(subset="question")
+    return rerank(candidates, "question_id", TokenOverlapScorer(), keep=3, ties=["passage_id"]).selectExpr(
+        "question_id", "rank", "passage_id", "pdf_name AS file", "content AS text", "rerank_score AS score"
+    )
 
 
 def rerank_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best of each question's rated candidates, by BM25."""
     passages = load(spark, data_dir, "passages").selectExpr("id AS passage_id", "content")
-    scored = bm25_scores(rated_pairs(load(spark, data_dir, "judgments")), load(spark, data_dir, "question_log"), passages)
+    pairs = rated_pairs(load(spark, data_dir, "judgments"))
+    scored = bm25_scores(pairs, load(spark, data_dir, "question_log"), passages)
     best = top_k(scored, ["question_id"], [F.desc("score"), "passage_id"], 3)
     return best.select("question_id", "rank", "passage_id", "score")
 

@@ -48,13 +48,22 @@ def _prose(rng, words: int) -> str:
 
 
 def _text(rng) -> str | None:
-    return rng.choice([None, "", f" {NO_BREAK}", "...", "apple Brot", "apple Brot", *(_prose(rng, n) for n in (2, 6, 9, 50))])
+    return rng.choice(
+        [None, "", f" {NO_BREAK}", "...", "apple Brot", "apple Brot", *(_prose(rng, n) for n in (2, 6, 9, 50))]
+    )
 
 
 def _vector(rng) -> list | None:
     if rng.random() < 0.3:
         return [0.5, -1.25] * 32
-    odd = [None, [], [1.0] * 63, [0.0] * 64, *([x] + [1.0] * 63 for x in (None, float("nan"), float("-inf"))), [1.0, -2.5] * 32]
+    odd = [
+        None,
+        [],
+        [1.0] * 63,
+        [0.0] * 64,
+        *([x] + [1.0] * 63 for x in (None, float("nan"), float("-inf"))),
+        [1.0, -2.5] * 32,
+    ]
     return rng.choice(odd) if rng.random() < 0.25 else [rng.gauss(0, 1) * 300 for _ in range(64)]
 
 
@@ -75,11 +84,21 @@ def _web(rng):
         (f"{site}/start", 1, False, 200, html, b'<a href="old.pdf">'),
         (f"{site}/was-start", 1, True, 200, html, b'<a href="old.pdf">'),
         (f"{site}/was-start", 2, False, 200, html, b'<a href="\xc3(.pdf"><a href=nowhere>'),
-        ("https://one.test", 1, True, 203, html, f'<a href="{site}/deep/1"><a href=rel><a href="{site}/a.pdf">'.encode()),
+        (
+            "https://one.test",
+            1,
+            True,
+            203,
+            html,
+            f'<a href="{site}/deep/1"><a href=rel><a href="{site}/a.pdf">'.encode(),
+        ),
         ("https://down.test/", 1, True, None, None, None),
         ("https://null.test/", 1, True, 200, html, None),
         ("https://error.test/", 1, True, 500, html, b'<a href="no.pdf">'),
-        *((f"{site}/deep/{i}", 1, False, 200, html, f"<a href={i + 1}><a href=../start><a href=../{i}.pdf>".encode()) for i in (1, 2, 3)),
+        *(
+            (f"{site}/deep/{i}", 1, False, 200, html, f"<a href={i + 1}><a href=../start><a href=../{i}.pdf>".encode())
+            for i in (1, 2, 3)
+        ),
         (f"{site}/a.pdf", 5, False, 200, pdf, _document(["short"])),
         (f"{site}/2.pdf", 1, False, 200, pdf, _document(["was long. " * 200])),
         (f"{site}/sub/b.PDF", 1, False, 200, pdf, _document(_page_texts(rng)[3], "Title: B\n")),
@@ -97,7 +116,14 @@ def _web(rng):
         (f"{site}/a.pdf", 4, False, 200, pdf, _document(["late and older " * 90, "gone"])),
         (f"{site}/2.pdf", 2, False, 200, pdf, _document([" "])),
     ]
-    columns = {"url": TEXT, "fetched_at": TIME, "is_start": pa.bool_(), "status": INT, "content_type": TEXT, "body": pa.binary()}
+    columns = {
+        "url": TEXT,
+        "fetched_at": TIME,
+        "is_start": pa.bool_(),
+        "status": INT,
+        "content_type": TEXT,
+        "body": pa.binary(),
+    }
     return {"web_responses": (columns, [(url, _at(hours), *rest) for url, hours, *rest in rows])}
 
 
@@ -125,17 +151,29 @@ def _files(rng):
         "title.json": b'{"title": 7, "pages": [{"text": "only the title is wrong"}]}',
     }
     malformed = ['{"pages": [', "[{}]", "null", '"x"', " ", "{} {}", "{}]", "{},{}", "{'a': 1}", '{"filename": 1}']
-    malformed += ['{"num_pages": "1"}', '{"num_pages": 1.0}', '{"pages": {}}', '{"pages": [1]}', '{"pages": [{"text": 1}]}']
+    malformed += [
+        '{"num_pages": "1"}',
+        '{"num_pages": 1.0}',
+        '{"pages": {}}',
+        '{"pages": [1]}',
+        '{"pages": [{"text": 1}]}',
+    ]
     contents |= {f"malformed{i}.json": text.encode() for i, text in enumerate(malformed)}
     contents["bytes.json"] = b'{"filename": "\xff"}'
 
     raw = [(path, _at(i), len(content), content) for i, (path, content) in enumerate(contents.items())]
     raw.append(("a/late.pdf", datetime(2001, 1, 1), 10, _document(["late"])))
     parsed = [(f"p/{i}.pdf", "same", "", None, len(pages), pages) for i, pages in enumerate(numbered * 2)]
-    parsed += [("none", None, None, None, None, None), ("É", None, None, None, 9, [None, {"text": None}, {"text": "apple"}])]
+    parsed += [
+        ("none", None, None, None, None, None),
+        ("É", None, None, None, 9, [None, {"text": None}, {"text": "apple"}]),
+    ]
     return {
         "raw_files": ({"path": TEXT, "modification_time": TIME, "length": LONG, "content": pa.binary()}, raw),
-        "parsed_docs": ({"doc_path": TEXT, "filename": TEXT, "title": TEXT, "author": TEXT, "num_pages": LONG, "pages": PAGES}, parsed),
+        "parsed_docs": (
+            {"doc_path": TEXT, "filename": TEXT, "title": TEXT, "author": TEXT, "num_pages": LONG, "pages": PAGES},
+            parsed,
+        ),
     }
 
 
@@ -147,11 +185,17 @@ def _passages(rng):
     passages.append((500, "long.pdf", "sales", "token " * 501, [1.0] * 64))
     changes = []
     for version in rng.sample(range(1, 1000), 90):
-        key, kind = rng.choice([7, rng.randrange(60), rng.randrange(200, 300)]), rng.choice(["insert", "update", "delete", "?"])
+        key, kind = rng.choice([7, rng.randrange(60), rng.randrange(200, 300)]), rng.choice(
+            ["insert", "update", "delete", "?"]
+        )
         changes.append((key, version, _at(version), kind, *([None] * 4 if kind == "delete" else passage())))
     for key, name, team, content, vector in passages[40:80]:
         shifted = vector and vector[1:] + vector[:1]
-        edits = [(name, team, content, vector), (team, name, content, vector), (name, team, content or "", shifted or [])]
+        edits = [
+            (name, team, content, vector),
+            (team, name, content, vector),
+            (name, team, content or "", shifted or []),
+        ]
         changes.append((key, 1000, _at(0), "update", *edits[key % 3]))
     feed = {"id": LONG, "commit_version": LONG, "commit_time": TIME, "change_type": TEXT, **PASSAGE}
     return {"passages": ({"id": LONG, **PASSAGE}, passages), "passage_changes": (feed, changes + changes[:30])}
@@ -162,8 +206,14 @@ def _questions(rng):
     exclusions = [None, [], [None, "x", "-3", "+1", " 3", "5\n", "9" * 30], ["0" * 30 + "1", "003", "003"], many]
     questions = [(key, _text(rng), _vector(rng), rng.choice(exclusions)) for key in range(30)]
     users = [None, "", "a.b@c.example", "A@b.example", "nobody", f"{EMOJI}é", ".x"]
-    log = [(key, _at(-key), rng.choice(users), rng.choice([*TEAMS, "unknown"]), _text(rng), _vector(rng)) for key in range(-5, 55)]
-    judgments = [(rng.choice([3, rng.randrange(60), rng.randrange(60)]), rng.randrange(120), rng.choice([0, 1, 1, None])) for _ in range(900)]
+    log = [
+        (key, _at(-key), rng.choice(users), rng.choice([*TEAMS, "unknown"]), _text(rng), _vector(rng))
+        for key in range(-5, 55)
+    ]
+    judgments = [
+        (rng.choice([3, rng.randrange(60), rng.randrange(60)]), rng.randrange(120), rng.choice([0, 1, 1, None]))
+        for _ in range(900)
+    ]
     asked = {"question": TEXT, "embedding": VECTOR}
     return {
         "questions": ({"query_id": LONG, **asked, "exclude_ids": pa.list_(TEXT)}, questions),
@@ -174,16 +224,45 @@ def _questions(rng):
 
 def _reviews(rng):
     names = ["Oat Tea", "Oat Tea Biscuits", "OAT TEA", "Crème (No. 5)+", "Tea", 'Say "Hi"\\', "Tea"]
-    products = list(zip([5, 2, 3, 4, 7, 6, 1], names, ["dairy", "snacks", "beverages", None, "frozen", "bakery", "pantry"]))
-    phrases = [*names, "GREAT", "great_", "love", "chocolate", "late", "stale!", "éstale", "Tealate", "refund", "sickly", "\n"]
+    products = list(
+        zip([5, 2, 3, 4, 7, 6, 1], names, ["dairy", "snacks", "beverages", None, "frozen", "bakery", "pantry"])
+    )
+    phrases = [
+        *names,
+        "GREAT",
+        "great_",
+        "love",
+        "chocolate",
+        "late",
+        "stale!",
+        "éstale",
+        "Tealate",
+        "refund",
+        "sickly",
+        "\n",
+    ]
     phrases += ["a.b+c@mail.example.", "x@y", "555-010-0100", "1555-010-0100", "0000111122223333", "00001111222233334"]
     phrases += ["ORD-12", "ord-3", "[MASKED]", '{"followup": "Y"}', "\n\nText:\n", "555-010-0100@mail.example"]
     reviews = []
     for key in rng.sample(range(-10, 900), 150):
         text = rng.choice([None, "", "long " * 401, *(" ".join(rng.choices(phrases, k=n)) for n in range(1, 14))])
         day = rng.choice([None, date(2022, 1, 31), date(2022, 2, 1), date(2021, 12, 31)])
-        reviews.append((key, day, rng.choice([1, 1, 1, 2, 3, 4, 99, None]), text, rng.choice([None, "POSITIVE", "NEGATIVE", "bad"])))
-    customers = [(1, "Guest", None, None), (2, " {lastname} ", "O'Neil", 0), (3, None, "", 199), (4, "", "É", -1), (5, "Quiet", "One", 1)]
+        reviews.append(
+            (
+                key,
+                day,
+                rng.choice([1, 1, 1, 2, 3, 4, 99, None]),
+                text,
+                rng.choice([None, "POSITIVE", "NEGATIVE", "bad"]),
+            )
+        )
+    customers = [
+        (1, "Guest", None, None),
+        (2, " {lastname} ", "O'Neil", 0),
+        (3, None, "", 199),
+        (4, "", "É", -1),
+        (5, "Quiet", "One", 1),
+    ]
     return {
         "products": ({"product_id": LONG, "product_name": TEXT, "category": TEXT}, products),
         "reviews": (
@@ -198,37 +277,120 @@ def _replies(rng):
     review = {"review_date": "2022-02-28", "review_id": 1 << 40, "customer_id": 100, "review": 'a ] "b" }'}
     customer = {"customer_id": 10, "firstname": "", "lastname": "É", "order_count": 199}
     annotation = {"product_name": "Tea {", "entity_sentiment": "NEUTRAL", "followup": "N", "followup_reason": ""}
-    wrong = [None, True, 0, -1, 200, 5.0, 1e3, 1 << 31, 1 << 63, "7", "Y", [1], {}, "2022-02-30", "2022-2-3", "2023-01-01", "2022-01-01 "]
-    broken = [None, "", "no", "[", "{", "[1,]", "[NaN]", "{'a': 1}", "[see] [1]", "{see} {}", "[]", "{}", "[null, 1, [], {}]"]
-    short = [None, "", "YES.", f'{NO_BREAK}"no"! ', "t", "0", "true story", "+7", "-007.", "1 000", "1.5", "9" * 19, "٣", '"Not Urgent."', "not  urgent"]
+    wrong = [
+        None,
+        True,
+        0,
+        -1,
+        200,
+        5.0,
+        1e3,
+        1 << 31,
+        1 << 63,
+        "7",
+        "Y",
+        [1],
+        {},
+        "2022-02-30",
+        "2022-2-3",
+        "2023-01-01",
+        "2022-01-01 ",
+    ]
+    broken = [
+        None,
+        "",
+        "no",
+        "[",
+        "{",
+        "[1,]",
+        "[NaN]",
+        "{'a': 1}",
+        "[see] [1]",
+        "{see} {}",
+        "[]",
+        "{}",
+        "[null, 1, [], {}]",
+    ]
+    short = [
+        None,
+        "",
+        "YES.",
+        f'{NO_BREAK}"no"! ',
+        "t",
+        "0",
+        "true story",
+        "+7",
+        "-007.",
+        "1 000",
+        "1.5",
+        "9" * 19,
+        "٣",
+        '"Not Urgent."',
+        "not  urgent",
+    ]
 
     def variants(record):
-        return [record, {key.upper(): value for key, value in record.items()}, *(record | {key: value} for key in record for value in wrong)]
-
-    replies = [("answer", text) for text in (None, NO_BREAK, "I LACK THE FACTS TO ANSWER THIS. Sorry", "I lack the facts to answer this")]
+        return [
+            record,
+            {key.upper(): value for key, value in record.items()},
+            *(record | {key: value} for key in record for value in wrong),
+        ]
+
+    replies = [
+        ("answer", text)
+        for text in (None, NO_BREAK, "I LACK THE FACTS TO ANSWER THIS. Sorry", "I lack the facts to answer this")
+    ]
     replies += [(task, text) for task in ("yes_no", "number", "label") for text in short]
     replies += [(task, text) for task in ("reviews", "customers", "annotation") for text in broken]
-    replies += [("reviews", f"Sure:\n```json\n{json.dumps(variants(review))}\n``` [done]"), ("customers", json.dumps(variants(customer)))]
+    replies += [
+        ("reviews", f"Sure:\n```json\n{json.dumps(variants(review))}\n``` [done]"),
+        ("customers", json.dumps(variants(customer))),
+    ]
     replies += [("annotation", f"[{json.dumps(variant)}] {{name}}") for variant in variants(annotation)]
     rows = []
     for key, (task, reply) in enumerate(replies):
         endpoint = rng.choice(["small", "large"])
-        rows += [(key, attempt, _at(0), endpoint, task, status, text) for attempt, status, text in ((2, 200, reply), (3, None, "late"), (1, 200, "1"), (2, 200, reply))]
-    columns = {"request_id": LONG, "attempt": INT, "called_at": TIME, "endpoint": TEXT, "task": TEXT, "status": INT, "reply": TEXT}
+        rows += [
+            (key, attempt, _at(0), endpoint, task, status, text)
+            for attempt, status, text in ((2, 200, reply), (3, None, "late"), (1, 200, "1"), (2, 200, reply))
+        ]
+    columns = {
+        "request_id": LONG,
+        "attempt": INT,
+        "called_at": TIME,
+        "endpoint": TEXT,
+        "task": TEXT,
+        "status": INT,
+        "reply": TEXT,
+    }
     return {"model_replies": (columns, rows)}
 
 
 def _others(rng):
     texts = [*(_text(rng) for _ in range(25)), *_page_texts(rng)[3], "one " * 49 + "end. more", "Short. " + "on " * 60]
     turns = [
-        (rng.choice([1, 1, rng.randrange(30)]), rng.choice([None, *range(60)]), rng.choice([None, "user", "user", "User", "assistant"]), _text(rng))
+        (
+            rng.choice([1, 1, rng.randrange(30)]),
+            rng.choice([None, *range(60)]),
+            rng.choice([None, "user", "user", "User", "assistant"]),
+            _text(rng),
+        )
         for _ in range(300)
     ]
     turns += [*turns[:20], (99, 0, "user", "word " * 251), (98, 0, "user", "word " * 250), (97, 0, "system", "alone")]
-    events = [(rng.randrange(20), rng.choice([None, _at(1), _at(2)]), rng.choice([None, 1, 1, rng.randrange(40)])) for _ in range(90)]
+    events = [
+        (rng.randrange(20), rng.choice([None, _at(1), _at(2)]), rng.choice([None, 1, 1, rng.randrange(40)]))
+        for _ in range(90)
+    ]
     return {
-        "documents": ({"doc_id": LONG, "text": TEXT, "lang": TEXT, "source": TEXT}, [(i - 4, text, None, "made up") for i, text in enumerate(texts)]),
-        "benchmark": ({"item_id": LONG, "text": TEXT}, list(enumerate(["apple Brot", "pple B", "absent", "", "apple Brot", texts[-4][900:1100]]))),
+        "documents": (
+            {"doc_id": LONG, "text": TEXT, "lang": TEXT, "source": TEXT},
+            [(i - 4, text, None, "made up") for i, text in enumerate(texts)],
+        ),
+        "benchmark": (
+            {"item_id": LONG, "text": TEXT},
+            list(enumerate(["apple Brot", "pple B", "absent", "", "apple Brot", texts[-4][900:1100]])),
+        ),
         "conversations": ({"conv_id": LONG, "turn": LONG, "role": TEXT, "text": TEXT}, turns),
         "events": ({"event_id": LONG, "ts": TIME, "user_id": LONG}, events),
     }

@@ -135,7 +135,10 @@ def read_document(content):
         return None
     if not header.startswith("%DOC\n"):
         return None
-    values = ([line[len(label) :] for line in header.split("\n") if line.startswith(label)] for label in ("Title: ", "Author: "))
+    values = (
+        [line[len(label) :] for line in header.split("\n") if line.startswith(label)]
+        for label in ("Title: ", "Author: ")
+    )
     return *(found[0] if found else "" for found in values), pages
 
 
@@ -277,11 +280,15 @@ class Web:
         self.starts = sorted(url for url, response in self.responses.items() if response.is_start)
         pages = (response for response in self.responses.values() if self.is_a(response, "text/html"))
         self.hrefs = {page.url: hrefs((page.body or b"").decode(errors="replace")) for page in pages}
-        self.links = defaultdict(list, {url: [self._link(url, href) for href in found] for url, found in self.hrefs.items()})
+        self.links = defaultdict(
+            list, {url: [self._link(url, href) for href in found] for url, found in self.hrefs.items()}
+        )
 
     @staticmethod
     def is_a(response, media_type):
-        return response.status is not None and response.status < 400 and media_type in (response.content_type or "").lower()
+        return response.status is not None and response.status < 400 and media_type in (
+            response.content_type or ""
+        ).lower()
 
     @staticmethod
     def _link(page, href):
@@ -322,4 +329,6 @@ class Web:
 def share_ranked_higher(higher, lower):
     """In what share of all comparisons the first list's value wins; ties count half."""
     lower = np.sort(lower)
-    return float(np.mean(np.searchsorted(lower, higher, "left") + np.searchsorted(lower, higher, "right")) / 2 / len(lower))
+    return float(
+        np.mean(np.searchsorted(lower, higher, "left") + np.searchsorted(lower, higher, "right")) / 2 / len(lower)
+    )

@@ -6,7 +6,9 @@ from tests.support import assert_same_rows
 
 
 def page_chunks(data):
-    return [(doc, chunk) for doc in data.parsed_docs for chunk in brute_force.page_chunks(brute_force.page_texts(doc.pages))]
+    return [
+        (doc, chunk) for doc in data.parsed_docs for chunk in brute_force.page_chunks(brute_force.page_texts(doc.pages))
+    ]
 
 
 def test_chunk_recursive(spark, data):
@@ -31,7 +33,9 @@ def test_assign_chunk_ids(spark, data):
 
 def test_assign_identity(spark, data):
     rows = queries.assign_identity(spark, data.folder).collect()
-    inserts = {(c.id, c.commit_version, c.pdf_name, c.content) for c in data.passage_changes if c.change_type == "insert"}
+    inserts = {
+        (c.id, c.commit_version, c.pdf_name, c.content) for c in data.passage_changes if c.change_type == "insert"
+    }
     assert_same_rows([(row.feed_id, row.commit_version, row.pdf_name, row.content) for row in rows], inserts)
     assert len({row.id for row in rows}) == len(rows)
     highest = max(passage.id for passage in data.passages)

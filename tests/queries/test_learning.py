@@ -19,18 +19,27 @@ def test_learn_sentiment(spark, data):
         labelled = review.review is not None and review.hand_label in LABELS
         assert row.split == (("train" if row.review_id % 5 else "test") if labelled else "unlabelled")
         assert row.predicted in ((None,) if review.review is None else LABELS)
-    assert len({(reviews[row.review_id].review, row.predicted) for row in rows}) == len({r.review for r in data.reviews})
+    assert len(
+        {(reviews[row.review_id].review, row.predicted) for row in rows}
+    ) == len({r.review for r in data.reviews})
     if sum(row.split == "train" for row in rows) >= 500:
-        assert np.mean([row.predicted == reviews[row.review_id].hand_label for row in rows if row.split == "test"]) >= 0.8
+        assert np.mean(
+            [row.predicted == reviews[row.review_id].hand_label for row in rows if row.split == "test"]
+        ) >= 0.8
 
 
 def test_learn_reranker(spark, data):
-    questions, passages, ratings = {q.question_id for q in data.question_log}, {p.id for p in data.passages}, defaultdict(set)
+    questions, passages, ratings = {q.question_id for q in data.question_log}, {
+        p.id for p in data.passages
+    }, defaultdict(set)
     for judgment in data.judgments:
         if judgment.question_id in questions and judgment.passage_id in passages:
             ratings[judgment.question_id, judgment.passage_id].add(judgment.relevant)
     rows = learning.learn_reranker(spark, data.folder).collect()
-    expected = [(*pair, "train" if pair[0] % 5 else "test", max(given - {None}, default=None)) for pair, given in ratings.items()]
+    expected = [
+        (*pair, "train" if pair[0] % 5 else "test", max(given - {None}, default=None))
+        for pair, given in ratings.items()
+    ]
     assert_same_rows([row[:4] for row in rows], expected)
 
     seen = defaultdict(int)
@@ -48,7 +57,9 @@ def test_learn_embedder(spark, data):
     vectors = np.array([row.embedding for row in rows])
     assert [row.id for row in rows] == [p.id for p in passages]
     assert vectors.shape[1] == 64 and np.isfinite(vectors).all()
-    assert len({(p.content.lower(), *v) for p, v in zip(passages, vectors)}) == len({p.content.lower() for p in passages})
+    assert len({(p.content.lower(), *v) for p, v in zip(passages, vectors)}) == len(
+        {p.content.lower() for p in passages}
+    )
 
     if len(passages) >= 500:
         named = [i for i, passage in enumerate(passages) if passage.pdf_name is not None]

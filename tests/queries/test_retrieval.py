@@ -112,10 +112,14 @@ def test_chunk_table_to_retriever(spark, data):
     }
     ranker = Ranker({place: embed(text) for place, text in chunks.items()})
     asked = [question for question in data.questions if question.question is not None]
-    expected = [(q.query_id, *place, chunks[place], score) for q in asked for place, score in ranker.best(embed(q.question), 1)]
+    expected = [
+        (q.query_id, *place, chunks[place], score) for q in asked for place, score in ranker.best(embed(q.question), 1)
+    ]
     rows = search.chunk_table_to_retriever(spark, data.folder).collect()
     assert_same_rows([(row[0], *row[2:]) for row in rows], expected)
-    assert len({row.chunk_id for row in rows} - {None}) == len({row[1:5] for row in rows}) == len({row[2:5] for row in rows})
+    assert len({row.chunk_id for row in rows} - {None}) == len({row[1:5] for row in rows}) == len(
+        {row[2:5] for row in rows}
+    )
 
 
 def test_rag_chain_save_load(spark, data):
@@ -162,7 +166,10 @@ def test_compare_chunkers(spark, data):
     for name, cut in (("characters", brute_force.character_chunks), ("sentences", brute_force.sentence_chunks)):
         ranker = Ranker({(key, i): embed(chunk) for key, text in texts.items() for i, chunk in enumerate(cut(text))})
         reciprocals = [
-            max((1 / rank for rank, ((key, _), _) in enumerate(ranker.best(embed(item), 5), 1) if item in texts[key]), default=0)
+            max(
+                (1 / rank for rank, ((key, _), _) in enumerate(ranker.best(embed(item), 5), 1) if item in texts[key]),
+                default=0,
+            )
             for item in items
         ]
         measures = (float(np.mean(np.sign(reciprocals))), float(np.mean(reciprocals))) if items else (None, None)

@@ -8,7 +8,9 @@ from tests import brute_force
 from tests.brute_force import embedded_json, json_field
 from tests.support import assert_same_rows
 
-WEIGHTS = dict.fromkeys("great tasty fresh perfect love".split(), 1) | dict.fromkeys("stale broken awful late leaking".split(), -1)
+WEIGHTS = dict.fromkeys("great tasty fresh perfect love".split(), 1) | dict.fromkeys(
+    "stale broken awful late leaking".split(), -1
+)
 
 
 def final_replies(data, task):
@@ -25,7 +27,9 @@ def sample_rows(data, task, fields, in_range):
 
 def test_generate_reviews(spark, data):
     fields = {"review_date": "date", "review_id": "bigint", "customer_id": "bigint", "review": "text"}
-    expected = sample_rows(data, "reviews", fields, lambda day, _, customer, __: day.year == 2022 and 1 <= customer <= 100)
+    expected = sample_rows(
+        data, "reviews", fields, lambda day, _, customer, __: day.year == 2022 and 1 <= customer <= 100
+    )
     assert_same_rows(reviews.generate_reviews(spark, data.folder), expected)
 
 
@@ -39,16 +43,23 @@ def test_parse_annotations(spark, data):
     expected = []
     for answer in final_replies(data, "annotation"):
         record = embedded_json(answer.reply, "{")
-        values = [json_field(record, name, "text") for name in ("product_name", "entity_sentiment", "followup", "followup_reason")]
+        values = [
+            json_field(record, name, "text")
+            for name in ("product_name", "entity_sentiment", "followup", "followup_reason")
+        ]
         usable = values[1] in ("POSITIVE", "NEUTRAL", "NEGATIVE") and values[2] in ("Y", "N")
-        expected.append((answer.request_id, *values, "unparsed" if record is None else "ok" if usable else "off_schema"))
+        expected.append(
+            (answer.request_id, *values, "unparsed" if record is None else "ok" if usable else "off_schema")
+        )
     assert_same_rows(reviews.parse_annotations(spark, data.folder), expected)
 
 
 def test_generate_from_seeds(spark, data):
     rows, products = reviews.generate_from_seeds(spark, data.folder).collect(), {p.product_id: p for p in data.products}
     levels = ("POSITIVE", "NEUTRAL", "NEGATIVE")
-    places = [(key, level, pos, product.category) for key, product in products.items() for level in levels for pos in range(5)]
+    places = [
+        (key, level, pos, product.category) for key, product in products.items() for level in levels for pos in range(5)
+    ]
     assert_same_rows([row[:4] for row in rows], places)
     assert len({row.review_id for row in rows} - {None}) == len(rows)
     for row in rows:
@@ -96,7 +107,10 @@ def test_ai_mask(spark, data):
 
 
 def test_rewriting_keeps_every_review_and_its_nulls(spark, data):
-    for query, replaced in ((model_functions.ai_fix_grammar, r"\bThese is\b"), (model_functions.ai_translate, r"\bThe\b")):
+    for query, replaced in (
+        (model_functions.ai_fix_grammar, r"\bThese is\b"),
+        (model_functions.ai_translate, r"\bThe\b"),
+    ):
         rows = query(spark, data.folder).collect()
         assert_same_rows([row[:2] for row in rows], [(review.review_id, review.review) for review in data.reviews])
         assert all((new is None) == (old is None) and not re.search(replaced, new or "") for _, old, new in rows)

@@ -80,7 +80,9 @@ class MirroringChatService(HttpChatModel):
     def open_session(self, connections, retries):
         def respond(request):
             seen = json.dumps([request.url, request.headers["Authorization"].split()[0], json.loads(request.body)])
-            return 200, "application/json", json.dumps({"choices": [{"message": {"content": seen}, "finish_reason": "length"}]}).encode()
+            return 200, "application/json", json.dumps(
+                {"choices": [{"message": {"content": seen}, "finish_reason": "length"}]}
+            ).encode()
 
         return fake_session(respond)
 
@@ -99,7 +101,9 @@ class ShufflingEmbeddingService(HttpEmbedder):
 def test_sql_and_column_forms_agree_and_call_once_per_text(spark, tmp_path, name):
     model, (in_sql, in_python) = WatchedModel(str(tmp_path), RuleBasedModel(("Tea",))), CALLS[name]
     ai.register(spark, model)
-    both = table(spark, SAMPLES).select(F.expr(f"{name}(text{in_sql})"), getattr(ai, name)(F.col("text"), *in_python, model))
+    both = table(spark, SAMPLES).select(
+        F.expr(f"{name}(text{in_sql})"), getattr(ai, name)(F.col("text"), *in_python, model)
+    )
     from_sql, from_column = zip(*both.collect())
     assert from_sql == from_column and from_sql[0] is None and None not in from_sql[1:]
     sent = [call["prompt"] for call in notes(tmp_path)]
@@ -115,7 +119,9 @@ def test_a_predicate_used_as_a_filter_still_calls_once(spark, tmp_path):
 def test_replies_outside_the_expected_form_give_null(spark):
     text, model = F.col("text"), FixedModel("Perhaps.")
     calls = ai.ai_classify(text, ["a"], model), ai.ai_predicate(text, "?", model), ai.ai_extract(text, ["a"], model)
-    assert table(spark, ["x"]).select(*calls, ai.ai_classify(text, ["no", "PERHAPS"], model)).first() == (None, None, None, "PERHAPS")
+    assert table(spark, ["x"]).select(
+        *calls, ai.ai_classify(text, ["no", "PERHAPS"], model)
+    ).first() == (None, None, None, "PERHAPS")
 
 
 @pytest.mark.parametrize(
@@ -132,11 +138,17 @@ def test_replies_outside_the_expected_form_give_null(spark):
     ],
 )
 def test_typed_replies(spark, reply, returns, expected):
-    assert ai.ai_query_typed(table(spark, ["x"]), "value", F.col("text"), FixedModel(reply), returns).first().value == expected
+    assert ai.ai_query_typed(
+        table(spark, ["x"]), "value", F.col("text"), FixedModel(reply), returns
+    ).first().value == expected
 
 
 def test_failures_are_retried_then_fail_the_job_or_are_recorded(spark, tmp_path):
-    model, prompts = WatchedModel(str(tmp_path), UnreliableModel(max_prompt_length=8)), ["fine", "dropped", "far too long"]
+    model, prompts = WatchedModel(str(tmp_path), UnreliableModel(max_prompt_length=8)), [
+        "fine",
+        "dropped",
+        "far too long",
+    ]
     calls = table(spark, prompts).select(complete(as_messages(F.col("text")), model, record_errors=True).alias("call"))
     assert [row.call.error for row in calls.collect()] == [None, None, "ValueError: The prompt is too long"]
     assert [sum(call["prompt"] == prompt for call in notes(tmp_path)) for prompt in prompts] == [1, 2, 3]
@@ -146,7 +158,9 @@ def test_failures_are_retried_then_fail_the_job_or_are_recorded(spark, tmp_path)
 
 def test_concurrent_requests_keep_their_order(spark):
     prompts = list("abcdefgh")
-    assert [row[0] for row in table(spark, prompts).select(ai.ai_query(F.col("text"), MeetingModel())).collect()] == prompts
+    assert [
+        row[0] for row in table(spark, prompts).select(ai.ai_query(F.col("text"), MeetingModel())).collect()
+    ] == prompts
 
 
 def test_each_distinct_prompt_goes_to_each_endpoint_once(spark, tmp_path):
@@ -173,7 +187,9 @@ def test_results_of_the_wrong_shape_fail_the_job(spark):
 
 
 def test_similarity_on_columns(spark):
-    scores = table(spark, ["Red apple", "...", None]).select(ai.ai_similarity(F.lit("apple red"), F.col("text"), HashingEmbedder()))
+    scores = table(spark, ["Red apple", "...", None]).select(
+        ai.ai_similarity(F.lit("apple red"), F.col("text"), HashingEmbedder())
+    )
     assert [row[0] for row in scores.collect()] == [pytest.approx(1), 0, None]
 
 

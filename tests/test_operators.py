@@ -63,7 +63,9 @@ def test_require_rows_fails_the_job_with_its_message(spark):
 
 
 def test_corpora_are_matched_by_name_and_must_agree(spark):
-    left, right = from_rows(spark, [("a", "b")], "x string, y string"), from_rows(spark, [("d", "c")], "y string, x string")
+    left, right = from_rows(spark, [("a", "b")], "x string, y string"), from_rows(
+        spark, [("d", "c")], "y string, x string"
+    )
     assert_same_rows(union_corpora({"l": left, "r": right}), [("l", "a", "b"), ("r", "c", "d")])
     with pytest.raises(ValueError, match="same columns"):
         union_corpora({"l": left, "r": right.drop("y")})
@@ -73,8 +75,11 @@ def test_substring_search_finds_what_a_loop_finds(spark, strategy):
     rng = random.Random(3)
     texts = [None, *("".join(rng.choices("abé ", k=60)) for _ in range(60))]
     needles = [None, "", *("".join(rng.choices("abé ", k=rng.randint(4, 8))) for _ in range(30))]
-    found = occurring(*(part for values in (needles, texts) for part in (from_rows(spark, list(enumerate(values)), "id int, text string"), "id")))
-    expected = [(i,) for i, needle in enumerate(needles) if needle is not None and any(needle in text for text in texts[1:])]
+    sought, corpus = (from_rows(spark, list(enumerate(values)), "id int, text string") for values in (needles, texts))
+    found = occurring(sought, "id", corpus, "id")
+    expected = [
+        (i,) for i, needle in enumerate(needles) if needle is not None and any(needle in text for text in texts[1:])
+    ]
     assert 1 < len(expected) < 30
     assert_same_rows(found, expected)
 

@@ -51,7 +51,9 @@ def test_analysts_can_generate_annotate_and_answer_in_sql(spark):
     assert_same_rows(answers, [("Rye Loaf", 32)] * 5)
 
 
-@pytest.mark.parametrize(("kind", "comment"), [(sample_data.REVIEWS, "Raw Review Data"), (sample_data.CUSTOMERS, "Raw customers")])
+@pytest.mark.parametrize(
+    ("kind", "comment"), [(sample_data.REVIEWS, "Raw Review Data"), (sample_data.CUSTOMERS, "Raw customers")]
+)
 def test_sample_tables_are_replaced_and_commented(spark, schema, kind, comment):
     for reply in ("[{}, {}]", "[{}]"):
         stored = sample_data.store_samples(from_rows(spark, [(1, reply)], "request_id int, reply string"), kind, schema)

@@ -102,7 +102,10 @@ def test_ties_follow_the_named_columns_across_batches(corpus, queries, strategy,
     ("filters", "passes"),
     [
         ({"id NOT": ("0", "003", "x", None, "9" * 30)}, lambda entry: entry[0] not in (0, 3)),
-        ({"team NOT": "hot", "name": ["x", "é"]}, lambda entry: entry[1] not in ("hot", None) and entry[2] in ("x", "é")),
+        (
+            {"team NOT": "hot", "name": ["x", "é"]},
+            lambda entry: entry[1] not in ("hot", None) and entry[2] in ("x", "é"),
+        ),
         ({"team": []}, lambda entry: False),
     ],
 )
@@ -120,7 +123,9 @@ def test_a_hot_scope_is_cut_into_bounded_tiles(spark, strategy):
 
     rows = spark.range(1200).selectExpr("id", "if(id < 400, 0, id) AS scope", "20 AS bytes")
     sides = rows.selectExpr("id AS query", "array(scope) AS scopes", "bytes"), rows.withColumnRenamed("id", "entry")
-    tiles = match_in_blocks(*sides, measure, StructType.fromDDL("queries long, entries long, pairs long")).rows.collect()
+    tiles = match_in_blocks(
+        *sides, measure, StructType.fromDDL("queries long, entries long, pairs long")
+    ).rows.collect()
     assert sum(tile.pairs for tile in tiles) == 400 * 400 + 800
     assert max(max(tile.queries, tile.entries) for tile in tiles) < 150
 
@@ -130,7 +135,10 @@ def test_queries_must_come_from_the_embedder_of_the_entries(spark):
     corpus, asked = Corpus.of_texts(texts, "id", "text", HashingEmbedder(64)), texts.withColumnRenamed("id", "q")
     hits = corpus.search(with_embedding(asked, "text", HashingEmbedder(64)), "q", 1, vector="embedding")
     assert_same_rows(hits, [(1, 1, 1, 1.0), (2, 1, 2, 1.0)])
-    for foreign in (with_embedding(asked, "text", HashingEmbedder(32)), asked.withColumn("embedding", F.lit([1.0] * 64))):
+    for foreign in (
+        with_embedding(asked, "text", HashingEmbedder(32)),
+        asked.withColumn("embedding", F.lit([1.0] * 64)),
+    ):
         with pytest.raises(ValueError, match="not embedded by the model of this index"):
             corpus.search(foreign, "q", 1, vector="embedding")
 
@@ -156,7 +164,9 @@ def test_a_query_that_its_cells_leave_short_is_searched_exactly(clustered, queri
 
 def test_the_recall_report_predicts_what_a_search_finds(clustered, queries):
     report = {row.probes: row for row in recall_by_probes(clustered, queries, "q", "vector", 3, [2, 1000]).collect()}
-    found = {(hit.q, hit.id) for hit in clustered.search(queries, "q", 3, vector="vector", effort=Effort(probes=2)).collect()}
+    found = {
+        (hit.q, hit.id) for hit in clustered.search(queries, "q", 3, vector="vector", effort=Effort(probes=2)).collect()
+    }
     truth = {(query, key) for query, _, key, _ in exhaustive(3)}
     assert report[2].recall == pytest.approx(len(found & truth) / len(truth)) and report[2].scanned < 0.5
     assert report[1000][1:] == (len(QUERIES), 1.0, 1.0)

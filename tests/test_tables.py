@@ -118,7 +118,10 @@ def test_identity_keeps_given_ids_and_stays_unique_over_appends(spark, schema):
     table = f"{schema}.t"
     append_with_identity(from_rows(spark, [(7, "a", 1), (None, "b", 1)], "id bigint, name string, n int"), table)
     append_with_identity(from_rows(spark, [(2, "c"), (2, "d")], "n int, name string"), table)
-    ids = {row.name: row.id for row in append_with_identity(from_rows(spark, [("e", 3)], "name string, n int"), table).collect()}
+    ids = {
+        row.name: row.id
+        for row in append_with_identity(from_rows(spark, [("e", 3)], "name string, n int"), table).collect()
+    }
     assert 7 == ids["a"] < ids["b"] < ids["c"] < ids["d"] < ids["e"]
 
 

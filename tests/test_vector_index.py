@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from passagework.index import cells
 from passagework.index.approximate import Effort
+from passagework.index.centres import FLAT_LIMIT, CentreFinder, closest
 from passagework.index.vector_index import IndexSpec, VectorIndex, list_indexes
 from passagework.sources import tables
 from passagework.sources.scratch import materialize
@@ -42,7 +43,9 @@ def assert_holds(index, rows):
 def test_a_sync_embeds_only_new_texts_and_equals_a_rebuild(spark, schema, tmp_path, approximate):
     embedder, source = WatchedEmbedder(str(tmp_path)), f"{schema}.source"
     tables.create(texts(spark, BEFORE), source)
-    index = VectorIndex(spark, f"{schema}.index").create(IndexSpec.of_texts(source, "key", "text", embedder, approximate))
+    index = VectorIndex(spark, f"{schema}.index").create(
+        IndexSpec.of_texts(source, "key", "text", embedder, approximate)
+    )
     tables.replace(texts(spark, AFTER), source)
     assert_holds(index, BEFORE)
 
@@ -116,9 +119,21 @@ def test_cells_trained_from_a_warm_up_sample_still_fit_all_vectors(spark, monkey
     monkeypatch.setattr(cells, "_WARM_UP_PER_CELL", 8)
     points = np.random.default_rng(5).normal(size=(2500, 3)).astype(np.float32)
     stored = materialize(from_rows(spark, [(point,) for point in points], "vector array<float>"), "points")
-    trained = cells.train_cells(stored, 3)
+    trained = cells.train_cells(stored, 3, settled=0.96)
 
     units = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
-    own, nearest = (np.linalg.norm(units[:, None] - c, axis=2).argmin(axis=1) for c in (trained.anchors, trained.centres))
+    own, nearest = (
+        np.linalg.norm(units[:, None] - c, axis=2).argmin(axis=1) for c in (trained.anchors, trained.centres)
+    )
     assert trained.count == 50 and np.mean(own == nearest) >= 0.95
     np.testing.assert_allclose(trained.centres, [units[own == cell].mean(axis=0) for cell in range(50)], atol=1e-9)
+
+
+def test_very_many_centres_are_searched_by_region_with_little_loss():
+    rng = np.random.default_rng(6)
+    subjects = rng.normal(size=(200, 32))
+    centres, points = (subjects[rng.integers(200, size=n)] + rng.normal(size=(n, 32)) for n in (2 * FLAT_LIMIT, 2000))
+    finder = CentreFinder(centres)
+    assert len(finder.regions) > 50
+    assert np.mean(finder.nearest(points) == closest(points, centres, 1).ravel()) >= 0.95
+    np.testing.assert_array_equal(finder.nearest(points[::-7]), finder.nearest(points)[::-7])
