@@ -1,4 +1,6 @@
-"""The command line. Models are given as JSON settings, such as
+"""The command line. Questions, reviews and customers may be tables or Parquet paths.
+
+Models are given as JSON settings, such as
 {"class": "passagework.models.http.HttpChatModel", "base_url": "https://models.example/v1"}.
 """
 
@@ -54,7 +56,7 @@ def index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         spec = IndexSpec.of_texts(*source, options.embedder, options.approximate)
     else:
         raise SystemExit("Give --dimension for a vector column, or --embedder for a text column.")
-    stored = VectorIndex(spark, options.name)
+    stored = VectorIndex(spark, options.index)
     action = stored.ensure(spec, if_exists=options.if_exists)
     return stored.describe().withColumn("action", F.lit(action))
 
@@ -63,13 +65,13 @@ def answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer a table of questions from an index. A second run answers only those still open."""
     retriever = Retriever(vector=options.vector, effort=options.recall and Effort(options.recall))
     chain = AnswerChain(options.index, options.model, retriever, question_id=options.key)
-    questions = tables.read(spark, options.questions).select(*chain.inputs)
+    questions = _input(spark, options.questions).select(*chain.inputs)
     return run_resumably(questions, options.key, chain.run, options.table, options.instalments)
 
 
 def reviews(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Annotate a table of reviews, and draft a reply to each unhappy customer."""
-    written, customers = tables.read(spark, options.reviews), tables.read(spark, options.customers)
+    written, customers = _input(spark, options.reviews), _input(spark, options.customers)
     tables.create_schema(spark, options.schema)
     return annotate_and_answer(written, customers, options.model, options.schema)
 
@@ -100,7 +102,7 @@ def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     added.add_argument("--embedder", type=from_json, required=True)
     added.add_argument("--format", choices=_READERS, default="pdf")
 
-    added = command(index, "name", "table", "key", "column")
+    added = command(index, "index", "table", "key", "column")
     added.add_argument("--dimension", type=int)
     added.add_argument("--embedder", type=from_json)
     added.add_argument("--approximate", action="store_true")
@@ -121,5 +123,19 @@ def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     options, spark = parse(arguments), build_session()
+    for table in filter(None, map(vars(options).get, ("table", "index"))):
+        _open_schema_of(spark, table)
     with scratch.temporary(spark):
         options.job(spark, options).show(truncate=60)
+
+
+def _input(spark: SparkSession, name: str) -> DataFrame:
+    """A Parquet file or folder if the name holds a slash, else a table."""
+    if "/" in name:
+        return spark.read.parquet(name)
+    _open_schema_of(spark, name)
+    return tables.read(spark, name)
+
+
+def _open_schema_of(spark: SparkSession, table: str) -> None:
+    tables.create_schema(spark, table.rpartition(".")[0] or spark.catalog.currentDatabase())

@@ -233,7 +233,8 @@ class VectorIndex:
         raise LookupError(f"There is no index {self.name}")
 
     def _table(self, spec: IndexSpec) -> KeyedTable:
-        return KeyedTable(self.spark, self.name, spec.primary_key, VERSION)
+        # Laid out by cell, a search can skip the row groups of the cells that it does not probe.
+        return KeyedTable(self.spark, self.name, spec.primary_key, VERSION, "cell" if spec.approximate else None)
 
     def _source(self, spec: IndexSpec, given: DataFrame | None) -> DataFrame:
         source = tables.read(self.spark, spec.source_table) if given is None else given
@@ -242,15 +243,14 @@ class VectorIndex:
         return source.drop(spec.vector_column) if spec.embeds_text else source
 
     def _clustered(self, entries: DataFrame, spec: IndexSpec) -> DataFrame:
-        """Train and store the cells. Entries are laid out by cell, so a search can skip the others' row groups."""
+        """Train and store the cells, and give each accepted entry its own."""
         entries, vector = materialize(entries, "index-entries"), F.col(spec.vector_column)
         accepted = entries.where(~F.col(DELETED))
         is_zero = vector == F.lit(bytes(4 * spec.dimension)) if spec.embeds_text else vectors.is_zero(vector)
         cells = train_cells(accepted.where(~is_zero).select(vector.alias("vector")), spec.dimension, spec.settled_share)
         tables.replace(cells.to_table(), self._cell_table)
         placed = accepted.withColumn("cell", cells.assign(vector))
-        everything = placed.unionByName(entries.where(DELETED), allowMissingColumns=True)
-        return everything.hint("rebalance", "cell").sortWithinPartitions("cell")
+        return placed.unionByName(entries.where(DELETED), allowMissingColumns=True)
 
     def _with_cells(self, entries: DataFrame, spec: IndexSpec) -> DataFrame:
         if not spec.approximate:

@@ -56,10 +56,11 @@ def rag_chain_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prompt_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged question answered by the newest saved chain of an experiment."""
+    """Every logged question answered by the newer of two chains saved in an experiment."""
     registry, log = ChainRegistry(spark, new_schema(spark)), load(spark, data_dir, "question_log")
-    chain = PromptChain(prompts.SUPPORT_ANSWER, MODEL, "support_response", temperature=0.1, max_tokens=250)
-    registry.log_run("support prompts", chain, log)
+    for template in (prompts.QUESTION_STYLES["plain"], prompts.SUPPORT_ANSWER):
+        chain = PromptChain(template, MODEL, "support_response", temperature=0.1, max_tokens=250)
+        registry.log_run("support prompts", chain, log)
     registry.register("support", registry.newest_run("support prompts"))
     return registry.load("support").run(log).select("question_id", "prompt", "support_response")
 

@@ -2,6 +2,7 @@
 
 import os
 import re
+from contextlib import closing
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -25,12 +26,26 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString().rstrip("/")
 
 
-def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders matching a glob pattern whose Spark write was committed, in name order."""
-    system, markers = hadoop_path(spark, f"{pattern}/_SUCCESS")
+def folders_with(spark: SparkSession, pattern: str, marker: str) -> list[str]:
+    """The folders that match a glob pattern and hold a file named `marker`, in name order."""
+    system, markers = hadoop_path(spark, f"{pattern}/{marker}")
     return sorted(status.getPath().getParent().toString() for status in system.globStatus(markers) or [])
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    system, located = hadoop_path(spark, path)
+    with closing(system.create(located)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    system, located = hadoop_path(spark, path)
+    with closing(system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def open_in_task(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path through which a Python task reaches a qualified path."""
     if qualified_path.startswith("file:"):

@@ -11,6 +11,10 @@ from passagework.sources import tables
 
 DELETED = "_deleted"
 _BATCH = "_batch"
+# Changes of up to this size need no measuring: the planner broadcasts their keys by itself.
+_FEW_CHANGES_BYTES = 8 * MIB
+# Many small batches mean many small files, so they are folded in as well.
+_MAX_BATCHES = 1000
 
 
 @dataclass(frozen=True)
@@ -19,16 +23,18 @@ class KeyedTable:
 
     A change replaces all rows of its key, so a key may own one row (an index entry) or many (the
     chunks of a document). A deleted key keeps one row marked `DELETED`, whose version stops a
-    late, older change from reviving it. The changes are folded into the base once they outgrow
-    both `compact_bytes` and `compact_share` of the base.
+    late, older change from reviving it.
+
+    Readers broadcast the changed keys, so the base is never shuffled to be read. Once those keys
+    outgrow `max_key_bytes`, the changes are folded into the base, laid out by `cluster_by` if given.
     """
 
     spark: SparkSession
     name: str
     key: str
     version: str
-    compact_share: float = 0.2
-    compact_bytes: int = 256 * MIB
+    cluster_by: str | None = None
+    max_key_bytes: int = 128 * MIB
 
     @property
     def _changes(self) -> str:
@@ -42,7 +48,7 @@ class KeyedTable:
         if self.exists():
             raise ValueError(f"Table {self.name} already exists")
         tables.drop(self.spark, self._changes)
-        return tables.replace(rows, self.name, properties)
+        return tables.replace(self._laid_out(rows), self.name, properties)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -61,15 +67,16 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame) -> None:
         """Replace the rows of every key in `changes`. Merging the same changes again is harmless."""
-        base = tables.read(self.spark, self.name)
-        typed = changes.select(*(F.col(field.name).cast(field.dataType) for field in base.schema))
-        pending = tables.append(typed.withColumn(_BATCH, F.lit(self._last_batch() + 1)), self._changes)
-        if input_bytes(pending) > max(self.compact_bytes, self.compact_share * input_bytes(base)):
+        schema, batch = tables.read(self.spark, self.name).schema, self._last_batch() + 1
+        typed = changes.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+        pending = tables.append(typed.withColumn(_BATCH, F.lit(batch)), self._changes)
+        if batch >= _MAX_BATCHES or self._key_bytes(pending) > self.max_key_bytes:
             self.compact()
 
     def compact(self) -> None:
         """Fold the changes into the base. If this stops halfway, they merely apply twice."""
-        tables.replace(self._with_deleted(), self.name, tables.get_properties(self.spark, self.name))
+        properties = tables.get_properties(self.spark, self.name)
+        tables.replace(self._laid_out(self._with_deleted()), self.name, properties)
         tables.drop(self.spark, self._changes)
 
     def drop(self) -> None:
@@ -81,11 +88,25 @@ class KeyedTable:
             return 0
         return tables.read(self.spark, self._changes).agg(F.max(_BATCH)).first()[0] or 0
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if self.cluster_by is None:
+            return rows
+        return rows.hint("rebalance", self.cluster_by).sortWithinPartitions(self.cluster_by)
+
+    def _key_bytes(self, changes: DataFrame) -> int:
+        """The measured size of the changed keys; 0 where the changes are too few to matter."""
+        if input_bytes(changes) <= min(_FEW_CHANGES_BYTES, self.max_key_bytes):
+            return 0
+        size = F.octet_length(F.col(self.key).cast("string")) + 16
+        return changes.select(self.key).distinct().agg(F.sum(size)).first()[0] or 0
+
     def _with_deleted(self) -> DataFrame:
         base = tables.read(self.spark, self.name)
         if not tables.exists(self.spark, self._changes):
             return base
         changes = tables.read(self.spark, self._changes)
         newest = changes.groupBy(self.key).agg(F.max(_BATCH).alias(_BATCH))
+        if 0 < self._key_bytes(changes) <= self.max_key_bytes:
+            newest = F.broadcast(newest)
         changed = changes.join(newest, [self.key, _BATCH], "left_semi").drop(_BATCH)
         return base.join(newest, self.key, "left_anti").unionByName(changed).select(*base.columns)

@@ -1,0 +1,83 @@
+"""Lets tables outlive a session that has no metastore.
+
+Spark's in-memory catalog forgets its tables but leaves their folders. So each table's folder gets a
+small label with its definition, from which a later session registers it again. With a metastore,
+none of this happens.
+"""
+
+import json
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from passagework.functions.sql_text import sql_literal, sql_name
+from passagework.sources.filesystem import folders_with, hadoop_path, read_text, write_text
+
+# Part of the name of a table that is still being written.
+STAGED = "__staged_"
+_LABEL = "_table.json"
+
+
+def write_label(
+    spark: SparkSession, table: str, columns: StructType, properties: Mapping[str, str], partitions: Sequence[str] = ()
+) -> None:
+    """Store a table's definition in its folder."""
+    if _forgets_tables(spark):
+        schema, _, name = table.rpartition(".")
+        label = {"columns": columns.toNullable().jsonValue(), "properties": dict(properties), "partitions": partitions}
+        write_text(spark, f"{_location(spark, schema)}/{name.lower()}/{_LABEL}", json.dumps(label))
+
+
+def register_labelled(spark: SparkSession, schema: str) -> None:
+    """Register the labelled folders of a schema that the catalog does not know."""
+    if not _forgets_tables(spark):
+        return
+    for folder in folders_with(spark, f"{_location(spark, schema)}/*", _LABEL):
+        name = folder.rpartition("/")[2]
+        if STAGED in name or spark.catalog.tableExists(table := sql_name(f"{schema}.{name}")):
+            continue
+        label = json.loads(read_text(spark, f"{folder}/{_LABEL}"))
+        # A managed table cannot be created on existing data, so an empty one is made elsewhere and pointed at it.
+        with _relocated(spark, schema):
+            _create_empty(spark, table, **label)
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_literal(folder)}")
+        if label["partitions"]:
+            spark.catalog.recoverPartitions(table)
+
+
+def _create_empty(
+    spark: SparkSession, table: str, columns: dict, properties: Mapping[str, str], partitions: Sequence[str]
+) -> None:
+    declared = StructType.fromJson(columns)
+    writer = spark.createDataFrame(to_arrow_schema(declared).empty_table(), declared).writeTo(table).using("parquet")
+    for name, value in properties.items():
+        writer = writer.tableProperty(name, value)
+    (writer.partitionedBy(*partitions) if partitions else writer).create()
+
+
+@contextmanager
+def _relocated(spark: SparkSession, schema: str) -> Iterator[None]:
+    """Send the schema's new tables to a fresh folder, which is deleted again afterwards."""
+    home = _location(spark, schema)
+    system, elsewhere = hadoop_path(spark, f"{home}/_placeholder-{uuid.uuid4().hex}")
+    system.mkdirs(elsewhere)
+    spark.sql(f"ALTER SCHEMA {sql_name(schema)} SET LOCATION {sql_literal(elsewhere.toString())}")
+    try:
+        yield
+    finally:
+        spark.sql(f"ALTER SCHEMA {sql_name(schema)} SET LOCATION {sql_literal(home)}")
+        system.delete(elsewhere, True)
+
+
+def _forgets_tables(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+
+
+def _location(spark: SparkSession, schema: str) -> str:
+    described = spark.catalog.getDatabase(sql_name(schema or spark.catalog.currentDatabase()))
+    return unquote(described.locationUri).rstrip("/")

@@ -1,6 +1,6 @@
 """Parquet tables in the session catalog: create, replace, append and drop.
 
-Every table has one writer at a time. Tables outlive the session if its catalog is a metastore.
+Every table has one writer at a time.
 """
 
 import uuid
@@ -13,12 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from passagework.functions.sql_text import sql_literal, sql_name
+from passagework.sources.table_labels import STAGED, register_labelled, write_label
 
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
-    """Create a schema unless it exists."""
+    """Create a schema unless it exists. Without a metastore, this also finds the tables of earlier sessions."""
     place = f" LOCATION {sql_literal(location)}" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(schema)}{place}")
+    register_labelled(spark, schema)
 
 
 @contextmanager
@@ -72,20 +74,21 @@ def replace(
     The rows are written in full under another name before they take the table's place. So `rows`
     may be derived from the table itself, with any schema, and a stop at any point loses nothing.
     """
-    spark = rows.sparkSession
-    staged = f"{table}__staged_{uuid.uuid4().hex[:8]}"
+    spark, staged = rows.sparkSession, f"{table}{STAGED}{uuid.uuid4().hex[:8]}"
     writer = rows.writeTo(sql_name(staged)).using("parquet")
     for name, value in (properties or {}).items():
         writer = writer.tableProperty(name, value)
     writer.create()
     if comment:
         set_properties(spark, staged, {"comment": comment})
+    write_label(spark, staged, rows.schema, properties or {})
 
-    if exists(spark, table):
+    if replacing := exists(spark, table):
         _drop_if_present(spark, _previous(table))
         _rename(spark, table, _previous(table))
     _rename(spark, staged, table)
-    _drop_if_present(spark, _previous(table))
+    if replacing:
+        _drop_if_present(spark, _previous(table))
     return spark.table(sql_name(table))
 
 
@@ -110,6 +113,7 @@ def create_batched(spark: SparkSession, table: str, schema: StructType) -> None:
     if not exists(spark, table):
         columns = schema.toNullable().toDDL()
         spark.sql(f"CREATE TABLE {sql_name(table)} ({columns}) USING parquet PARTITIONED BY (batch STRING)")
+        write_label(spark, table, spark.table(sql_name(table)).schema, {}, ["batch"])
 
 
 def drop(spark: SparkSession, table: str) -> None:

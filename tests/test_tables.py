@@ -1,3 +1,4 @@
+import uuid
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -62,6 +63,28 @@ def test_using_schema_selects_it_only_inside_the_block(spark, schema):
     assert tables.list_tables(spark, schema) == [f"{schema}.t"]
 
 
+def test_tables_are_found_again_without_a_metastore(spark, tmp_path):
+    folder = tmp_path / "ware house"
+    # A second schema on the same folder knows as little about it as a new session does.
+    earlier, later, unaware = (f"{name}_{uuid.uuid4().hex}" for name in ("earlier", "later", "unaware"))
+    tables.create_schema(spark, earlier, str(folder))
+    tables.create(spark.range(2).withMetadata("id", {"tag": "kept"}), f"{earlier}.plain", {"p": "q"})
+    tables.append_once(spark.range(3), f"{earlier}.batched", "a")
+
+    spark.sql(f"CREATE SCHEMA {unaware} LOCATION '{folder}'")
+    with pytest.raises(Exception, match="LOCATION_ALREADY_EXISTS"):
+        tables.replace(spark.range(9), f"{unaware}.plain")
+
+    tables.create_schema(spark, later, str(folder))
+    assert tables.read(spark, f"{later}.plain").schema["id"].metadata == {"tag": "kept"}
+    assert tables.get_properties(spark, f"{later}.plain")["p"] == "q"
+    assert tables.append(spark.range(1), f"{later}.plain").count() == 3
+    tables.append_once(spark.range(1), f"{later}.batched", "b")
+    assert_same_rows(tables.read(spark, f"{later}.batched").groupBy("batch").count(), [("a", 3), ("b", 1)])
+    tables.drop(spark, f"{later}.plain")
+    assert not (folder / "plain").exists() and tables.list_tables(spark, later) == [f"{later}.batched"]
+
+
 def test_names_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="not a valid name"):
         tables.drop(spark, "t; SELECT 1")
@@ -83,19 +106,19 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(cluster)
 
 
-@pytest.mark.parametrize("compact_bytes", [0, 1 << 30])
-def test_keyed_table_keeps_the_newest_rows_of_each_key(spark, schema, compact_bytes):
+@pytest.mark.parametrize("max_key_bytes", [0, 1 << 30])
+def test_keyed_table_keeps_the_newest_rows_of_each_key(spark, schema, max_key_bytes):
     def rows(*values):
         return from_rows(spark, values, "key int, version int, value string, _deleted boolean")
 
-    table = KeyedTable(spark, f"{schema}.t", "key", "version", compact_bytes=compact_bytes)
+    table = KeyedTable(spark, f"{schema}.t", "key", "version", max_key_bytes=max_key_bytes)
     table.create(rows((1, None, "a", False), (1, None, "b", False), (2, 1, "c", False), (3, 1, "d", False)), {"p": "q"})
     table.merge(rows((1, 5, "e", False), (2, 5, None, True)))
     late = rows((1, 4, "stale", False), (2, 4, "revived", False), (4, 1, "f", False), (4, 1, "g", False))
     for _ in range(2):
         table.merge(table.without_stale(late))
     assert_same_rows(table.read(), [(1, 5, "e"), (3, 1, "d"), (4, 1, "f"), (4, 1, "g")])
-    assert tables.exists(spark, f"{schema}.t__changes") == bool(compact_bytes)
+    assert tables.exists(spark, f"{schema}.t__changes") == bool(max_key_bytes)
     assert tables.get_properties(spark, table.name)["p"] == "q"
 
 
