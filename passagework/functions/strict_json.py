@@ -9,14 +9,15 @@ from pyspark.sql import types as T
 
 from passagework.functions.sql_text import sql_literal
 
-# What `schema_of_variant` calls the JSON values that each declared type accepts.
+# For each declared type, the test on `schema_of_variant` that a JSON value must pass.
 _JSON_KINDS = {
-    T.StringType: "STRING",
-    T.DateType: "STRING",
-    T.BooleanType: "BOOLEAN",
-    T.IntegerType: "BIGINT",
-    T.LongType: "BIGINT",
-    T.DoubleType: "BIGINT|DECIMAL|DOUBLE",
+    T.StringType: "= 'STRING'",
+    T.DateType: "= 'STRING'",
+    T.BooleanType: "= 'BOOLEAN'",
+    T.IntegerType: "= 'BIGINT'",
+    T.LongType: "= 'BIGINT'",
+    T.FloatType: "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
+    T.DoubleType: "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
 }
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _END_MARK = "end of the JSON text"
@@ -43,19 +44,16 @@ def bind(name: str, expression: str, body: str) -> str:
     return f"transform(array({expression}), {name} -> {body})[0]"
 
 
-def is_object(variant: str) -> str:
-    """Whether a VARIANT is a JSON object."""
-    return f"try_cast({variant} AS STRUCT<_: VARIANT>) IS NOT NULL"
-
-
 def typed(variant: str, declared: T.DataType, depth: int = 0) -> str:
     """A VARIANT as the declared type. A part that is missing or of another type is null by itself."""
     if isinstance(declared, T.ArrayType):
         item = f"item{depth}"
         return f"transform({_items(variant)}, {item} -> {typed(item, declared.elementType, depth + 1)})"
     if isinstance(declared, T.StructType):
-        fields = (f"{sql_literal(f.name)}, {typed(_field(variant, f), f.dataType, depth)}" for f in declared)
-        return f"CASE WHEN {is_object(variant)} THEN named_struct({', '.join(fields)}) END"
+        record = f"record{depth}"
+        fields = (f"{sql_literal(f.name)}, {typed(f'{record}.`{f.name}`', f.dataType, depth + 1)}" for f in declared)
+        body = f"CASE WHEN {record} IS NOT NULL THEN named_struct({', '.join(fields)}) END"
+        return bind(record, _members(variant, declared), body)
     value = variant
     if isinstance(declared, T.DateType):
         value = f"regexp_extract(try_cast({variant} AS STRING), {sql_literal(_ISO_DATE)}, 0)"
@@ -68,8 +66,9 @@ def conforms(variant: str, declared: T.DataType, depth: int = 0) -> str:
         item = f"item{depth}"
         fits = f"forall({_items(variant)}, {item} -> {conforms(item, declared.elementType, depth + 1)})"
     elif isinstance(declared, T.StructType):
-        fields = (conforms(_field(variant, field), field.dataType, depth) for field in declared)
-        fits = " AND ".join([is_object(variant), *fields])
+        record = f"record{depth}"
+        fields = (conforms(f"{record}.`{field.name}`", field.dataType, depth + 1) for field in declared)
+        fits = bind(record, _members(variant, declared), " AND ".join([f"{record} IS NOT NULL", *fields]))
     else:
         fits = f"{typed(variant, declared)} IS NOT NULL"
     return f"(coalesce({fits}, false) OR {variant} IS NULL OR is_variant_null({variant}))"
@@ -79,12 +78,12 @@ def _items(variant: str) -> str:
     return f"try_cast({variant} AS ARRAY<VARIANT>)"
 
 
-def _field(variant: str, field: T.StructField) -> str:
-    path = sql_literal(f'$["{field.name}"]')
-    return f"try_variant_get({variant}, {path})"
+def _members(variant: str, declared: T.StructType) -> str:
+    """The declared members of a JSON object, each as a VARIANT; null for any other value."""
+    return f"try_cast({variant} AS STRUCT<{', '.join(f'`{name}`: VARIANT' for name in declared.names)}>)"
 
 
 def _is_kind(variant: str, declared: T.DataType) -> str:
     if type(declared) not in _JSON_KINDS:
         raise ValueError(f"JSON cannot be read as {declared.simpleString()}")
-    return f"schema_of_variant({variant}) RLIKE '^(?:{_JSON_KINDS[type(declared)]})'"
+    return f"schema_of_variant({variant}) {_JSON_KINDS[type(declared)]}"

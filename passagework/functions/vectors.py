@@ -58,8 +58,9 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
     if pa.types.is_list(vectors.type):
         values = vectors.flatten().to_numpy()
     else:
-        fixed = vectors.cast(pa.binary(4 * dimension))
-        values = np.frombuffer(fixed.buffers()[1], "<f4", len(fixed) * dimension, fixed.offset * 4 * dimension)
+        _, offsets, data = vectors.buffers()
+        ends = np.frombuffer(offsets, "<i4" if pa.types.is_binary(vectors.type) else "<i8")[vectors.offset :]
+        values = np.frombuffer(data, np.uint8)[ends[0] : ends[len(vectors)]].view("<f4")
     return values.reshape(len(vectors), dimension)
 
 

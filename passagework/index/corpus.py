@@ -14,7 +14,7 @@ from passagework.functions.embeddings import embed, embed_packed
 from passagework.index.approximate import Effort, nearest_in_cells
 from passagework.index.cells import Cells
 from passagework.models.base import Embedder
-from passagework.models.settings import to_json
+from passagework.models.settings import from_json, to_json
 from passagework.operators.nearest import nearest
 from passagework.operators.partitioning import spread
 
@@ -30,6 +30,12 @@ def with_embedding(rows: DataFrame, text: str, embedder: Embedder, output: str =
     return embedded.withMetadata(output, {_EMBEDDER_TAG: to_json(embedder)})
 
 
+def embedder_of(rows: DataFrame, vector: str) -> Embedder | None:
+    """The embedder that `with_embedding` tagged a column with, if any."""
+    tag = rows.schema[vector].metadata.get(_EMBEDDER_TAG)
+    return from_json(tag) if tag else None
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Entries that can be searched: those of a stored index, or the rows of any table."""
@@ -130,7 +136,7 @@ class Corpus:
                 raise ValueError("No embedder is recorded for these entries, so they can only be searched by vector")
             texts = queries.where(F.col(text).isNotNull())
             return texts.withColumn("_vector", embed_packed(F.col(text), self.embedder))
-        if self.embedder and queries.schema[vector].metadata.get(_EMBEDDER_TAG) != to_json(self.embedder):
+        if self.embedder and embedder_of(queries, vector) != self.embedder:
             raise ValueError(f"The column {vector} was not embedded by the model of this index, {self.embedder}")
         return queries.where(vectors.is_valid(F.col(vector), self.dimension)).withColumn("_vector", F.col(vector))
 

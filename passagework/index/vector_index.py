@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from passagework.functions import vectors
 from passagework.functions.embeddings import embed_packed, unpack
 from passagework.index.cells import Cells, train_cells
-from passagework.index.corpus import Corpus
+from passagework.index.corpus import Corpus, embedder_of
 from passagework.models.base import Embedder
 from passagework.models.settings import Recordable, from_json, to_json
 from passagework.operators.changes import FINGERPRINTS, VERSION, diff_fingerprints, is_delete, with_fingerprints
@@ -240,7 +240,11 @@ class VectorIndex:
         source = tables.read(self.spark, spec.source_table) if given is None else given
         if reserved := set(_DERIVED).intersection(source.columns):
             raise ValueError(f"An index keeps the column names {sorted(reserved)} for itself")
-        return source.drop(spec.vector_column) if spec.embeds_text else source
+        if spec.embeds_text:
+            return source.drop(spec.vector_column)
+        if spec.embedder and embedder_of(source, spec.source_column) not in (None, spec.embedder):
+            raise ValueError(f"The column {spec.source_column} was not embedded by {spec.embedder}")
+        return source
 
     def _clustered(self, entries: DataFrame, spec: IndexSpec) -> DataFrame:
         """Train and store the cells, and give each accepted entry its own."""

@@ -19,7 +19,7 @@ from passagework.functions.token_arrays import Tokenizer
 from passagework.functions.vectors import to_lists, to_matrix, unit_rows
 from passagework.models.base import Embedder
 from passagework.operators.matrix_sums import sum_over_tasks
-from passagework.operators.partitioning import spread
+from passagework.operators.partitioning import spread_for_reuse
 from passagework.sources.filesystem import open_in_task, qualified
 
 _EXTRA_DIRECTIONS = 8
@@ -53,7 +53,7 @@ def train_embedder(
 ) -> LatentEmbedder:
     """Learn vectors for the `max_terms` most widespread terms, and save them to a new folder."""
     spark = corpus.sparkSession
-    texts = spread(corpus.select(F.col(text).alias("text")).dropna())
+    texts = spread_for_reuse(corpus.select(F.col(text).alias("text")).dropna())
     holders = texts.select(F.explode(F.array_distinct(tokens(texts.text))).alias("term")).groupBy("term").count()
     common = holders.where("count > 1").orderBy(F.desc("count"), "term").limit(max_terms).toArrow()
     terms, idf = common["term"].to_pylist(), np.log((1 + texts.count()) / common["count"].to_numpy())

@@ -1,6 +1,5 @@
 """Models that need no weights and no service, because they look only at which words occur."""
 
-import functools
 import hashlib
 from dataclasses import dataclass
 
@@ -22,17 +21,11 @@ class HashingEmbedder(Embedder):
     dimension: int = 1024
 
     def open(self):
-        tokenizer = Tokenizer()
-
-        @functools.lru_cache(maxsize=1 << 18)
-        def slot(token: str) -> int:
-            """Twice the token's position, plus 1 if it counts negatively."""
-            digest = hashlib.md5(token.encode(), usedforsecurity=False).digest()
-            return int.from_bytes(digest[:4], "big") % self.dimension * 2 + digest[4] % 2
+        tokenizer, slot_of = Tokenizer(), _Slots(self.dimension).__getitem__
 
         def embed(texts: list[str]) -> np.ndarray:
             tokens = tokenizer.lower_case_tokens(texts)
-            slots = np.fromiter(map(slot, tokens.distinct), np.int64)[tokens.which]
+            slots = np.array(list(map(slot_of, tokens.distinct)), np.int64)[tokens.which]
             vectors = np.zeros(len(texts) * self.dimension, np.float32)
             np.add.at(vectors, tokens.row * self.dimension + (slots >> 1), (1 - 2 * (slots & 1)).astype(np.float32))
             return vectors.reshape(len(texts), self.dimension)
@@ -40,6 +33,20 @@ class HashingEmbedder(Embedder):
         return embed
 
 
+class _Slots(dict):
+    """Remembers, for recent tokens, twice their position plus 1 if they count negatively."""
+
+    def __init__(self, dimension: int):
+        self.dimension = dimension
+
+    def __missing__(self, token: str) -> int:
+        if len(self) >= 1 << 19:
+            self.clear()
+        digest = hashlib.md5(token.encode(), usedforsecurity=False).digest()
+        self[token] = slot = int.from_bytes(digest[:4], "big") % self.dimension * 2 + digest[4] % 2
+        return slot
+
+
 @dataclass(frozen=True)
 class TokenOverlapScorer(PairScorer):
     """The share of distinct tokens that question and passage have in common."""

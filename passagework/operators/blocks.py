@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from passagework.functions.sql_text import sql_in
-from passagework.operators.partitioning import MIB, parallelism
+from passagework.operators.partitioning import MIB, parallelism, spread
 from passagework.sources.scratch import materialize
 
 # Session settings: the most query bytes to broadcast, and the bytes of one side of a tile.
@@ -29,6 +29,8 @@ BROADCAST_BYTES = "spark.passagework.broadcastBytes"
 BLOCK_BYTES = "spark.passagework.blockBytes"
 # A tile is cut further if its queries together would read more than this many blocks of entries.
 _BLOCK_READS_PER_TILE = 16_000
+# With more queries than this, matching a few row groups of entries takes longer than spreading them.
+_MANY_QUERIES = 4000
 _MAX_LISTED_SCOPES = 2000
 _MAX_TASKS = 200_000
 _TILE = ("bucket", "query_block", "entry_block")
@@ -70,6 +72,8 @@ def _query_sizes() -> tuple[Column, Column]:
 
 def _by_broadcast(queries: DataFrame, entries: DataFrame, matcher: Matcher, schema: StructType) -> DataFrame:
     block = queries.drop("bytes").toArrow().combine_chunks()
+    if block.num_rows > _MANY_QUERIES:
+        entries = spread(entries, "entry")
     if block.num_rows == 0:
         entries = entries.limit(0)
     elif "scope" in entries.columns:
@@ -150,5 +154,6 @@ def _block_counts(query_bytes: Column, entry_bytes: Column, read_bytes: Column,
     """Into how many blocks to cut each side of a bucket, to bound both the memory and the work of a tile."""
     query_blocks = F.ceil(query_bytes / block_bytes)
     for_work = F.ceil(read_bytes / query_blocks / (block_bytes * _BLOCK_READS_PER_TILE))
+    # Buckets scatter around one block, and one that is slightly over is not worth a second copy of its queries.
     entry_blocks = F.greatest(F.ceil(entry_bytes / block_bytes - 0.5), for_work, F.lit(1))
     return query_blocks.alias("query_blocks"), entry_blocks.alias("entry_blocks")

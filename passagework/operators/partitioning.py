@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from passagework.sources.scratch import materialize
+
 MIB = 1 << 20
 _MIN_TASK_BYTES = 64 << 10
 _ROW_GROUP_BYTES = 128 * MIB
@@ -37,6 +39,12 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows.repartition(tasks, *unique_key)
 
 
+def spread_for_reuse(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """`spread` for an input that several jobs read: if it has to be dealt out, that is done once and stored."""
+    dealt = spread(rows, *unique_key)
+    return rows if dealt is rows else materialize(dealt, "spread")
+
+
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:
     """Enough tasks to occupy every core and to give none more than `bytes_per_task` of input."""
     return min(max(parallelism(rows), math.ceil(input_bytes(rows) / bytes_per_task)), 1 << 24)

@@ -18,6 +18,8 @@ _ENTRY_GROUPS = 64
 _ENTRIES_PER_STEP = 2048
 _QUERIES_PER_STEP = 256
 _VALUES_PER_STEP = 1 << 17
+# A batch is prepared in parts, which are small enough for the allocator to reuse their memory.
+_VALUES_PER_PART = 1 << 21
 
 
 class Shortlists:
@@ -38,44 +40,49 @@ class Shortlists:
         self.found: list[pa.Table] = []
 
     def offer(self, entries: pa.RecordBatch) -> None:
-        """Score a non-empty batch of entries against the queries that may see them."""
-        order = self.ties if self.askers is None else ["scope", *self.ties]
-        entries = entries.sort_by([(name, "ascending") for name in order], null_placement="at_start")
-        entries = self._without_surplus_copies(entries)
+        """Score a batch of entries against the queries that may see them."""
+        keys = self.ties if self.askers is None else ["scope", *self.ties]
+        order = pc.sort_indices(entries, [(name, "ascending") for name in keys], null_placement="at_start").to_numpy()
+        size = max(_ENTRIES_PER_STEP, _VALUES_PER_PART // self.dimension)
+        parts = (order[start : start + size] for start in range(0, len(entries), size))
+        if picks := [pick for part in parts for pick in self._screen(entries, part)]:
+            rows, positions, estimates = map(np.concatenate, zip(*picks))
+            unbeaten = estimates >= self.leaders[rows, 0] - self.slack
+            self._keep(rows[unbeaten], positions[unbeaten], entries)
+
+    def result(self) -> list[pa.RecordBatch]:
+        """At most k rows per query: `query`, the tie columns and `gain`."""
+        if not self.found:
+            return []
+        best = self._best()
+        return best.set_column(0, "query", self.queries["query"].take(best["row"])).to_batches()
+
+    def _screen(self, batch: pa.RecordBatch, positions: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Query rows, positions and estimates of the contenders among some entries, given in scope and tie order."""
+        entries = batch.take(positions)
+        if len(useful := self._without_surplus_copies(entries)) < len(entries):
+            entries, positions = entries.take(useful), positions[useful]
         vectors = to_matrix(entries["vector"], self.dimension)
         prepared = self.metric.prepare(vectors)
         barred_rows, barred_columns = self._barred(entries)
 
-        picks = []
         for rows, start, stop in self._steps(entries):
             estimates = self.metric.estimate(self.prepared[rows], prepared[start:stop])
             if barred_rows.size:
                 here = np.isin(barred_rows, rows) & (barred_columns >= start) & (barred_columns < stop)
                 estimates[np.searchsorted(rows, barred_rows[here]), barred_columns[here] - start] = -np.inf
             row, column = self._contenders(rows, estimates, vectors[start:stop])
-            picks.append((rows[row], start + column, estimates[row, column]))
-        if picks:
-            rows, columns, estimates = map(np.concatenate, zip(*picks))
-            unbeaten = estimates >= self.leaders[rows, 0] - self.slack
-            self._keep(rows[unbeaten], columns[unbeaten], entries, vectors)
-
-    def result(self) -> list[pa.RecordBatch]:
-        """At most k rows per query: `query`, the tie columns and `gain`."""
-        if not self.found:
-            return []
-        best = self._best()
-        return best.set_column(0, "query", self.queries["query"].take(best["row"])).to_batches()
+            yield rows[row], positions[start + column], estimates[row, column]
 
-    def _without_surplus_copies(self, entries: pa.RecordBatch) -> pa.RecordBatch:
-        """Equal vectors in one scope always tie, so of many sorted copies only the first few can be hits."""
+    def _without_surplus_copies(self, entries: pa.RecordBatch) -> np.ndarray:
+        """The positions worth scoring. Equal vectors in one scope always tie, so only the first few can be hits."""
         matrix = to_matrix(entries["vector"], self.dimension)
         as_bytes = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix)])
         groups = as_bytes.dictionary_encode().indices.to_numpy().astype(np.int64)
         if self.askers is not None:
             groups = groups * len(entries) + entries["scope"].dictionary_encode().indices.to_numpy()
         order = np.argsort(groups, kind="stable")
-        useful = order[_places(groups[order]) < self.k + self.most_excluded]
-        return entries if len(useful) == len(entries) else entries.take(np.sort(useful))
+        return np.sort(order[_places(groups[order]) < self.k + self.most_excluded])
 
     def _barred(self, entries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The query rows and entry positions of the excluded pairs."""
@@ -118,9 +125,10 @@ class Shortlists:
             keep[tied[k:]] = False
         return row[keep], column[keep]
 
-    def _keep(self, rows: np.ndarray, columns: np.ndarray, entries: pa.RecordBatch, vectors: np.ndarray) -> None:
-        picked = {name: entries[name].take(columns) for name in self.ties}
-        self.found.append(pa.table({"row": rows, **picked, "gain": self._gains(rows, columns, vectors)}))
+    def _keep(self, rows: np.ndarray, positions: np.ndarray, entries: pa.RecordBatch) -> None:
+        gains = self._gains(rows, positions, to_matrix(entries["vector"], self.dimension))
+        picked = {name: entries[name].take(positions) for name in self.ties}
+        self.found.append(pa.table({"row": rows, **picked, "gain": gains}))
         if sum(map(len, self.found)) > 2 * self.k * len(self.queries):
             self.found = [self._best()]
 

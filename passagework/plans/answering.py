@@ -15,7 +15,7 @@ from passagework.models.readers import DocumentReader, PagedTextReader
 from passagework.operators.chunking import Chunker, chunk
 from passagework.operators.judgments import reciprocal_rank
 from passagework.operators.keys import add_stable_id
-from passagework.operators.partitioning import spread
+from passagework.operators.partitioning import spread_for_reuse
 from passagework.operators.substrings import occurring
 from passagework.plans.chains import AnswerChain, Retriever
 from passagework.plans.preprocessing import embed_folder
@@ -87,7 +87,7 @@ def chunker_quality(
     `documents` holds `doc_id, text` and `passages` holds `item_id, text`; only the passages that some
     document contains are evaluated. Returns `chunker, chunks, items, hit_rate, mrr` over `k` hits.
     """
-    texts = spread(documents.select("doc_id", "text"), "doc_id")
+    texts = spread_for_reuse(documents.select("doc_id", "text"), "doc_id")
     items = materialize(passages.join(occurring(passages, "item_id", texts, "doc_id"), "item_id"), "known-passages")
 
     def quality(name: str, chunker: Chunker) -> DataFrame:
@@ -95,7 +95,7 @@ def chunker_quality(
         corpus = Corpus.of_texts(chunks, "place", "text", embedder)
         hits = corpus.search(items, "item_id", k, text="text", columns=["doc_id"], ties=["doc_id", "chunk_idx"])
         hits = materialize(hits.join(items.withColumnRenamed("text", "passage"), "item_id"), "hits")
-        right = hits.join(documents, "doc_id").where(F.contains("text", "passage"))
+        right = hits.join(texts, "doc_id").where(F.contains("text", "passage"))
         first_right = right.groupBy("item_id").agg(F.min("rank").alias("rank"))
         return items.join(first_right, "item_id", "left").agg(
             F.lit(name).alias("chunker"),

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from passagework.index import cells
 from passagework.index.approximate import Effort
 from passagework.index.centres import FLAT_LIMIT, CentreFinder, closest
+from passagework.index.corpus import with_embedding
 from passagework.index.vector_index import IndexSpec, VectorIndex, list_indexes
+from passagework.models.lexical import HashingEmbedder
 from passagework.sources import tables
 from passagework.sources.scratch import materialize
 from passagework.sources.tables import from_rows
@@ -104,6 +106,13 @@ def test_an_index_refuses_what_it_cannot_follow(spark, schema):
         index.sync(source.union(source))
 
 
+def test_an_index_cannot_name_another_embedder_than_its_vectors_came_from(spark, schema, tmp_path):
+    source = with_embedding(texts(spark, BEFORE), "text", HashingEmbedder(32))
+    spec = IndexSpec.of_vectors("source", "key", "embedding", 32, WatchedEmbedder(str(tmp_path)))
+    with pytest.raises(ValueError, match="was not embedded by"):
+        VectorIndex(spark, f"{schema}.index").create(spec, source)
+
+
 def test_a_drop_leaves_only_the_source_table(spark, schema):
     tables.create(vectors(spark, (1, [1, 0]), (2, None)), f"{schema}.source")
     index = VectorIndex(spark, f"{schema}.index")
