@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from passagework.functions import strict_json
+from passagework.functions import prompts, strict_json
 from passagework.functions.sql_text import sql_literal
 from passagework.functions.text import JAVA_SPACE
 
@@ -38,6 +38,11 @@ def as_label(reply: Column, labels: Column) -> Column:
     return F.get(labels, (F.array_position(F.transform(labels, bare), bare(reply)) - 1).cast("int"))
 
 
+def abstained(reply: Column, refusal: str = prompts.REFUSAL) -> Column:
+    """Whether the reply holds the agreed refusal sentence, in any case."""
+    return F.lower(reply).contains(refusal.lower())
+
+
 def boolean_sql(reply: str) -> str:
     """`as_boolean` for the body of a SQL function."""
     return f"try_cast(regexp_extract({_bare_sql(reply)}, {sql_literal(_BOOLEAN)}, 0) AS BOOLEAN)"

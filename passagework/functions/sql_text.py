@@ -1,12 +1,17 @@
 """Safe pieces of SQL text, for statements and function bodies that accept no parameters."""
 
 import re
-from collections.abc import Iterable
+import threading
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
 _NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 
+# Function names and the selected schema are shared by all threads of a session. A job holds this lock
+# from defining a function until the DataFrame that uses it is built, by which time the body is inlined.
+SESSION_NAMES = threading.RLock()
+
 
 def sql_name(name: str) -> str:
     """A schema, table or column name, checked and quoted."""
@@ -29,6 +34,11 @@ def sql_in(expression: str, values: Iterable[str | int]) -> str:
     return f"{expression} IN ({listed})" if listed else "false"
 
 
+def sql_properties(properties: Mapping[str, str]) -> str:
+    """The list that follows `TBLPROPERTIES`."""
+    return "(" + ", ".join(f"{sql_literal(name)} = {sql_literal(value)}" for name, value in properties.items()) + ")"
+
+
 def define_function(spark: SparkSession, signature: str, returns: str, body: str) -> None:
     """Create or replace a SQL function for this session, e.g. `f(n INT DEFAULT 5)`."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS {returns} RETURN {body}")

@@ -9,6 +9,7 @@ from passagework.functions import prompts
 from passagework.functions.ai import ai_query
 from passagework.functions.calls import as_messages, complete
 from passagework.functions.prompts import PromptTemplate
+from passagework.functions.replies import abstained
 from passagework.functions.text import is_blank
 from passagework.models.base import ChatModel
 from passagework.operators.ranking import latest, top_k
@@ -70,7 +71,7 @@ def abstention_rates(answers: DataFrame, refusal: str = prompts.REFUSAL) -> Data
     """Per `endpoint`: its `replies`, those that hold the refusal sentence or are `blank`, and the `abstain_rate`."""
     counts = answers.groupBy("endpoint").agg(
         F.count("*").alias("replies"),
-        F.count_if(F.lower("reply").contains(refusal.lower())).alias("abstained"),
+        F.count_if(abstained(F.col("reply"), refusal)).alias("abstained"),
         F.count_if(is_blank(F.col("reply"))).alias("blank"),
     )
     return counts.withColumn("abstain_rate", F.col("abstained") / F.col("replies"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions import ai, prompts, replies
-from passagework.functions.sql_text import define_function
+from passagework.functions.sql_text import SESSION_NAMES, define_function
 from passagework.models.base import ChatModel
 from passagework.operators.partitioning import spread
 from passagework.operators.ranking import top_k
@@ -43,8 +43,7 @@ def register_review_functions(spark: SparkSession, model: ChatModel, *only: str)
 
 def annotate(reviews: DataFrame, model: ChatModel) -> DataFrame:
     """Add `product_name, entity_sentiment, followup, followup_reason`, at one call per non-null `review`."""
-    register_review_functions(reviews.sparkSession, model, "annotate_review")
-    return reviews.selectExpr("*", "annotate_review(review) AS _annotation").select(*reviews.columns, "_annotation.*")
+    return _call(reviews, "_annotation", model, "annotate_review", "review").select(*reviews.columns, "_annotation.*")
 
 
 def annotate_with_customers(reviews: DataFrame, customers: DataFrame, model: ChatModel) -> DataFrame:
@@ -61,8 +60,7 @@ def annotate_first(reviews: DataFrame, model: ChatModel, count: int = 10) -> Dat
 
 def annotate_each_product(reviews: DataFrame, model: ChatModel) -> DataFrame:
     """One row per review and product that it names: `review_id, product_name, mentions, sentiment, followup`."""
-    register_review_functions(reviews.sparkSession, model, "annotate_entities")
-    listed = reviews.selectExpr("review_id", "annotate_entities(review) AS entities")
+    listed = _call(reviews, "entities", model, "annotate_entities", "review")
     return listed.select("review_id", F.inline_outer("entities")).where(F.col("product_name").isNotNull())
 
 
@@ -86,11 +84,10 @@ def store_annotations(reviews: DataFrame, customers: DataFrame, model: ChatModel
 
 def store_drafts(spark: SparkSession, model: ChatModel, schema: str) -> DataFrame:
     """Create or replace `<schema>.reviews_answer`: the stored follow-ups, with `prompt` and `response_draft`."""
-    register_review_functions(spark, model, "generate_response")
     details = prompts.DRAFT_RESPONSE.slots
     prompt = prompts.DRAFT_RESPONSE.fill(**{name: F.nvl(F.col(name).cast("string"), F.lit("")) for name in details})
     followups = tables.read(spark, f"{schema}.reviews_annotated").where("followup = 'Y'")
-    drafts = followups.withColumns({"prompt": prompt, "response_draft": F.call_function("generate_response", *details)})
+    drafts = _call(followups.withColumn("prompt", prompt), "response_draft", model, "generate_response", *details)
     return tables.replace(drafts, f"{schema}.reviews_answer")
 
 
@@ -98,3 +95,9 @@ def annotate_and_answer(reviews: DataFrame, customers: DataFrame, model: ChatMod
     """The whole review job: `store_annotations`, then `store_drafts`."""
     store_annotations(reviews, customers, model, schema)
     return store_drafts(reviews.sparkSession, model, schema)
+
+
+def _call(rows: DataFrame, output: str, model: ChatModel, function: str, *arguments: str) -> DataFrame:
+    with SESSION_NAMES:
+        register_review_functions(rows.sparkSession, model, function)
+        return rows.withColumn(output, F.call_function(function, *arguments))

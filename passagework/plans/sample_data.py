@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions import ai, prompts, replies
-from passagework.functions.sql_text import define_function
+from passagework.functions.sql_text import SESSION_NAMES, define_function
 from passagework.models.base import ChatModel
 from passagework.operators.keys import with_stable_id
 from passagework.operators.partitioning import spread
@@ -69,15 +69,16 @@ def store_samples(answers: DataFrame, kind: SampleKind, schema: str) -> DataFram
     records = _records(answers.select("request_id", "reply"), kind)
     complete = " AND ".join(f"{column} IS NOT NULL" for column in records.columns)
     rows = records.withColumn("as_asked", F.expr(f"{complete} AND {kind.in_range}"))
-    with tables.using_schema(spark, schema):
+    with SESSION_NAMES, tables.using_schema(spark, schema):
         return tables.replace(rows, kind.table, comment=kind.comment)
 
 
 def generate_missing_customers(reviews: DataFrame, customers: DataFrame, model: ChatModel) -> DataFrame:
     """A sample customer for every id that reviews cite but `customers` lacks, so that a join loses no review."""
-    register_generators(reviews.sparkSession, model)
     missing = reviews.select("customer_id").dropna().distinct().join(customers, "customer_id", "left_anti")
-    invented = missing.selectExpr("customer_id", "get(generate_fake_customers(1, customer_id), 0) AS sample")
+    with SESSION_NAMES:
+        register_generators(reviews.sparkSession, model)
+        invented = missing.selectExpr("customer_id", "get(generate_fake_customers(1, customer_id), 0) AS sample")
     return invented.select("customer_id", "sample.firstname", "sample.lastname", "sample.order_count")
 
 

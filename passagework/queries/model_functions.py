@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from passagework.functions import ai
 from passagework.functions.prompts import MASK_TOKEN, PromptTemplate
+from passagework.functions.sql_text import SESSION_NAMES
 from passagework.functions.text import word_count
 from passagework.models.base import ChatModel
 from passagework.operators.partitioning import spread
@@ -18,47 +19,43 @@ SALE_TITLE = PromptTemplate(
 
 def ai_gen(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sale email title for every customer."""
-    customers = _prepare(spark, data_dir, "review_customers", "ai_gen")
-    return customers.select("customer_id", SALE_TITLE.fill().alias("prompt")).selectExpr("*", "ai_gen(prompt) AS title")
+    prompts = load(spark, data_dir, "review_customers").select("customer_id", SALE_TITLE.fill().alias("prompt"))
+    return _with_call(prompts, "ai_gen(prompt) AS title")
 
 
 def ai_fix_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review beside its corrected form."""
-    reviews = _prepare(spark, data_dir, "reviews", "ai_fix_grammar")
-    return reviews.selectExpr("review_id", "review", "ai_fix_grammar(review) AS corrected")
+    return _with_call(_reviews(spark, data_dir), "ai_fix_grammar(review) AS corrected")
 
 
 def ai_translate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review beside its French translation."""
-    reviews = _prepare(spark, data_dir, "reviews", "ai_translate")
-    return reviews.selectExpr("review_id", "review", "ai_translate(review, 'fr') AS translation")
+    return _with_call(_reviews(spark, data_dir), "ai_translate(review, 'fr') AS translation")
 
 
 def ai_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review labelled urgent or not urgent."""
-    reviews = _prepare(spark, data_dir, "reviews", "ai_classify")
-    return reviews.selectExpr("review_id", "ai_classify(review, array('urgent', 'not urgent')) AS label")
+    labelled = _with_call(_reviews(spark, data_dir), "ai_classify(review, array('urgent', 'not urgent')) AS label")
+    return labelled.drop("review")
 
 
 def ai_analyze_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review labelled positive, negative or neutral."""
-    reviews = _prepare(spark, data_dir, "reviews", "ai_analyze_sentiment")
-    return reviews.selectExpr("review_id", "ai_analyze_sentiment(review) AS sentiment")
+    return _with_call(_reviews(spark, data_dir), "ai_analyze_sentiment(review) AS sentiment").drop("review")
 
 
 def ai_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each review discusses beverages."""
     model = model_knowing(load(spark, data_dir, "products").where("category = 'beverages'"))
-    return _prepare(spark, data_dir, "reviews", "ai_predicate", model).selectExpr(
-        "review_id", "ai_predicate(review, 'Is this review about beverages?') AS is_beverage_review", "review"
-    )
+    call = "ai_predicate(review, 'Is this review about beverages?') AS is_beverage_review"
+    return _with_call(_reviews(spark, data_dir), call, model).select("review_id", "is_beverage_review", "review")
 
 
 def ai_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first email address, phone number and order number of every review."""
-    reviews = _prepare(spark, data_dir, "reviews", "ai_extract")
-    found = reviews.selectExpr("review_id", "ai_extract(review, array('email', 'phone', 'order_number')) AS found")
-    return found.select("review_id", "found.email", "found.phone", "found.order_number")
+    call = "ai_extract(review, array('email', 'phone', 'order_number')) AS found"
+    extracted = _with_call(_reviews(spark, data_dir), call)
+    return extracted.select("review_id", "found.email", "found.phone", "found.order_number")
 
 
 def ai_mask(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,16 +64,14 @@ def ai_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     def masks(text: str) -> Column:
         return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(MASK_TOKEN)))) / len(MASK_TOKEN)
 
-    reviews = _prepare(spark, data_dir, "reviews", "ai_mask")
-    masked = reviews.selectExpr("review_id", "review", "ai_mask(review, array('email', 'phone', 'card')) AS masked")
+    masked = _with_call(_reviews(spark, data_dir), "ai_mask(review, array('email', 'phone', 'card')) AS masked")
     return masked.select("review_id", "masked", (masks("masked") - masks("review")).cast("int").alias("replaced"))
 
 
 def ai_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of at most 50 words for every document."""
-    documents = _prepare(spark, data_dir, "documents", "ai_summarize")
-    summaries = documents.selectExpr("doc_id", "ai_summarize(text, 50) AS summary")
-    return summaries.withColumn("words", word_count(F.col("summary")))
+    summaries = _with_call(load(spark, data_dir, "documents"), "ai_summarize(text, 50) AS summary")
+    return summaries.select("doc_id", "summary", word_count(F.col("summary")).alias("words"))
 
 
 def ai_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +81,12 @@ def ai_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.selectExpr("question_id", "passage_id", "ai_similarity(question, content) AS similarity")
 
 
-def _prepare(spark: SparkSession, data_dir: str, table: str, function: str, model: ChatModel = MODEL) -> DataFrame:
-    """Bind a SQL function to the model, and return the table spread over the cores."""
-    ai.register(spark, model, only=[function])
-    return spread(load(spark, data_dir, table))
+def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "reviews").select("review_id", "review")
+
+
+def _with_call(rows: DataFrame, call: str, model: ChatModel = MODEL) -> DataFrame:
+    """Add the result of a SQL call, after binding the function that it starts with to the model."""
+    with SESSION_NAMES:
+        ai.register(rows.sparkSession, model, only=[call.partition("(")[0]])
+        return spread(rows).selectExpr("*", call)

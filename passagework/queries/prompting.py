@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from passagework.functions import ai, replies
 from passagework.functions.calls import complete
 from passagework.functions.routing import stable_bucket, user_namespace
+from passagework.functions.sql_text import SESSION_NAMES
 from passagework.models.rule_based import DigestModel, EchoModel, UnreliableModel
 from passagework.operators import chat, prompting
 from passagework.operators.judgments import relevant_pairs
@@ -66,10 +67,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ai_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged question sent from SQL to a named endpoint, and through a wrapper that fixes another."""
-    ai.register(spark, DigestModel(), endpoint="chat-small", only=["ai_query"])
-    return spread(load(spark, data_dir, "question_log")).selectExpr(
-        "question_id", "ai_query('chat-large', question) AS reply", "ask_model(question) AS wrapped_reply"
-    )
+    with SESSION_NAMES:
+        ai.register(spark, DigestModel(), endpoint="chat-small", only=["ai_query"])
+        return spread(load(spark, data_dir, "question_log"), "question_id").selectExpr(
+            "question_id", "ai_query('chat-large', question) AS reply", "ask_model(question) AS wrapped_reply"
+        )
 
 
 def ai_query_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from passagework.functions.sql_text import sql_literal, sql_name
-from passagework.sources.filesystem import folders_with, hadoop_path, read_text, write_text
+from passagework.functions.sql_text import sql_literal, sql_name, sql_properties
+from passagework.sources.filesystem import folders_with, hadoop_path, path_exists, read_text, write_text
 
 # Part of the name of a table that is still being written.
 STAGED = "__staged_"
@@ -28,9 +28,16 @@ def write_label(
 ) -> None:
     """Store a table's definition in its folder."""
     if _forgets_tables(spark):
-        schema, _, name = table.rpartition(".")
         label = {"columns": columns.toNullable().jsonValue(), "properties": dict(properties), "partitions": partitions}
-        write_text(spark, f"{_location(spark, schema)}/{name.lower()}/{_LABEL}", json.dumps(label))
+        write_text(spark, _label_path(spark, table), json.dumps(label))
+
+
+def update_label(spark: SparkSession, table: str, properties: Mapping[str, str]) -> None:
+    """Record changed properties in a table's label, if it has one."""
+    if _forgets_tables(spark) and path_exists(spark, path := _label_path(spark, table)):
+        label = json.loads(read_text(spark, path))
+        label["properties"].update(properties)
+        write_text(spark, path, json.dumps(label))
 
 
 def register_labelled(spark: SparkSession, schema: str) -> None:
@@ -44,19 +51,16 @@ def register_labelled(spark: SparkSession, schema: str) -> None:
         label = json.loads(read_text(spark, f"{folder}/{_LABEL}"))
         # A managed table cannot be created on existing data, so an empty one is made elsewhere and pointed at it.
         with _relocated(spark, schema):
-            _create_empty(spark, table, **label)
+            _create_empty(spark, table, StructType.fromJson(label["columns"]), label["partitions"])
         spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_literal(folder)}")
+        if label["properties"]:
+            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES {sql_properties(label['properties'])}")
         if label["partitions"]:
             spark.catalog.recoverPartitions(table)
 
 
-def _create_empty(
-    spark: SparkSession, table: str, columns: dict, properties: Mapping[str, str], partitions: Sequence[str]
-) -> None:
-    declared = StructType.fromJson(columns)
-    writer = spark.createDataFrame(to_arrow_schema(declared).empty_table(), declared).writeTo(table).using("parquet")
-    for name, value in properties.items():
-        writer = writer.tableProperty(name, value)
+def _create_empty(spark: SparkSession, table: str, columns: StructType, partitions: Sequence[str]) -> None:
+    writer = spark.createDataFrame(to_arrow_schema(columns).empty_table(), columns).writeTo(table).using("parquet")
     (writer.partitionedBy(*partitions) if partitions else writer).create()
 
 
@@ -78,6 +82,11 @@ def _forgets_tables(spark: SparkSession) -> bool:
     return spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
 
 
+def _label_path(spark: SparkSession, table: str) -> str:
+    schema, _, name = table.rpartition(".")
+    return f"{_location(spark, schema)}/{name.lower()}/{_LABEL}"
+
+
 def _location(spark: SparkSession, schema: str) -> str:
     described = spark.catalog.getDatabase(sql_name(schema or spark.catalog.currentDatabase()))
     return unquote(described.locationUri).rstrip("/")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from passagework.functions.sql_text import sql_literal, sql_name
-from passagework.sources.table_labels import STAGED, register_labelled, write_label
+from passagework.functions.sql_text import sql_literal, sql_name, sql_properties
+from passagework.sources.table_labels import STAGED, register_labelled, update_label, write_label
 
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
@@ -79,9 +79,9 @@ def replace(
     for name, value in (properties or {}).items():
         writer = writer.tableProperty(name, value)
     writer.create()
+    write_label(spark, staged, rows.schema, properties or {})
     if comment:
         set_properties(spark, staged, {"comment": comment})
-    write_label(spark, staged, rows.schema, properties or {})
 
     if replacing := exists(spark, table):
         _drop_if_present(spark, _previous(table))
@@ -135,8 +135,8 @@ def get_properties(spark: SparkSession, table: str) -> dict[str, str]:
 
 def set_properties(spark: SparkSession, table: str, properties: Mapping[str, str]) -> None:
     """Add or change properties of a table."""
-    pairs = ", ".join(f"{sql_literal(name)} = {sql_literal(value)}" for name, value in properties.items())
-    spark.sql(f"ALTER TABLE {sql_name(table)} SET TBLPROPERTIES ({pairs})")
+    spark.sql(f"ALTER TABLE {sql_name(table)} SET TBLPROPERTIES {sql_properties(properties)}")
+    update_label(spark, table, properties)
 
 
 def _previous(table: str) -> str:

@@ -114,6 +114,9 @@ def test_a_predicate_used_as_a_filter_still_calls_once(spark, tmp_path):
     ai.register(spark, WatchedModel(str(tmp_path), RuleBasedModel(("Tea",))))
     kept = table(spark, SAMPLES).selectExpr("text", "ai_predicate(text, 'Tea?') AS tea").where("tea")
     assert kept.collect() == [(SAMPLES[3], True)] and len(notes(tmp_path)) == 3
+    statement = "SELECT ai_analyze_sentiment(text), ai_summarize(text) FROM {texts} WHERE ai_predicate(text, 'Tea?')"
+    assert spark.sql(statement, texts=table(spark, SAMPLES)).collect() == [("positive", SAMPLES[3])]
+    assert len(notes(tmp_path)) == 3 + 3 + 2
 
 
 def test_replies_outside_the_expected_form_give_null(spark):

@@ -1,5 +1,7 @@
 """All reviews and customers here are made up for the tests."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from passagework.models.rule_based import RuleBasedModel
@@ -37,6 +39,14 @@ def test_a_chatty_or_mistyped_annotation_spoils_only_its_own_fields(written):
     assert reviews.annotate(written.limit(1), FixedModel(reply)).first()[-4:] == (None, "NEGATIVE", "Y", None)
 
 
+def test_jobs_in_different_threads_keep_their_own_models(written):
+    def product_named_by(name):
+        return reviews.annotate(written.limit(1), FixedModel(f'{{"product_name": "{name}"}}')).first().product_name
+
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(product_named_by, "abcd")) == list("abcd")
+
+
 def test_analysts_can_generate_annotate_and_answer_in_sql(spark):
     model = RuleBasedModel(("Rye Loaf",))
     sample_data.register_generators(spark, model)

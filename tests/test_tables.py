@@ -69,6 +69,7 @@ def test_tables_are_found_again_without_a_metastore(spark, tmp_path):
     earlier, later, unaware = (f"{name}_{uuid.uuid4().hex}" for name in ("earlier", "later", "unaware"))
     tables.create_schema(spark, earlier, str(folder))
     tables.create(spark.range(2).withMetadata("id", {"tag": "kept"}), f"{earlier}.plain", {"p": "q"})
+    tables.set_properties(spark, f"{earlier}.plain", {"comment": "Raw"})
     tables.append_once(spark.range(3), f"{earlier}.batched", "a")
 
     spark.sql(f"CREATE SCHEMA {unaware} LOCATION '{folder}'")
@@ -78,6 +79,7 @@ def test_tables_are_found_again_without_a_metastore(spark, tmp_path):
     tables.create_schema(spark, later, str(folder))
     assert tables.read(spark, f"{later}.plain").schema["id"].metadata == {"tag": "kept"}
     assert tables.get_properties(spark, f"{later}.plain")["p"] == "q"
+    assert spark.catalog.getTable(f"{later}.plain").description == "Raw"
     assert tables.append(spark.range(1), f"{later}.plain").count() == 3
     tables.append_once(spark.range(1), f"{later}.batched", "b")
     assert_same_rows(tables.read(spark, f"{later}.batched").groupBy("batch").count(), [("a", 3), ("b", 1)])
