@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.index.approximate import Effort
-from passagework.index.vector_index import IndexSpec, VectorIndex
+from passagework.index.spec import IndexSpec
+from passagework.index.vector_index import VectorIndex
 from passagework.models.readers import PagedTextReader, PdfReader
 from passagework.models.settings import from_json
 from passagework.operators.resumable import run_resumably
@@ -26,6 +27,12 @@ from passagework.sources.web import LiveWeb
 _READERS = {"pdf": PdfReader(), "paged-text": PagedTextReader()}
 
 
+def queries() -> None:
+    """List the ready-made queries, and what each returns."""
+    for name, function in all_queries().items():
+        print(f"{name:31}{function.__doc__}")
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables."""
     result = all_queries()[options.name](spark, options.data)
@@ -88,6 +95,8 @@ def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
             added.add_argument(name)
         return added
 
+    command(queries)
+
     added = command(query)
     added.add_argument("name", choices=sorted(all_queries()), metavar="name")
     added.add_argument("data")
@@ -122,7 +131,11 @@ def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
-    options, spark = parse(arguments), build_session()
+    options = parse(arguments)
+    if options.job is queries:
+        queries()
+        return
+    spark = build_session()
     for table in filter(None, map(vars(options).get, ("table", "index"))):
         _open_schema_of(spark, table)
     with scratch.temporary(spark):

@@ -6,17 +6,16 @@ The settings are a property of that table. Beside it lie `<name>__quarantine` fo
 
 import functools
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions import vectors
-from passagework.functions.embeddings import embed_packed, unpack
+from passagework.functions.embeddings import unpack
 from passagework.index.cells import Cells, train_cells
 from passagework.index.corpus import Corpus, embedder_of
-from passagework.models.base import Embedder
-from passagework.models.settings import Recordable, from_json, to_json
+from passagework.index.spec import IndexSpec
+from passagework.models.settings import from_json, to_json
 from passagework.operators.changes import FINGERPRINTS, VERSION, diff_fingerprints, is_delete, with_fingerprints
 from passagework.operators.keys import require_primary_key
 from passagework.operators.partitioning import spread
@@ -30,55 +29,6 @@ _DEFECT = "_defect"
 _DERIVED = ("norm", "cell", VERSION, FINGERPRINTS, _DEFECT, DELETED)
 
 
-@dataclass(frozen=True)
-class IndexSpec(Recordable):
-    """What an index is built from. Make one with `of_vectors` or `of_texts`."""
-
-    source_table: str
-    primary_key: str
-    source_column: str
-    dimension: int
-    embeds_text: bool
-    embedder: Embedder | None
-    approximate: bool
-    # Cell training stops once this share of vectors is nearest to its own centre. Search gains little from more.
-    settled_share: float = 0.85
-
-    @classmethod
-    def of_vectors(
-        cls,
-        source_table: str,
-        primary_key: str,
-        vector_column: str,
-        dimension: int,
-        embedder: Embedder | None = None,
-        approximate: bool = False,
-    ) -> "IndexSpec":
-        """An index of stored vectors. Name the `embedder` that made them to allow search by text."""
-        return cls(source_table, primary_key, vector_column, dimension, False, embedder, approximate)
-
-    @classmethod
-    def of_texts(
-        cls, source_table: str, primary_key: str, text_column: str, embedder: Embedder, approximate: bool = False
-    ) -> "IndexSpec":
-        """An index that embeds a text column itself, and ignores any `embedding` in the source."""
-        return cls(source_table, primary_key, text_column, embedder.dimension, True, embedder, approximate)
-
-    @property
-    def vector_column(self) -> str:
-        return "embedding" if self.embeds_text else self.source_column
-
-    def embedding(self, needed: Column | None = None) -> Column:
-        """The packed vector of a source row's text; null, without a request, where it is not `needed`."""
-        text = F.col(self.source_column)
-        return embed_packed(text if needed is None else F.when(needed, text), self.embedder)
-
-    def defect(self) -> Column:
-        """Why a source row cannot be indexed; null if it can."""
-        source = F.col(self.source_column)
-        return F.when(source.isNull(), "missing") if self.embeds_text else vectors.defect(source, self.dimension)
-
-
 class VectorIndex:
     """The index with a given table name, which need not exist yet.
 
@@ -233,8 +183,7 @@ class VectorIndex:
         raise LookupError(f"There is no index {self.name}")
 
     def _table(self, spec: IndexSpec) -> KeyedTable:
-        # Laid out by cell, a search can skip the row groups of the cells that it does not probe.
-        return KeyedTable(self.spark, self.name, spec.primary_key, VERSION, "cell" if spec.approximate else None)
+        return KeyedTable(self.spark, self.name, spec.primary_key, VERSION, spec.cluster_by)
 
     def _source(self, spec: IndexSpec, given: DataFrame | None) -> DataFrame:
         source = tables.read(self.spark, spec.source_table) if given is None else given

@@ -1,37 +1,39 @@
 """A text classifier that replaces one model call per row with a few additions.
 
-It is naive Bayes over the presence of hashed tokens: one pass to train, a model of fixed size, and
-whole-number counts, so the result does not depend on how the rows are ordered or split.
+It is naive Bayes over the presence of tokens: a model of bounded size that is trained by counting,
+without iterations. Tokens that training never saw twice are ignored.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.text import tokens
+from passagework.sources.scratch import materialize
+
+_MAX_TERMS = 1 << 18
 
 
 def train_classifier(examples: DataFrame, text: str, label: str, labels: Sequence[str], path: str) -> None:
     """Learn from the rows that have a text and one of `labels`, and save the model to a new folder."""
     usable = examples.where(F.col(text).isNotNull() & F.col(label).isin(*labels))
     classes = F.array_position(F.lit(list(labels)), F.col(label)) - 1
-    # One wordless example per label keeps every label in the model, however few rows there are.
-    wordless = examples.sparkSession.range(len(labels), numPartitions=1).select(F.array(), "id")
-    training = usable.select(tokens(F.col(text)).alias("_tokens"), classes.alias("_class")).union(wordless)
+    # One example per label that holds only the empty term keeps every label in the model, however few rows there are.
+    placeholders = examples.sparkSession.range(len(labels), numPartitions=1).select(F.lit([""]), "id")
+    training = usable.select(F.array_distinct(tokens(F.col(text))).alias("_tokens"), classes.alias("_class"))
+    training = materialize(training.union(placeholders), "examples")
     stages = [
-        HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=1 << 16, binary=True),
-        # Most hash buckets stay empty, and full smoothing over them would drown the rarer classes.
+        CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=_MAX_TERMS, minDF=2, binary=True),
         NaiveBayes(
             featuresCol="_features",
             labelCol="_class",
             predictionCol="_predicted",
             rawPredictionCol="",
             probabilityCol="",
-            smoothing=0.1,
         ),
         IndexToString(inputCol="_predicted", outputCol="predicted", labels=list(labels)),
     ]

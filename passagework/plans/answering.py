@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from passagework.functions import prompts
 from passagework.functions.ai import ai_query_typed
 from passagework.index.corpus import Corpus
-from passagework.index.vector_index import IndexSpec, VectorIndex
+from passagework.index.spec import IndexSpec
+from passagework.index.vector_index import VectorIndex
 from passagework.models.base import ChatModel, Embedder
 from passagework.models.readers import DocumentReader, PagedTextReader
 from passagework.operators.chunking import Chunker, chunk
@@ -50,16 +51,16 @@ def answer_from_folder(
     return AnswerChain(index.name, model, Retriever(ties=("pdf_name", "chunk_idx"))).run(questions)
 
 
-def grade_answers(answers: DataFrame, judge: ChatModel) -> DataFrame:
+def grade_answers(answers: DataFrame, grader: ChatModel) -> DataFrame:
     """Add a model's grades from 1 to 5 for each answer's `relevance` to its question and `faithfulness` to its context.
 
-    A grade is null where there is no answer, or where the judge's reply is unusable.
+    A grade is null where there is no answer, or where the grader's reply is unusable.
     """
     case = F.to_json(F.struct("question", F.array_join("context.page_content", "\n\n").alias("context"), "answer"))
     prompt = prompts.GRADE_ANSWER.fill(case=F.when(F.col("answer").isNotNull(), case))
-    judged = ai_query_typed(answers, "_grades", prompt, judge, "relevance int, faithfulness int")
+    graded = ai_query_typed(answers, "_grades", prompt, grader, "relevance int, faithfulness int")
     grades = {name: F.col("_grades")[name] for name in ("relevance", "faithfulness")}
-    return judged.withColumns({name: F.when(g.between(1, 5), g) for name, g in grades.items()}).drop("_grades")
+    return graded.withColumns({name: F.when(g.between(1, 5), g) for name, g in grades.items()}).drop("_grades")
 
 
 def register_if_good(
@@ -67,12 +68,12 @@ def register_if_good(
     name: str,
     chain: AnswerChain,
     questions: DataFrame,
-    judge: ChatModel,
+    grader: ChatModel,
     grades_table: str,
     pass_mark: float = 3.0,
 ) -> int | None:
     """Store a chain's graded answers, and register it if both mean grades pass. Returns the new version, if any."""
-    graded = tables.replace(grade_answers(chain.run(questions), judge), grades_table)
+    graded = tables.replace(grade_answers(chain.run(questions), grader), grades_table)
     means = graded.agg(F.avg("relevance"), F.avg("faithfulness")).first()
     if any(mean is None or mean < pass_mark for mean in means):
         return None

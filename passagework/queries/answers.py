@@ -72,7 +72,7 @@ def latest_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rag_grade_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A judge's grades for every answer of a chain, and the version it was registered as if they passed."""
+    """A grader's grades for every answer of a chain, and the version it was registered as if they passed."""
     schema, chain = new_schema(spark), _vector_chain(spark, data_dir)
     questions, grades = load(spark, data_dir, "questions"), f"{schema}.grades"
     version = register_if_good(ChainRegistry(spark, schema), "assistant", chain, questions, MODEL, grades)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from passagework.functions import vectors
 from passagework.index.corpus import with_embedding
-from passagework.index.vector_index import IndexSpec, VectorIndex, describe_indexes, list_indexes
+from passagework.index.spec import IndexSpec
+from passagework.index.vector_index import VectorIndex, describe_indexes, list_indexes
 from passagework.operators.audit import audit, index_source_rules
 from passagework.operators.changes import diff_snapshots, is_delete
 from passagework.operators.partitioning import spread

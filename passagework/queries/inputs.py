@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from passagework.index.corpus import Corpus
-from passagework.index.vector_index import IndexSpec, VectorIndex
+from passagework.index.spec import IndexSpec
+from passagework.index.vector_index import VectorIndex
 from passagework.models.lexical import HashingEmbedder
 from passagework.models.rule_based import RuleBasedModel
 from passagework.operators.changes import apply_changes

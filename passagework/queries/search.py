@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from passagework.index.approximate import Effort
 from passagework.index.corpus import as_documents
+from passagework.index.spec import IndexSpec
 from passagework.index.tuning import recall_by_probes
-from passagework.index.vector_index import IndexSpec, VectorIndex
+from passagework.index.vector_index import VectorIndex
 from passagework.models.lexical import TokenOverlapScorer
 from passagework.operators.judgments import rated_pairs
 from passagework.operators.ranking import top_k

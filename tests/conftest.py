@@ -31,6 +31,7 @@ def spark(tmp_path_factory):
             # The tests' jobs end before the optimizing compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "3g",
+            "spark.sql.maxMetadataStringLength": "1000",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         }

@@ -41,9 +41,7 @@ def test_hot_groups_are_cut_before_their_shuffle(spark, sample, without_broadcas
 
 
 def test_search_pushes_its_filter_down_and_never_reads_unwanted_columns(spark, sample):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     scans = re.findall("FileScan.*", plan(spark, sample, "search_filtered"))
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert scans and all("Not(EqualTo(dept,shared-services))" in scan and "content" not in scan for scan in scans)
 
 

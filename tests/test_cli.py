@@ -6,6 +6,7 @@ from passagework import cli
 from passagework.models.lexical import HashingEmbedder
 from passagework.models.rule_based import RuleBasedModel
 from passagework.models.settings import to_json
+from passagework.queries.catalog import all_queries
 from passagework.sources import tables
 from passagework.sources.datasets import SCHEMAS
 from passagework.sources.tables import from_rows
@@ -37,6 +38,12 @@ def test_a_query_result_outlives_its_scratch_space(spark, sample, tmp_path, caps
     assert spark.read.parquet(str(tmp_path / "out")).count() == len(sample.raw_files)
 
 
+def test_every_query_says_what_it_returns(capsys):
+    cli.main(["queries"])
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == len(all_queries()) and all(line.endswith(".") for line in lines)
+
+
 def test_no_job_falls_back_on_an_offline_model():
     with pytest.raises(SystemExit):
         cli.parse(["reviews", "a", "b", "c"])

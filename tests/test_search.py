@@ -1,3 +1,5 @@
+import dataclasses
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from passagework.index.approximate import Effort
 from passagework.index.corpus import Corpus, with_embedding
+from passagework.index.spec import IndexSpec
 from passagework.index.tuning import recall_by_probes
-from passagework.index.vector_index import IndexSpec, VectorIndex
+from passagework.index.vector_index import VectorIndex
 from passagework.models.lexical import HashingEmbedder
 from passagework.operators.blocks import match_in_blocks
 from passagework.sources.scratch import new_schema
@@ -152,6 +155,14 @@ def test_impossible_searches_are_refused(corpus, queries, options):
         corpus.search(queries, "q", 1, **options)
 
 
+def test_a_scoped_search_asks_the_scan_for_its_own_scopes_only(spark, schema, entries, queries):
+    spec = dataclasses.replace(IndexSpec.of_vectors("entries", "id", "vector", DIMENSION), scope_column="team")
+    stored = VectorIndex(spark, f"{schema}.by_team").create(spec, entries).corpus()
+    hits = stored.search(queries, "q", 2, vector="vector", scope=("team", F.lit(["a"])))
+    assert_same_rows(hits, exhaustive(2, allowed=lambda _, entry: entry[1] == "a"))
+    assert "EqualTo(team,a)" in plan_of(hits)
+
+
 def test_probing_every_cell_is_exact(clustered, queries, strategy):
     restricted = {"scope": ("team", F.col("teams")), "exclude": F.col("unwanted")}
     hits = clustered.search(queries, "q", 3, vector="vector", effort=Effort(probes=1000), **restricted)

@@ -6,7 +6,8 @@ from passagework.index import cells
 from passagework.index.approximate import Effort
 from passagework.index.centres import FLAT_LIMIT, CentreFinder, closest
 from passagework.index.corpus import with_embedding
-from passagework.index.vector_index import IndexSpec, VectorIndex, list_indexes
+from passagework.index.spec import IndexSpec
+from passagework.index.vector_index import VectorIndex, list_indexes
 from passagework.models.lexical import HashingEmbedder
 from passagework.sources import tables
 from passagework.sources.scratch import materialize
