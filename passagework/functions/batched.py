@@ -10,12 +10,17 @@ from pyspark.sql.types import DataType
 BatchFunction = Callable[..., Sequence]
 
 
-def batched_udf(open_function: Callable[[], BatchFunction], returns: str, batch_size: int = 1024):
+def batched_udf(
+    open_function: Callable[[], BatchFunction], returns: str, batch_size: int = 1024, share_equal: bool = False
+):
     """An Arrow UDF that sets a function up once per task and feeds it request-sized batches.
 
     The function gets one list per input column and returns one value per row, in order. Rows
     whose first column is null are never sent and give null. The UDF is marked nondeterministic,
     which keeps the optimizer from evaluating it a second time for a filter on its result.
+
+    With `share_equal`, a function of one column gets each value once per Arrow batch, so a flood of
+    copies costs next to nothing.
     """
     return_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(return_type)
@@ -23,9 +28,8 @@ def batched_udf(open_function: Callable[[], BatchFunction], returns: str, batch_
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         function = open_function()
         for batch in batches:
-            columns = batch if isinstance(batch, tuple) else (batch,)
-            present = columns[0].is_valid()
-            columns = [column.filter(present) for column in columns]
+            given = batch if isinstance(batch, tuple) else (batch,)
+            columns, places = _distinct_rows(*given) if share_equal else _present_rows(*given)
             results = [pa.array([], arrow_type)]
             for start in range(0, len(columns[0]), batch_size):
                 arguments = [_to_list(column.slice(start, batch_size)) for column in columns]
@@ -33,7 +37,8 @@ def batched_udf(open_function: Callable[[], BatchFunction], returns: str, batch_
                 if len(values) != len(arguments[0]):
                     raise ValueError(f"Got {len(values)} results for {len(arguments[0])} rows")
                 results.append(pa.array(values, arrow_type))
-            yield _scatter(pa.concat_arrays(results), present)
+            answered = pa.concat_arrays(results)
+            yield answered if len(answered) == len(places) else answered.take(places)
 
     return F.arrow_udf(run, return_type).asNondeterministic()
 
@@ -43,9 +48,13 @@ def _to_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist() if pa.types.is_string(values.type) else values.to_pylist()
 
 
-def _scatter(values: pa.Array, present: pa.BooleanArray) -> pa.Array:
-    """Put `values` in the places where `present` is true, and null in the others."""
-    if len(values) == len(present):
-        return values
-    flags = present.to_numpy(zero_copy_only=False)
-    return values.take(pa.array(flags.cumsum() - 1, mask=~flags))
+def _present_rows(*columns: pa.Array) -> tuple[list[pa.Array], pa.Array]:
+    """The rows to send, and each given row's place among them; null where its first column is."""
+    present = columns[0].is_valid().to_numpy(zero_copy_only=False)
+    return [column.filter(present) for column in columns], pa.array(present.cumsum() - 1, mask=~present)
+
+
+def _distinct_rows(column: pa.Array) -> tuple[list[pa.Array], pa.Array]:
+    """The same, with equal values sent once."""
+    encoded = column.dictionary_encode()
+    return [encoded.dictionary], encoded.indices

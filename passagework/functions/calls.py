@@ -49,15 +49,18 @@ def complete(
 def reply_udf(model: ChatModel, temperature: float | None = None, max_tokens: int | None = None):
     """A UDF from a prompt and an endpoint name (null for the model's default) to the reply text."""
 
+    def request(prompt: str, endpoint: str | None) -> Request:
+        messages = [{"role": "user", "content": prompt}]
+        return Request(endpoint or model.default_endpoint, messages, temperature, max_tokens)
+
     def open_batch():
         send = _open_sender(model, record_errors=False)
 
         def reply(prompts: list[str], endpoints: list[str | None]) -> list[str | None]:
-            requests = [
-                Request(name or model.default_endpoint, [{"role": "user", "content": text}], temperature, max_tokens)
-                for text, name in zip(prompts, endpoints)
-            ]
-            return [completion.reply for completion in send(requests)]
+            asked = list(zip(prompts, endpoints))
+            sent = list(dict.fromkeys(asked)) if model.share_replies else asked
+            replies = [completion.reply for completion in send([request(*pair) for pair in sent])]
+            return replies if len(sent) == len(asked) else list(map(dict(zip(sent, replies)).get, asked))
 
         return reply
 

@@ -17,7 +17,7 @@ def embed(text: Column, embedder: Embedder) -> Column:
         request = _open_checked(embedder)
         return lambda texts: list(request(texts))
 
-    return batched_udf(open_batch, "array<float>", embedder.batch_size)(text)
+    return batched_udf(open_batch, "array<float>", embedder.batch_size, share_equal=True)(text)
 
 
 def embed_packed(text: Column, embedder: Embedder) -> Column:
@@ -27,7 +27,7 @@ def embed_packed(text: Column, embedder: Embedder) -> Column:
         request = _open_checked(embedder)
         return lambda texts: [vector.tobytes() for vector in request(texts)]
 
-    return batched_udf(open_batch, "binary", embedder.batch_size)(text)
+    return batched_udf(open_batch, "binary", embedder.batch_size, share_equal=True)(text)
 
 
 def unpack(packed: Column) -> Column:

@@ -4,16 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passagework.functions.sql_text import sql_in
+from passagework.functions.sql_text import sql_literal
 from passagework.functions.vectors import to_matrix
 from passagework.index.cells import Cells
 from passagework.models.settings import Recordable
 from passagework.operators.blocks import Matches
 from passagework.operators.nearest import nearest
 from passagework.operators.partitioning import spread
+from passagework.operators.ranking import top_k
+from passagework.sources import tables
 from passagework.sources.scratch import materialize
 
 _CALIBRATION_QUERIES = 256
@@ -38,49 +40,64 @@ def nearest_in_cells(
 ) -> Matches:
     """`nearest` by cosine over entries that have a `cell`, reading only each query's most promising cells.
 
-    Scores are true scores. A query that its cells leave short of `k` hits is searched exactly.
+    Scores are true scores. Small scopes are searched exactly, and so is a query left short of `k` hits.
     """
-    queries = materialize(spread(queries, "query"), "queries")
-    large = _large_scopes(entries, cells) if "scope" in entries.columns else None
-    probes = effort.probes or _calibrate(queries, entries, cells, k, ties, large, effort.recall)
-
-    probed = queries.withColumn("cells", cells.probe(F.col("vector"), probes))
-    if large is None:
-        scopes, scope, approximated = F.col("cells"), F.col("cell"), queries
-    else:
-        # A large scope is divided into "<cell>:<scope>" parts; a small one stays whole as ":<scope>".
-        parts = f"if({large}, transform(cells, cell -> concat(cell, ':', scope)), array(concat(':', scope)))"
-        scopes = F.expr(f"flatten(transform(scopes, scope -> {parts}))")
-        scope = F.expr(f"concat(if({large}, string(cell), ''), ':', scope)")
-        approximated = queries.where(f"exists(scopes, scope -> {large})")
 
     def search(some_queries: DataFrame, some_entries: DataFrame) -> Matches:
-        return nearest(some_queries, some_entries.drop("cell"), cells.dimension, k, "cosine", ties)
-
-    found = search(probed.withColumn("scopes", scopes).drop("cells"), entries.withColumn("scope", scope))
-    hits = materialize(found.rows, "hits")
+        return nearest(some_queries, some_entries.drop("cell", "first_part"), cells.dimension, k, "cosine", ties)
+
+    queries, scoped = materialize(spread(queries, "query"), "queries"), "scope" in entries.columns
+    first_parts, entries = _divide_large_scopes(entries, cells) if scoped else _divide_all(entries)
+    probes = effort.probes or _calibrate(queries, entries, cells, k, ties, effort.recall)
+
+    approximated, divided = queries.where(F.size(first_parts) > 0), F.col("first_part").isNotNull()
+    parts = F.flatten(F.transform(first_parts, lambda first: F.transform("cells", lambda cell: first + cell)))
+    probed = approximated.withColumn("cells", cells.probe(F.col("vector"), probes))
+    hits, query_count = search(
+        probed.withColumn("scopes", parts if scoped else F.col("cells")).drop("cells"),
+        entries.where(divided).withColumn("scope", F.col("first_part") + F.col("cell")),
+    )
+    if scoped:
+        in_small_scopes, query_count = search(queries, entries.where(~divided))
+        hits = top_k(hits.unionByName(in_small_scopes), ["query"], [F.desc("score"), *ties], k)
+
+    hits = materialize(hits, "hits")
     short = approximated.join(hits.where(F.col("rank") == k), "query", "left_anti")
     exact = search(short, entries)
     if exact.query_count:
         hits = hits.join(short, "query", "left_anti").unionByName(exact.rows)
-    return found._replace(rows=hits)
+    return Matches(hits, query_count)
+
 
+def _divide_large_scopes(entries: DataFrame, cells: Cells) -> tuple[Column, DataFrame]:
+    """Divide each large scope into one numbered part per cell. At most one scope per cell counts as large.
 
-def _large_scopes(entries: DataFrame, cells: Cells) -> str:
-    """SQL that tells whether `scope` is worth dividing. It lists at most one scope per cell."""
+    Returns the first part of each large scope that a query sees, and the entries with their scope's
+    `first_part`, which is null in a small scope.
+    """
     sizes = entries.groupBy("scope").count().where(F.col("count") > _SMALL_SCOPE_CELLS * cells.count)
-    return sql_in("scope", [row.scope for row in sizes.orderBy(F.desc("count"), "scope").take(cells.count)])
+    large = sizes.orderBy(F.desc("count"), "scope").take(cells.count)
+    firsts = [(row.scope, number * cells.count) for number, row in enumerate(large)]
+
+    kind = entries.schema["scope"].dataType.simpleString()
+    lookup = f"cast(map({', '.join(sql_literal(value) for pair in firsts for value in pair)}) AS MAP<{kind}, BIGINT>)"
+    of_query = F.expr(f"array_compact(transform(scopes, scope -> try_element_at({lookup}, scope)))")
+    table = tables.from_rows(entries.sparkSession, firsts, f"scope {kind}, first_part bigint")
+    return of_query, entries.join(F.broadcast(table), "scope", "left")
+
+
+def _divide_all(entries: DataFrame) -> tuple[Column, DataFrame]:
+    """The same without scopes: the parts are the cells themselves."""
+    return F.lit([0]), entries.withColumn("first_part", F.lit(0))
 
 
-def _calibrate(
-    queries: DataFrame, entries: DataFrame, cells: Cells, k: int, ties: Sequence[str], large: str | None, recall: float
-) -> int:
+def _calibrate(queries: DataFrame, entries: DataFrame, cells: Cells, k: int, ties: Sequence[str], recall: float) -> int:
     """Search a sample of the queries exactly, and return the probes that would have reached `recall`.
 
     How many cells a query needs depends on how well the data clusters, so it is measured, not assumed.
     """
     sample = materialize(queries.orderBy(F.xxhash64("query"), "query").limit(_CALIBRATION_QUERIES), "sample")
-    entries = entries.withColumn("divided", F.expr(large or "true"))
+    entries = entries.withColumn("divided", F.col("first_part").isNotNull()).drop("first_part")
     truth = nearest(sample, entries, cells.dimension, k, "cosine", [*ties, "cell", "divided"]).rows
     hits = truth.join(sample, "query").select("vector", "cell", "divided").toArrow()
     if hits.num_rows == 0:

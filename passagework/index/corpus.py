@@ -97,6 +97,9 @@ class Corpus:
             the query may see. Null matches nothing.
         effort: search approximately, which needs an index with cells.
         """
+        result_columns = [query_id, "rank", *dict.fromkeys([self.key, *columns]), "score"]
+        if len(set(result_columns)) < len(result_columns):
+            raise ValueError(f"The result would repeat a column name: {result_columns}")
         order = [*(f"tie{i}" for i in range(len(ties))), "entry"]
         asked = self._with_query_vector(queries, vector, text)
         query_fields = {"query": F.col(query_id), "vector": F.col("_vector")}
@@ -126,7 +129,7 @@ class Corpus:
         if others:
             few = found.query_count * k <= _MAX_BROADCAST_HITS
             hits = (F.broadcast(hits) if few else hits).join(self.entries.select(self.key, *others), self.key)
-        return hits.select(query_id, "rank", self.key, *others, "score")
+        return hits.select(*result_columns)
 
     def _with_query_vector(self, queries: DataFrame, vector: str | None, text: str | None) -> DataFrame:
         if (vector is None) == (text is None):

@@ -47,6 +47,8 @@ class ChatModel(Recordable, ABC):
     retry_delay = 1.0
     # Requests that one task keeps in flight.
     concurrency = 1
+    # Whether nearby rows with the same prompt may share one call. Leave this off where replies should vary.
+    share_replies = False
 
     @abstractmethod
     def open(self) -> Callable[[Request], str | Completion]:

@@ -44,6 +44,7 @@ class HttpChatModel(_Service, ChatModel):
     default_endpoint: str = "default"
     concurrency: int = 8
     attempts: int = 3
+    share_replies: bool = False
 
     def open(self):
         post = self._open_route("chat/completions", self.concurrency, retries=0)

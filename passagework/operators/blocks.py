@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from passagework.functions.sql_text import sql_in
 from passagework.operators.partitioning import MIB, parallelism, spread
@@ -53,30 +53,43 @@ class _Layout(NamedTuple):
     tiles: int
 
 
-def match_in_blocks(queries: DataFrame, entries: DataFrame, matcher: Matcher, schema: StructType) -> Matches:
+def match_in_blocks(queries: DataFrame, entries: DataFrame, matcher: Matcher, schema: T.StructType) -> Matches:
     """Run `matcher` so that each query meets each entry of its scopes exactly once.
 
-    `queries` needs a unique `query` and `bytes`, the memory that one takes in a task. `entries` needs
-    a unique `entry` and `bytes`. To restrict the pairs, give each query an array of distinct `scopes`
-    and each entry a `scope`, all non-null. A block may mix scopes, so the matcher must compare them.
+    `queries` needs a unique `query` and `bytes`, the memory that one takes in a task without its scopes.
+    `entries` needs a unique `entry` and `bytes`. To restrict the pairs, give each query an array of
+    distinct `scopes` and each entry a `scope`, all non-null. A block may mix scopes, so the matcher
+    must compare them.
     """
-    totals = queries.agg(*_query_sizes()).first()
-    if (totals.query_bytes or 0) <= int(queries.sparkSession.conf.get(BROADCAST_BYTES, str(16 * MIB))):
+    totals = queries.agg(*_query_sizes(queries)).first()
+    if totals.queries == 0:
+        return Matches(queries.sparkSession.createDataFrame(to_arrow_schema(schema).empty_table(), schema), 0)
+    if totals.query_bytes + totals.scope_bytes <= int(queries.sparkSession.conf.get(BROADCAST_BYTES, str(16 * MIB))):
         return Matches(_by_broadcast(queries, entries, matcher, schema.toNullable()), totals.queries)
     return Matches(_by_tiles(queries, entries, matcher, schema.toNullable(), totals), totals.queries)
 
 
-def _query_sizes() -> tuple[Column, Column]:
-    return F.count("*").alias("queries"), F.sum("bytes").alias("query_bytes")
+def list_bytes(rows: DataFrame, column: str) -> Column:
+    """The memory that an array of strings or whole numbers takes in a task; 0 if it is null or there is none."""
+    if column not in rows.columns:
+        return F.lit(0)
+    kind = rows.schema[column].dataType.elementType
+    size = F.array_size(column) * (4 if kind in (T.IntegerType(), T.StringType()) else 8)
+    if kind == T.StringType():
+        size += F.octet_length(F.array_join(column, ""))
+    return F.coalesce(size, F.lit(0))
 
 
-def _by_broadcast(queries: DataFrame, entries: DataFrame, matcher: Matcher, schema: StructType) -> DataFrame:
+def _query_sizes(queries: DataFrame) -> tuple[Column, ...]:
+    scope_bytes = F.sum(list_bytes(queries, "scopes")).alias("scope_bytes")
+    return F.count("*").alias("queries"), F.sum("bytes").alias("query_bytes"), scope_bytes
+
+
+def _by_broadcast(queries: DataFrame, entries: DataFrame, matcher: Matcher, schema: T.StructType) -> DataFrame:
     block = queries.drop("bytes").toArrow().combine_chunks()
     if block.num_rows > _MANY_QUERIES:
         entries = spread(entries, "entry")
-    if block.num_rows == 0:
-        entries = entries.limit(0)
-    elif "scope" in entries.columns:
+    if "scope" in entries.columns:
         wanted = pc.unique(pc.list_flatten(block["scopes"]))
         if len(wanted) <= _MAX_LISTED_SCOPES:
             entries = entries.where(sql_in("scope", wanted.to_pylist()))
@@ -85,7 +98,7 @@ def _by_broadcast(queries: DataFrame, entries: DataFrame, matcher: Matcher, sche
     return entries.drop("bytes").mapInArrow(lambda batches: matcher(shared.value, batches), schema)
 
 
-def _by_tiles(queries: DataFrame, entries: DataFrame, matcher: Matcher, schema: StructType, totals: Row) -> DataFrame:
+def _by_tiles(queries: DataFrame, entries: DataFrame, matcher: Matcher, schema: T.StructType, totals: Row) -> DataFrame:
     block_bytes = int(queries.sparkSession.conf.get(BLOCK_BYTES, str(32 * MIB)))
     lay_out = _by_scope if "scope" in entries.columns else _as_one_bucket
     queries, entries, tiles = lay_out(queries, entries, totals, block_bytes)
@@ -125,7 +138,8 @@ def _as_one_bucket(queries: DataFrame, entries: DataFrame, totals: Row, block_by
 
 def _by_scope(queries: DataFrame, entries: DataFrame, totals: Row, block_bytes: int) -> _Layout:
     """Scopes are hashed into buckets of about one block of entries, and a query is copied once per bucket."""
-    asked = queries.select(F.explode_outer("scopes").alias("scope"), "bytes").groupBy("scope").agg(*_query_sizes())
+    asked = queries.select(F.explode_outer("scopes").alias("scope"), "bytes").withColumn("scopes", F.array("scope"))
+    asked = asked.groupBy("scope").agg(*_query_sizes(asked))
     held = entries.groupBy("scope").agg(F.sum("bytes").cast("double").alias("entry_bytes"))
     sizes = materialize(held.join(asked, "scope", "left"), "scope-sizes")
     buckets = max(math.ceil((sizes.agg(F.sum("entry_bytes")).first()[0] or 0) / block_bytes), parallelism(queries))
@@ -133,7 +147,7 @@ def _by_scope(queries: DataFrame, entries: DataFrame, totals: Row, block_bytes:
     def bucket(scope: Column) -> Column:
         return F.pmod(F.xxhash64(scope), F.lit(buckets))
 
-    query_bytes = F.least(F.sum("query_bytes"), F.lit(totals.query_bytes))
+    query_bytes = F.least(F.sum("query_bytes"), F.lit(totals.query_bytes)) + F.sum("scope_bytes")
     read_bytes = F.sum(sizes.entry_bytes * sizes.queries)
     counts = _block_counts(query_bytes, F.sum("entry_bytes"), read_bytes, block_bytes)
     layout = sizes.groupBy(bucket(sizes.scope).alias("bucket")).agg(*counts, (read_bytes > 0).alias("asked"))

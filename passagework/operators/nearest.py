@@ -7,12 +7,12 @@ afterwards, and a window merges them.
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from passagework.functions.metrics import METRICS
-from passagework.operators.blocks import Matches, match_in_blocks
+from passagework.operators.blocks import Matches, list_bytes, match_in_blocks
 from passagework.operators.ranking import top_k
 from passagework.operators.shortlists import Shortlists
 
@@ -38,7 +38,7 @@ def nearest(
         yield from shortlists.result()
 
     row_bytes = F.lit(16 + 4 * dimension)
-    query_bytes = sum((_list_bytes(f) for f in queries.schema if f.name in ("scopes", "excluded")), row_bytes)
+    query_bytes = row_bytes + list_bytes(queries, "excluded")
     sides = queries.withColumn("bytes", query_bytes), entries.withColumn("bytes", row_bytes)
     fields = [queries.schema["query"], *(entries.schema[tie] for tie in ties), T.StructField("gain", T.DoubleType())]
     found = match_in_blocks(*sides, matcher, T.StructType(fields))
@@ -46,11 +46,3 @@ def nearest(
     best = top_k(found.rows, ["query"], [F.desc("gain"), *ties], k)
     score = F.abs("gain") if metric == "l2" else F.col("gain")
     return found._replace(rows=best.withColumn("score", score).drop("gain"))
-
-
-def _list_bytes(listed: T.StructField) -> Column:
-    kind = listed.dataType.elementType
-    size = F.array_size(listed.name) * (4 if kind in (T.IntegerType(), T.StringType()) else 8)
-    if kind == T.StringType():
-        size += F.octet_length(F.array_join(listed.name, ""))
-    return F.coalesce(size, F.lit(0))

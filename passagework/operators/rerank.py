@@ -47,7 +47,7 @@ def bm25_scores(
     size, mean_length = totals.where("term = ''").select("holders", "length").first() or (0, 0)
 
     idf = F.log(1 + (size - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
-    asked = questions.where(F.col("question").isNotNull())
+    asked = spread(questions, "question_id").where(F.col("question").isNotNull())
     weighted = (
         asked.select("question_id", F.explode_outer(F.array_distinct(tokens(F.col("question")))).alias("term"))
         .join(totals, "term", "left")

@@ -17,27 +17,22 @@ cloudpickle.register_pickle_by_value(sys.modules["tests"])
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
 settings.load_profile("repeatable")
 
-_sessions = []
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    if not _sessions:
-        folder = tmp_path_factory.mktemp("spark")
-        overrides = {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            # The tests' jobs end before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.driver.memory": "3g",
-            "spark.sql.maxMetadataStringLength": "1000",
-            # No result may depend on the session's time zone.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        }
-        _sessions.append(build_session("local[*]", overrides))
-        _sessions[0].sparkContext.setLogLevel("OFF")
-    return _sessions[0]
+    folder = tmp_path_factory.mktemp("spark")
+    overrides = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.driver.memory": "3g",
+        # No result may depend on the session's time zone.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    session = build_session("local[*]", overrides)
+    session.sparkContext.setLogLevel("OFF")
+    return session
 
 
 @pytest.fixture

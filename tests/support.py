@@ -122,6 +122,7 @@ class WatchedModel(ChatModel):
     inner: ChatModel = RuleBasedModel()
     concurrency: int = 1
     retry_delay: float = 0.0
+    share_replies: bool = False
 
     def open(self):
         answer = self.inner.open()

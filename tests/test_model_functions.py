@@ -23,7 +23,7 @@ from passagework.functions.token_arrays import Tokenizer
 from passagework.models.base import ChatModel, Embedder
 from passagework.models.http import HttpChatModel, HttpEmbedder
 from passagework.models.lexical import HashingEmbedder
-from passagework.models.rule_based import DigestModel, RuleBasedModel, UnreliableModel
+from passagework.models.rule_based import DigestModel, EchoModel, RuleBasedModel, UnreliableModel
 from passagework.models.settings import from_json, to_json
 from passagework.operators.prompting import compare_endpoints
 from passagework.sources.tables import from_rows
@@ -182,6 +182,16 @@ def test_embedding_requests_are_bounded_and_share_one_set_up(spark, tmp_path, co
     assert len({request["setup"] for request in notes(tmp_path)}) <= 1
 
 
+@pytest.mark.parametrize(("share_replies", "calls"), [(False, 3), (True, 2)])
+def test_copies_share_an_embedding_and_if_allowed_a_reply(spark, tmp_path_factory, share_replies, calls):
+    texts, text = ["a", None, "b", "a"], F.col("text")
+    embedder = WatchedEmbedder(str(tmp_path_factory.mktemp("embedded")))
+    model = WatchedModel(str(tmp_path_factory.mktemp("asked")), EchoModel(), share_replies=share_replies)
+    rows = table(spark, texts).select(ai.ai_gen(text, model), embed(text, embedder)).collect()
+    assert rows == [(value, value and brute_force.embed(value, 32)) for value in texts]
+    assert embedder.texts() == ["a", "b"] and len(notes(model.folder)) == calls
+
+
 def test_results_of_the_wrong_shape_fail_the_job(spark):
     with pytest.raises(Exception, match="must return 3 finite numbers"):
         table(spark, ["x"]).select(embed(F.col("text"), WrongSizeEmbedder())).collect()

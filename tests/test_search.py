@@ -148,7 +148,13 @@ def test_queries_must_come_from_the_embedder_of_the_entries(spark):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"text": "teams"}, {"vector": "vector", "metric": "taxi"}, {"vector": "vector", "effort": Effort()}],
+    [
+        {},
+        {"text": "teams"},
+        {"vector": "vector", "metric": "taxi"},
+        {"vector": "vector", "effort": Effort()},
+        {"vector": "vector", "columns": ["score"]},
+    ],
 )
 def test_impossible_searches_are_refused(corpus, queries, options):
     with pytest.raises(ValueError):
