@@ -4,14 +4,16 @@ Each takes `(spark, data_dir)` and returns a DataFrame. What a query stores goes
 or folder of its own. A file of the same name in `sql/` states its result independently, for DuckDB.
 """
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 
 def expected_sql(query: Callable) -> str | None:
     """The DuckDB statement of a query's result, if it has one. It is for tests, and written for clarity alone."""
-    statement = resources.files(__name__) / "sql" / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return with_shared_sql(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 

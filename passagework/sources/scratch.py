@@ -1,8 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
@@ -12,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from passagework.sources.filesystem import hadoop_path
 from passagework.sources.tables import create_schema
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class _Space:
@@ -25,15 +26,9 @@ _space = ContextVar("scratch space", default=_Space())
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`; only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="passagework-"))
-    return context.getCheckpointDir()
+    """The folder named by `spark.checkpoint.dir`; if that is unset, one in the warehouse, which executors also share."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/passagework-scratch").rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -49,15 +44,32 @@ def new_schema(spark: SparkSession) -> str:
     return schema
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Compute `rows` once and return them as read from scratch space.
 
     This cuts the lineage, so requests and model calls behind `rows` are never repeated, and it
     gives the planner the true size when it decides whether to broadcast them.
     """
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _store(rows, new_folder(rows.sparkSession, label), *partition_by)
+
+
+def materialize_outcome(spark: SparkSession, label: str, job: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a job of many steps returns, and delete the scratch data of those steps."""
+    folder = new_folder(spark, label)
+    with temporary(spark):
+        return _store(job(), folder)
+
+
+def _store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Write `rows` and read them back. Their shuffle files are released at once, since nothing needs them again."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
