@@ -2,7 +2,6 @@
 
 import os
 import re
-from contextlib import closing
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -32,18 +31,10 @@ def folders_with(spark: SparkSession, pattern: str, marker: str) -> list[str]:
     return sorted(status.getPath().getParent().toString() for status in system.globStatus(markers) or [])
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file."""
-    system, located = hadoop_path(spark, path)
-    with closing(system.create(located)) as stream:
-        stream.write(text.encode())
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file."""
-    system, located = hadoop_path(spark, path)
-    with closing(system.open(located)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches a file or folder."""
+    system, located = hadoop_path(spark, pattern)
+    return bool(system.globStatus(located))
 
 
 def open_in_task(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -26,7 +26,7 @@ _space = ContextVar("scratch space", default=_Space())
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`; if that is unset, one in the warehouse, which executors also share."""
+    """The folder named by `spark.checkpoint.dir`; if that is unset, one in the warehouse, which is shared too."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     return (configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/passagework-scratch").rstrip("/")
 

@@ -1,6 +1,6 @@
 """Parquet tables in the session catalog: create, replace, append and drop.
 
-Every table has one writer at a time.
+Every table has one writer at a time, and outlives its session only in a persistent catalog.
 """
 
 import uuid
@@ -13,14 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from passagework.functions.sql_text import sql_literal, sql_name, sql_properties
-from passagework.sources.table_labels import STAGED, register_labelled, update_label, write_label
 
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
-    """Create a schema unless it exists. Without a metastore, this also finds the tables of earlier sessions."""
+    """Create a schema unless it exists."""
     place = f" LOCATION {sql_literal(location)}" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(schema)}{place}")
-    register_labelled(spark, schema)
 
 
 @contextmanager
@@ -47,7 +45,7 @@ def exists(spark: SparkSession, table: str) -> bool:
     if spark.catalog.tableExists(sql_name(table)):
         return True
     if spark.catalog.tableExists(sql_name(_previous(table))):
-        _rename(spark, _previous(table), table)
+        rename(spark, _previous(table), table)
         return True
     return False
 
@@ -74,19 +72,18 @@ def replace(
     The rows are written in full under another name before they take the table's place. So `rows`
     may be derived from the table itself, with any schema, and a stop at any point loses nothing.
     """
-    spark, staged = rows.sparkSession, f"{table}{STAGED}{uuid.uuid4().hex[:8]}"
+    spark, staged = rows.sparkSession, f"{table}__staged_{uuid.uuid4().hex[:8]}"
     writer = rows.writeTo(sql_name(staged)).using("parquet")
     for name, value in (properties or {}).items():
         writer = writer.tableProperty(name, value)
     writer.create()
-    write_label(spark, staged, rows.schema, properties or {})
     if comment:
         set_properties(spark, staged, {"comment": comment})
 
     if replacing := exists(spark, table):
         _drop_if_present(spark, _previous(table))
-        _rename(spark, table, _previous(table))
-    _rename(spark, staged, table)
+        rename(spark, table, _previous(table))
+    rename(spark, staged, table)
     if replacing:
         _drop_if_present(spark, _previous(table))
     return spark.table(sql_name(table))
@@ -113,7 +110,6 @@ def create_batched(spark: SparkSession, table: str, schema: StructType) -> None:
     if not exists(spark, table):
         columns = schema.toNullable().toDDL()
         spark.sql(f"CREATE TABLE {sql_name(table)} ({columns}) USING parquet PARTITIONED BY (batch STRING)")
-        write_label(spark, table, spark.table(sql_name(table)).schema, {}, ["batch"])
 
 
 def drop(spark: SparkSession, table: str) -> None:
@@ -136,19 +132,19 @@ def get_properties(spark: SparkSession, table: str) -> dict[str, str]:
 def set_properties(spark: SparkSession, table: str, properties: Mapping[str, str]) -> None:
     """Add or change properties of a table."""
     spark.sql(f"ALTER TABLE {sql_name(table)} SET TBLPROPERTIES {sql_properties(properties)}")
-    update_label(spark, table, properties)
 
 
-def _previous(table: str) -> str:
-    return f"{table}__previous"
-
-
-def _rename(spark: SparkSession, old: str, new: str) -> None:
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a table a name that is not taken."""
     # A rename stays within its catalog, and the new name must not repeat that part.
     target = ".".join(new.split(".")[-2:])
     spark.sql(f"ALTER TABLE {sql_name(old)} RENAME TO {sql_name(target)}")
 
 
+def _previous(table: str) -> str:
+    return f"{table}__previous"
+
+
 def _drop_if_present(spark: SparkSession, table: str) -> None:
     if spark.catalog.tableExists(sql_name(table)):
         spark.sql(f"DROP TABLE {sql_name(table)}")

@@ -1,4 +1,3 @@
-import uuid
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -63,30 +62,6 @@ def test_using_schema_selects_it_only_inside_the_block(spark, schema):
     assert tables.list_tables(spark, schema) == [f"{schema}.t"]
 
 
-def test_tables_are_found_again_without_a_metastore(spark, tmp_path):
-    folder = tmp_path / "ware house"
-    # A second schema on the same folder knows as little about it as a new session does.
-    earlier, later, unaware = (f"{name}_{uuid.uuid4().hex}" for name in ("earlier", "later", "unaware"))
-    tables.create_schema(spark, earlier, str(folder))
-    tables.create(spark.range(2).withMetadata("id", {"tag": "kept"}), f"{earlier}.plain", {"p": "q"})
-    tables.set_properties(spark, f"{earlier}.plain", {"comment": "Raw"})
-    tables.append_once(spark.range(3), f"{earlier}.batched", "a")
-
-    spark.sql(f"CREATE SCHEMA {unaware} LOCATION '{folder}'")
-    with pytest.raises(Exception, match="LOCATION_ALREADY_EXISTS"):
-        tables.replace(spark.range(9), f"{unaware}.plain")
-
-    tables.create_schema(spark, later, str(folder))
-    assert tables.read(spark, f"{later}.plain").schema["id"].metadata == {"tag": "kept"}
-    assert tables.get_properties(spark, f"{later}.plain")["p"] == "q"
-    assert spark.catalog.getTable(f"{later}.plain").description == "Raw"
-    assert tables.append(spark.range(1), f"{later}.plain").count() == 3
-    tables.append_once(spark.range(1), f"{later}.batched", "b")
-    assert_same_rows(tables.read(spark, f"{later}.batched").groupBy("batch").count(), [("a", 3), ("b", 1)])
-    tables.drop(spark, f"{later}.plain")
-    assert not (folder / "plain").exists() and tables.list_tables(spark, later) == [f"{later}.batched"]
-
-
 def test_names_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="not a valid name"):
         tables.drop(spark, "t; SELECT 1")
@@ -102,10 +77,10 @@ def test_temporary_scratch_space_removes_only_its_own_data(spark):
     assert kept.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+def test_without_a_checkpoint_folder_scratch_data_goes_to_the_warehouse():
+    settings = {"spark.sql.warehouse.dir": "hdfs:/warehouse/"}
+    cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+    assert scratch.shared_folder(cluster) == "hdfs:/warehouse/passagework-scratch"
 
 
 @pytest.mark.parametrize("max_key_bytes", [0, 1 << 30])
