@@ -39,6 +39,12 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows.repartition(tasks, *unique_key)
 
 
+def deal_evenly(rows: DataFrame) -> DataFrame:
+    """Give all tasks equally many rows, whatever their keys and however large the input, ahead of a call per row."""
+    most = max(parallelism(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(min(task_count(rows, 4 * MIB), most))
+
+
 def spread_for_reuse(rows: DataFrame, *unique_key: str) -> DataFrame:
     """`spread` for an input that several jobs read: if it has to be dealt out, that is done once and stored."""
     dealt = spread(rows, *unique_key)
@@ -50,6 +56,14 @@ def task_count(rows: DataFrame, bytes_per_task: int) -> int:
     return min(max(parallelism(rows), math.ceil(input_bytes(rows) / bytes_per_task)), 1 << 24)
 
 
+def materialize_compactly(rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` a light step that does not multiply its input, in as many files as that input's size calls for.
+
+    A job of many steps would otherwise write a file per shuffle partition in each, however few its rows.
+    """
+    return materialize(rows.coalesce(task_count(rows, 8 * MIB)), label)
+
+
 def pack_files(files: DataFrame) -> DataFrame:
     """Even out a scan of many small files, for which Spark plans far more tasks than their bytes need.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from passagework.functions import ai, prompts, replies
 from passagework.functions.sql_text import SESSION_NAMES, define_function
 from passagework.models.base import ChatModel
-from passagework.operators.partitioning import spread
+from passagework.operators.partitioning import deal_evenly
 from passagework.operators.ranking import top_k
 from passagework.sources import tables
 
@@ -47,9 +47,13 @@ def annotate(reviews: DataFrame, model: ChatModel) -> DataFrame:
 
 
 def annotate_with_customers(reviews: DataFrame, customers: DataFrame, model: ChatModel) -> DataFrame:
-    """Annotate the reviews of known customers. Joining first means that no call is paid for and then dropped."""
+    """Annotate the reviews of known customers.
+
+    Joining first means that no call is paid for and then dropped. The joined rows are dealt out
+    again, since the join gathers a busy customer's reviews in one task.
+    """
     written = reviews.select("customer_id", "review_date", "review_id", "review")
-    return annotate(spread(written.join(customers, "customer_id")), model)
+    return annotate(deal_evenly(written.join(customers, "customer_id")), model)
 
 
 def annotate_first(reviews: DataFrame, model: ChatModel, count: int = 10) -> DataFrame:

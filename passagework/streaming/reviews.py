@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from passagework.models.base import ChatModel
@@ -33,11 +34,12 @@ def annotate_arrivals(
     """Append each known customer's review to `table`, annotated, unless it is there already.
 
     The table itself is the record of what is done, so a batch job may have filled it first, and a
-    replayed batch adds only what is missing.
+    replayed batch adds only what is missing. Only row groups in a batch's range of ids are read.
     """
 
     def append_new(batch: DataFrame, _: str) -> None:
-        new = not_yet_stored(batch.dropDuplicates(["review_id"]), table, ["review_id"])
+        ids = F.col("review_id").between(*batch.agg(F.min("review_id"), F.max("review_id")).first())
+        new = not_yet_stored(batch.dropDuplicates(["review_id"]), table, ["review_id"], within=ids)
         tables.append(annotate_with_customers(new, customers, model), table)
 
     return run.start(reviews, append_new)

@@ -1,6 +1,8 @@
 """All reviews and customers here are made up for the tests."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from statistics import median
 
 import pytest
 
@@ -8,6 +10,7 @@ from passagework.models.rule_based import RuleBasedModel
 from passagework.plans import reviews, sample_data
 from passagework.sources import tables
 from passagework.sources.datasets import SCHEMAS
+from passagework.sources.scratch import materialize
 from passagework.sources.tables import from_rows
 from tests.support import FixedModel, WatchedModel, assert_same_rows, notes
 
@@ -68,3 +71,12 @@ def test_sample_tables_are_replaced_and_commented(spark, schema, kind, comment):
     for reply in ("[{}, {}]", "[{}]"):
         stored = sample_data.store_samples(from_rows(spark, [(1, reply)], "request_id int, reply string"), kind, schema)
     assert stored.count() == 1 and spark.catalog.getTable(f"{schema}.{kind.table}").description == comment
+
+
+def test_a_busy_customer_is_dealt_out_before_the_model_is_called(spark):
+    columns = ("id AS review_id", "if(id % 3 = 0, 1, id) AS customer_id", "now() AS review_date", "'Ok' AS review")
+    many_files = materialize(spark.range(3000, numPartitions=16).selectExpr(*columns), "reviews")
+    customers = spark.range(3000).toDF("customer_id").hint("merge")
+    annotated = reviews.annotate_with_customers(many_files, customers, RuleBasedModel())
+    calls = Counter(task for task, _ in annotated.selectExpr("spark_partition_id()", "followup").collect())
+    assert len(calls) > 1 and max(calls.values()) < 2 * median(calls.values())
