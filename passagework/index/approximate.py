@@ -1,6 +1,6 @@
 """Approximate search: each query is compared only with the entries in a few cells."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,17 +18,20 @@ from passagework.operators.ranking import top_k
 from passagework.sources import tables
 from passagework.sources.scratch import materialize
 
-_CALIBRATION_QUERIES = 256
-# A scope of no more entries than this many average cells hold is cheaper to search whole.
-_SMALL_SCOPE_CELLS = 4
+# The numbers of hits for which probes are calibrated.
+_DEPTHS = (1, 4, 10, 25, 60, 150)
 
 
 @dataclass(frozen=True)
 class Effort(Recordable):
-    """Trades recall for work: either a fixed number of `probes`, or as many as reach `recall`."""
+    """Trades recall for work: either a fixed number of `probes`, or as many as the index says reach `recall`.
+
+    A scope of no more entries than `exact_scope_cells` average cells hold is searched exactly, which is cheaper.
+    """
 
     recall: float = 0.95
     probes: int | None = None
+    exact_scope_cells: int = 4
 
     def __post_init__(self):
         if not 0 < self.recall <= 1 or (self.probes is not None and self.probes < 1):
@@ -41,17 +44,28 @@ def nearest_in_cells(
     """`nearest` by cosine over entries that have a `cell`, reading only each query's most promising cells.
 
     Scores are true scores. Small scopes are searched exactly, and so is a query left short of `k` hits.
+    The probes follow from the stored calibration and the entries, so no query's hits depend on the others.
     """
 
     def search(some_queries: DataFrame, some_entries: DataFrame) -> Matches:
         return nearest(some_queries, some_entries.drop("cell", "first_part"), cells.dimension, k, "cosine", ties)
 
     queries, scoped = materialize(spread(queries, "query"), "queries"), "scope" in entries.columns
-    first_parts, entries = _divide_large_scopes(entries, cells) if scoped else _divide_all(entries)
-    probes = effort.probes or _calibrate(queries, entries, cells, k, ties, effort.recall)
 
-    approximated, divided = queries.where(F.size(first_parts) > 0), F.col("first_part").isNotNull()
-    parts = F.flatten(F.transform(first_parts, lambda first: F.transform("cells", lambda cell: first + cell)))
+    def probes_for(size: int) -> int:
+        return effort.probes or cells.probes_for(k / max(size, 1), effort.recall)
+
+    if scoped:
+        plans, probes, entries = _divide_large_scopes(entries, cells, effort.exact_scope_cells, probes_for)
+    else:
+        probes = effort.probes or probes_for(entries.count())
+        plans, entries = F.expr(f"array(array(0, {probes}))"), entries.withColumn("first_part", F.lit(0))
+
+    def parts_of(plan: Column) -> Column:
+        return F.transform(F.slice("cells", 1, plan[1].cast("int")), lambda cell: plan[0] + cell)
+
+    approximated, divided = queries.where(F.size(plans) > 0), F.col("first_part").isNotNull()
+    parts = F.flatten(F.transform(plans, parts_of))
     probed = approximated.withColumn("cells", cells.probe(F.col("vector"), probes))
     hits, query_count = search(
         probed.withColumn("scopes", parts if scoped else F.col("cells")).drop("cells"),
@@ -69,38 +83,44 @@ def nearest_in_cells(
     return Matches(hits, query_count)
 
 
-def _divide_large_scopes(entries: DataFrame, cells: Cells) -> tuple[Column, DataFrame]:
+def calibrated(cells: Cells, entries: DataFrame, queries: DataFrame | None = None, sample_size: int = 256) -> Cells:
+    """Search a hash sample of the `vector`s of `queries` exactly, and note how many probes their hits would take.
+
+    That depends on how well the data clusters, so it is measured, not assumed. `entries` hold
+    `entry`, `vector` and `cell`. Without queries they stand in, and never count as their own hits.
+    """
+    drawn = (entries if queries is None else queries).select(F.xxhash64("vector").alias("query"), "vector")
+    sample = drawn.dropDuplicates(["query"]).orderBy("query").limit(sample_size).toArrow()
+    asked = cells.spark.createDataFrame(sample, drawn.schema)
+    truth = nearest(asked, entries, cells.dimension, _DEPTHS[-1], "cosine", ["entry", "cell"]).rows
+    hits = (truth.where("score < 1") if queries is None else truth).select("query", "rank", "cell").toArrow()
+    calibration = []
+    if hits.num_rows:
+        hits, total = hits.sort_by([("query", "ascending"), ("rank", "ascending")]), entries.count()
+        askers = sample["query"].to_numpy().searchsorted(hits["query"].to_numpy())
+        needed = cells.probes_to_reach(to_matrix(sample["vector"], cells.dimension)[askers], hits["cell"].to_numpy())
+        places = np.arange(len(askers)) - askers.searchsorted(askers)
+        for depth in _DEPTHS:
+            percentiles = np.percentile(needed[places < depth], range(101), method="higher")
+            calibration.append((depth / total, percentiles.tolist()))
+    return Cells(cells.spark, cells.anchors, cells.centres, calibration)
+
+
+def _divide_large_scopes(
+    entries: DataFrame, cells: Cells, exact_scope_cells: int, probes_for: Callable[[int], int]
+) -> tuple[Column, int, DataFrame]:
     """Divide each large scope into one numbered part per cell. At most one scope per cell counts as large.
 
-    Returns the first part of each large scope that a query sees, and the entries with their scope's
-    `first_part`, which is null in a small scope.
+    Returns the first part and the probes of each large scope that a query sees, the most probes of
+    any, and the entries with their scope's `first_part`, which is null in a small scope.
     """
-    sizes = entries.groupBy("scope").count().where(F.col("count") > _SMALL_SCOPE_CELLS * cells.count)
+    sizes = entries.groupBy("scope").count().where(F.col("count") > exact_scope_cells * cells.count)
     large = sizes.orderBy(F.desc("count"), "scope").take(cells.count)
-    firsts = [(row.scope, number * cells.count) for number, row in enumerate(large)]
+    plans = [(scope, number * cells.count, probes_for(size)) for number, (scope, size) in enumerate(large)]
 
     kind = entries.schema["scope"].dataType.simpleString()
-    lookup = f"cast(map({', '.join(sql_literal(value) for pair in firsts for value in pair)}) AS MAP<{kind}, BIGINT>)"
+    pairs = ", ".join(f"{sql_literal(scope)}, array({first}, {probes})" for scope, first, probes in plans)
+    lookup = f"cast(map({pairs}) AS MAP<{kind}, ARRAY<BIGINT>>)"
     of_query = F.expr(f"array_compact(transform(scopes, scope -> try_element_at({lookup}, scope)))")
-    table = tables.from_rows(entries.sparkSession, firsts, f"scope {kind}, first_part bigint")
-    return of_query, entries.join(F.broadcast(table), "scope", "left")
-
-
-def _divide_all(entries: DataFrame) -> tuple[Column, DataFrame]:
-    """The same without scopes: the parts are the cells themselves."""
-    return F.lit([0]), entries.withColumn("first_part", F.lit(0))
-
-
-def _calibrate(queries: DataFrame, entries: DataFrame, cells: Cells, k: int, ties: Sequence[str], recall: float) -> int:
-    """Search a sample of the queries exactly, and return the probes that would have reached `recall`.
-
-    How many cells a query needs depends on how well the data clusters, so it is measured, not assumed.
-    """
-    sample = materialize(queries.orderBy(F.xxhash64("query"), "query").limit(_CALIBRATION_QUERIES), "sample")
-    entries = entries.withColumn("divided", F.col("first_part").isNotNull()).drop("first_part")
-    truth = nearest(sample, entries, cells.dimension, k, "cosine", [*ties, "cell", "divided"]).rows
-    hits = truth.join(sample, "query").select("vector", "cell", "divided").toArrow()
-    if hits.num_rows == 0:
-        return cells.count
-    needed = cells.probes_to_reach(to_matrix(hits["vector"], cells.dimension), hits["cell"].to_numpy())
-    return int(np.quantile(np.where(hits["divided"].to_numpy(), needed, 1), recall, method="higher"))
+    table = tables.from_rows(entries.sparkSession, [plan[:2] for plan in plans], f"scope {kind}, first_part bigint")
+    return of_query, max((plan[2] for plan in plans), default=1), entries.join(F.broadcast(table), "scope", "left")

@@ -1,7 +1,8 @@
 """The cells of an inverted-file index (Jégou et al., 2011), trained by distributed k-means."""
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +11,11 @@ from pyspark.sql import functions as F
 
 from passagework.functions.vectors import to_lists, to_matrix, unit_rows
 from passagework.index.centres import CentreFinder, closeness, closest, steps
+from passagework.index.spec import CellTraining
 from passagework.operators.matrix_sums import sum_over_tasks
-from passagework.operators.partitioning import MIB
 from passagework.sources.scratch import materialize
 
-# Spark broadcasts the centres with the task code, so their size is bounded.
-# A corpus that would need more of them gets larger cells.
-MAX_CENTRE_BYTES = 192 * MIB
-_WARM_UP_PER_CELL = 64
-_MAX_PASSES = 100
+_CALIBRATION = "calibration"
 
 
 class Cells:
@@ -26,27 +23,43 @@ class Cells:
 
     A vector belongs to the cell with the nearest anchor, so equal vectors always share a cell. A
     query probes the cells whose centre, the mean of the members at training time, points its way.
+
+    Each pair of the `calibration` holds a share of all entries, and the percentiles 0 to 100 of the
+    probes that it took to find a sample query's true hits, as deep as that share.
     """
 
-    def __init__(self, spark: SparkSession, anchors: np.ndarray, centres: np.ndarray):
-        self.spark, self.anchors, self.centres = spark, anchors, centres
+    def __init__(self, spark: SparkSession, anchors: np.ndarray, centres: np.ndarray, calibration: Sequence = ()):
+        self.spark, self.anchors, self.centres, self.calibration = spark, anchors, centres, calibration
         self.count, self.dimension = centres.shape
 
     @classmethod
     def from_table(cls, table: DataFrame, dimension: int) -> "Cells":
         stored = table.toArrow().sort_by("cell")
-        return cls(table.sparkSession, to_matrix(stored["anchor"], dimension), to_matrix(stored["centre"], dimension))
+        anchors, centres = to_matrix(stored["anchor"], dimension), to_matrix(stored["centre"], dimension)
+        calibration = json.loads(table.schema["centre"].metadata.get(_CALIBRATION, "[]"))
+        return cls(table.sparkSession, anchors, centres, calibration)
 
     def to_table(self) -> DataFrame:
-        """`cell`, `anchor` and `centre`."""
+        """`cell`, `anchor` and `centre`, with the calibration as metadata."""
         cells = pa.array(range(self.count), pa.int32())
         table = pa.table({"cell": cells, "anchor": to_lists(self.anchors), "centre": to_lists(self.centres)})
         # Each batch travels inside one task description, which has a size limit.
-        return self.spark.createDataFrame(pa.Table.from_batches(table.to_batches(max_chunksize=1024)))
+        rows = self.spark.createDataFrame(pa.Table.from_batches(table.to_batches(max_chunksize=1024)))
+        return rows.withMetadata("centre", {_CALIBRATION: json.dumps(self.calibration)})
+
+    def probes_for(self, share: float, recall: float) -> int:
+        """The probes that reach `recall` when the hits wanted are this `share` of the entries searched.
+
+        Beyond the deepest calibration they grow in proportion. Without any, every cell is probed.
+        """
+        if not self.calibration:
+            return self.count
+        shares, probes = zip(*((share, needed[math.ceil(100 * recall)]) for share, needed in self.calibration))
+        return min(math.ceil(np.interp(share, shares, probes) * max(share / shares[-1], 1)), self.count)
 
-    def assign(self, vector: Column) -> Column:
+    def assign(self, vector: Column, regions_visited: int | None = None) -> Column:
         """The cell of a valid vector."""
-        finder, dimension = CentreFinder(self.anchors), self.dimension
+        finder, dimension = CentreFinder(self.anchors, regions_visited), self.dimension
 
         def nearest_cell(vectors: pa.Array) -> pa.Array:
             return pa.array(finder.nearest(unit_rows(to_matrix(vectors, dimension))))
@@ -54,7 +67,7 @@ class Cells:
         return F.arrow_udf(nearest_cell, "int")(vector)
 
     def probe(self, vector: Column, probes: int) -> Column:
-        """The `probes` most promising cells for a valid query vector."""
+        """The `probes` most promising cells for a valid query vector, the best first."""
         directions, dimension, probes = self._directions(), self.dimension, min(probes, self.count)
 
         def promising_cells(vectors: pa.Array) -> pa.Array:
@@ -74,24 +87,26 @@ class Cells:
         return unit_rows(self.centres)
 
 
-def train_cells(vectors: DataFrame, dimension: int, settled: float) -> Cells:
-    """Cluster a stored column of valid, non-zero `vector`s into about √N cells.
+def train_cells(vectors: DataFrame, dimension: int, training: CellTraining = CellTraining()) -> Cells:
+    """Cluster a stored column of valid, non-zero `vector`s by Lloyd's algorithm.
 
-    Lloyd's algorithm runs until a pass leaves the share `settled` of the vectors in their cells. On a
-    large corpus the early passes read a sample, so the whole of it is read only a few times.
+    There are fewer cells than asked for only if there are fewer distinct directions.
     """
     spark, total = vectors.sparkSession, vectors.count()
     if total == 0:
         return Cells(spark, np.zeros((1, dimension)), np.zeros((1, dimension)))
-    count = min(math.isqrt(total - 1) + 1, MAX_CENTRE_BYTES // (8 * dimension))
+    count = training.count or math.isqrt(total - 1) + 1
+    if 8 * dimension * count > training.max_centre_bytes:
+        raise ValueError(f"{count} centres exceed max_centre_bytes; raise that, or set a lower count")
 
-    share = _WARM_UP_PER_CELL * count / total
-    if share > 0.25:
-        return Cells(spark, *_refine(vectors, _seeds(vectors, count, dimension), settled))
-    sample = materialize(vectors.sample(share, seed=0), "cell-warm-up")
-    seeds = _seeds(sample, count, dimension)
-    centres = _refine(sample, seeds, settled)[1] if len(seeds) == count else _seeds(vectors, count, dimension)
-    return Cells(spark, *_refine(vectors, centres, settled))
+    centres = ()
+    if training.warm_up_per_cell:
+        sample = materialize(vectors.sample(min(training.warm_up_per_cell * count / total, 1.0), seed=0), "warm-up")
+        if len(centres := _seeds(sample, count, dimension)) == count:
+            centres = _refine(sample, centres, training)[1]
+    if len(centres) < count:
+        centres = _seeds(vectors, count, dimension)
+    return Cells(spark, *_refine(vectors, centres, training))
 
 
 def _seeds(vectors: DataFrame, count: int, dimension: int) -> np.ndarray:
@@ -102,17 +117,17 @@ def _seeds(vectors: DataFrame, count: int, dimension: int) -> np.ndarray:
     return directions[np.sort(firsts)[:count]]
 
 
-def _refine(vectors: DataFrame, anchors: np.ndarray, settled: float) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors and the means of their cells, such that the share `settled` of vectors is nearest to its own mean."""
-    finder = CentreFinder(anchors)
+def _refine(vectors: DataFrame, anchors: np.ndarray, training: CellTraining) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors and the means of their cells, such that the settled share of vectors is nearest to its own mean."""
+    finder = CentreFinder(anchors, training.regions_visited)
     means, _ = _lloyd_pass(vectors, finder, None)
-    for _ in range(_MAX_PASSES):
-        next_finder = CentreFinder(means)
+    for _ in range(training.max_passes):
+        next_finder = CentreFinder(means, training.regions_visited)
         next_means, stayed = _lloyd_pass(vectors, next_finder, finder)
-        if stayed >= settled:
-            break
+        if stayed >= training.settled_share:
+            return finder.centres, means
         finder, means = next_finder, next_means
-    return finder.centres, means
+    raise ValueError(f"The cells have not settled in {training.max_passes} passes; allow more, or a lower share")
 
 
 def _lloyd_pass(vectors: DataFrame, finder: CentreFinder, previous: CentreFinder | None) -> tuple[np.ndarray, float]:

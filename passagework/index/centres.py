@@ -5,9 +5,6 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# Up to this many centres, every vector is compared with all of them.
-FLAT_LIMIT = 4096
-_REGIONS_VISITED = 12
 _REGION_PASSES = 4
 _DISTANCES_PER_STEP = 1 << 18
 
@@ -15,14 +12,14 @@ _DISTANCES_PER_STEP = 1 << 18
 class CentreFinder:
     """Assigns vectors to centres; equal vectors always get the same one.
 
-    Comparing N vectors with √N centres each would dominate the cost of a very large index. Beyond
-    `FLAT_LIMIT`, the K centres are therefore grouped into √K regions, and a vector looks only into
-    its nearest few. That is approximate, and needs a twentieth of the comparisons at 300,000 centres.
+    By default a vector is compared with all K centres. With `regions_visited`, the centres are
+    grouped into √K regions and a vector looks only into that many. This is approximate, above all on
+    unclustered vectors, but 12 regions need a twentieth of the comparisons at 300,000 centres.
     """
 
-    def __init__(self, centres: np.ndarray):
-        self.centres, self.hubs, self.regions = centres, None, []
-        if len(centres) > FLAT_LIMIT:
+    def __init__(self, centres: np.ndarray, regions_visited: int | None = None):
+        self.centres, self.regions_visited, self.hubs, self.regions = centres, regions_visited, None, []
+        if regions_visited:
             hubs = centres[: math.isqrt(len(centres))]
             for _ in range(_REGION_PASSES):
                 groups = _rows_by_choice(closest(centres, hubs, 1)).values()
@@ -35,7 +32,7 @@ class CentreFinder:
         """The number of each vector's centre."""
         if self.hubs is None:
             return closest(vectors, self.centres, 1).ravel()
-        visited = closest(vectors, self.hubs, min(_REGIONS_VISITED, len(self.hubs)))
+        visited = closest(vectors, self.hubs, min(self.regions_visited, len(self.hubs)))
         chosen, best = np.zeros(len(vectors), np.int32), np.full(len(vectors), -np.inf)
         for region, rows in _rows_by_choice(visited).items():
             members = self.regions[region]
@@ -53,11 +50,12 @@ def closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def closest(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """The numbers of each vector's `count` nearest centres, in no particular order."""
+    """The numbers of each vector's `count` nearest centres, the nearest first."""
     chosen = np.empty((len(vectors), count), np.int32)
     for rows in steps(vectors, centres):
         near = closeness(vectors[rows], centres)
-        chosen[rows] = near.argmax(axis=1)[:, None] if count == 1 else near.argpartition(-count, axis=1)[:, -count:]
+        best = near.argmax(axis=1)[:, None] if count == 1 else near.argpartition(-count, axis=1)[:, -count:]
+        chosen[rows] = np.take_along_axis(best, np.argsort(-np.take_along_axis(near, best, axis=1)), axis=1)
     return chosen
 
 

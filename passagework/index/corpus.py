@@ -20,7 +20,7 @@ from passagework.operators.partitioning import spread
 
 _EMBEDDER_TAG = "embedder"
 _WHOLE_NUMBER = "-?[0-9]+"
-# Hits are a few narrow columns, so up to this many are broadcast to fetch their other columns.
+# Hits with numeric keys have a fixed size, so up to this many are broadcast to fetch their other columns.
 _MAX_BROADCAST_HITS = 250_000
 
 
@@ -127,7 +127,8 @@ class Corpus:
         hits = found.rows.select(F.col("query").alias(query_id), "rank", F.col("entry").alias(self.key), "score")
         others = [column for column in columns if column != self.key]
         if others:
-            few = found.query_count * k <= _MAX_BROADCAST_HITS
+            narrow = all(isinstance(field.dataType, T.NumericType) for field in hits.schema)
+            few = narrow and found.query_count * k <= _MAX_BROADCAST_HITS
             hits = (F.broadcast(hits) if few else hits).join(self.entries.select(self.key, *others), self.key)
         return hits.select(*result_columns)
 

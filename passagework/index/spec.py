@@ -11,6 +11,26 @@ from passagework.models.base import Embedder
 from passagework.models.settings import Recordable
 
 
+@dataclass(frozen=True)
+class CellTraining(Recordable):
+    """How the cells of an approximate index are trained. The same settings mean the same method at every size.
+
+    count: the number of cells; by default the square root of the number of vectors, rounded up.
+    settled_share: training ends once this share of all vectors is nearest to its own centre.
+    max_passes: if it has not by then, the build fails.
+    warm_up_per_cell: if set, the first centres are trained on a sample of so many vectors per cell.
+    regions_visited: if set, cells are assigned approximately, as `CentreFinder` describes.
+    max_centre_bytes: the centres travel to every task, so a build that needs more than this fails.
+    """
+
+    count: int | None = None
+    settled_share: float = 0.85
+    max_passes: int = 100
+    warm_up_per_cell: int | None = None
+    regions_visited: int | None = None
+    max_centre_bytes: int = 192 << 20
+
+
 @dataclass(frozen=True)
 class IndexSpec(Recordable):
     """What an index is built from. Make one with `of_vectors` or `of_texts`."""
@@ -22,8 +42,7 @@ class IndexSpec(Recordable):
     embeds_text: bool
     embedder: Embedder | None
     approximate: bool
-    # Cell training stops once this share of vectors is nearest to its own centre. Search gains little from more.
-    settled_share: float = 0.85
+    training: CellTraining = CellTraining()
     # The column that searches will be scoped by, if any.
     scope_column: str | None = None
 

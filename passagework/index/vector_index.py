@@ -5,6 +5,7 @@ The settings are a property of that table. Beside it lie `<name>__quarantine` fo
 """
 
 import functools
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from passagework.functions import vectors
 from passagework.functions.embeddings import unpack
+from passagework.index.approximate import calibrated
 from passagework.index.cells import Cells, train_cells
 from passagework.index.corpus import Corpus, embedder_of
 from passagework.index.spec import IndexSpec
 from passagework.models.settings import from_json, to_json
-from passagework.operators.changes import FINGERPRINTS, VERSION, diff_fingerprints, is_delete, with_fingerprints
+from passagework.operators.changes import FINGERPRINTS, VERSION, compare_fingerprints, is_delete, with_fingerprints
 from passagework.operators.keys import require_primary_key
 from passagework.operators.partitioning import spread
 from passagework.operators.ranking import latest
@@ -74,8 +76,7 @@ class VectorIndex:
             self.create(spec, source)
             return "created"
         if if_exists == "rebuild":
-            self.drop()
-            self.create(spec, source)
+            self._rebuild(spec, source)
             return "rebuilt"
         if stored != spec:
             raise ValueError(f"{self.name} was built with other settings, so it needs a rebuild: {stored}")
@@ -88,7 +89,8 @@ class VectorIndex:
         """Make the entries equal to a rebuild, embedding and writing only what changed.
 
         The source is compared with the entries' stored fingerprints, so only keys and hashes are
-        shuffled. Returns the changed keys with their `change` and `new_vector`. Cells are not trained again.
+        shuffled. Returns the changed keys with their `change` and `new_vector`. Cells are not trained
+        again. Keys keep their versions, so no older change can undo a sync. Without changes, nothing is written.
         """
         spec = self._spec()
         key, table, source = spec.primary_key, self._table(spec), self._source(spec, source)
@@ -96,12 +98,16 @@ class VectorIndex:
         if sorted(source.dtypes) != sorted(stored.select(*_source_columns(stored, spec)).dtypes):
             raise ValueError(f"The columns of {spec.source_table} have changed, so {self.name} needs a rebuild")
 
-        summary = materialize(_inspected(source, spec).select(key, VERSION, FINGERPRINTS, _DEFECT), "index-source")
-        require_primary_key(summary, key)
-        self._replace_quarantine(summary, spec)
-        differences = diff_fingerprints(stored, summary.where(F.col(_DEFECT).isNull()), key, [spec.source_column])
+        findings = self._compare(stored, source, spec)
+        counts = findings.agg(F.count("change"), F.count(_DEFECT), F.max(F.when(F.col("_bad_key"), F.struct(key))))
+        changed, rejected, offender = counts.first()
+        if offender:
+            raise ValueError(f"{key} is no primary key: the value {offender[0]!r} is null or repeated")
+        self._sync_quarantine(findings.withColumn(VERSION, F.lit(None)), rejected, spec)
         new_vector = F.coalesce(f"{spec.source_column}_changed", F.col("change") == "insert")
-        changes = materialize(differences.select(key, "change", new_vector.alias("new_vector")), "index-changes")
+        changes = findings.where("change IS NOT NULL").select(key, "change", new_vector.alias("new_vector"))
+        if not changed:
+            return changes
 
         written = _inspected(source.join(changes.where("change != 'delete'"), key, "left_semi"), spec)
         if spec.embeds_text:
@@ -110,9 +116,18 @@ class VectorIndex:
             kept = F.col(spec.vector_column)
             written = written.withColumn(spec.vector_column, F.coalesce(kept, spec.embedding(kept.isNull())))
         deleted = changes.where("change = 'delete'").select(key)
-        table.merge(_with_deletes(self._with_cells(written, spec), deleted))
+        unversioned = _with_deletes(self._with_cells(written, spec), deleted).drop(VERSION)
+        table.merge(unversioned.join(table.stored_versions(changes), key, "left"))
         return changes
 
+    def calibrate(self, queries: DataFrame, vector: str) -> "VectorIndex":
+        """Measure on typical queries how many probes each recall takes, in place of what the build measured."""
+        spec, corpus = self._spec(), self.corpus()
+        asked = queries.where(vectors.is_valid(F.col(vector), spec.dimension)).select(F.col(vector).alias("vector"))
+        cells = calibrated(Cells.from_table(self.cells(), spec.dimension), _searchable(corpus.entries, spec), asked)
+        tables.replace(cells.to_table(), self._cell_table)
+        return self
+
     def upsert(self, writes: DataFrame) -> None:
         """Apply direct writes: rows of the source's columns with `change_type` and `commit_version`.
 
@@ -195,21 +210,47 @@ class VectorIndex:
             raise ValueError(f"The column {spec.source_column} was not embedded by {spec.embedder}")
         return source
 
+    def _rebuild(self, spec: IndexSpec, source: DataFrame | None) -> None:
+        """Build under another name and then swap, so that a refused or failed build leaves the index as it was."""
+        staged = VectorIndex(self.spark, f"{self.name}__rebuilt_{uuid.uuid4().hex[:8]}").create(spec, source)
+        self.drop()
+        for part in (staged._cell_table, staged._quarantine, staged.name):
+            if tables.exists(self.spark, part):
+                tables.rename(self.spark, part, part.replace(staged.name, self.name))
+
+    def _compare(self, stored: DataFrame, source: DataFrame, spec: IndexSpec) -> DataFrame:
+        """The keys that changed, have a defect, or are null or repeated, all found in one shuffle of the source."""
+        key, accepted = spec.primary_key, F.col(_DEFECT).isNull()
+        hashes = F.array(*(F.max(F.col(FINGERPRINTS)[at]) for at in range(2)))
+        summary = _inspected(source, spec).groupBy(key).agg(
+            F.when(F.every(accepted), hashes).alias(FINGERPRINTS),
+            F.max(_DEFECT).alias(_DEFECT),
+            (F.count(key) != 1).alias("_bad_key"),
+        )
+        compared = compare_fingerprints(stored, summary, key, [spec.source_column], _DEFECT, "_bad_key")
+        return materialize(compared.where(F.col("change").isNotNull() | ~accepted | F.col("_bad_key")), "index-changes")
+
     def _clustered(self, entries: DataFrame, spec: IndexSpec) -> DataFrame:
-        """Train and store the cells, and give each accepted entry its own."""
+        """Train, calibrate and store the cells, and give each accepted entry its own."""
         entries, vector = materialize(entries, "index-entries"), F.col(spec.vector_column)
         accepted = entries.where(~F.col(DELETED))
         is_zero = vector == F.lit(bytes(4 * spec.dimension)) if spec.embeds_text else vectors.is_zero(vector)
-        cells = train_cells(accepted.where(~is_zero).select(vector.alias("vector")), spec.dimension, spec.settled_share)
-        tables.replace(cells.to_table(), self._cell_table)
-        placed = accepted.withColumn("cell", cells.assign(vector))
+        cells = train_cells(accepted.where(~is_zero).select(vector.alias("vector")), spec.dimension, spec.training)
+        placed = accepted.withColumn("cell", cells.assign(vector, spec.training.regions_visited))
+        tables.replace(calibrated(cells, _searchable(placed.where(~is_zero), spec)).to_table(), self._cell_table)
         return placed.unionByName(entries.where(DELETED), allowMissingColumns=True)
 
     def _with_cells(self, entries: DataFrame, spec: IndexSpec) -> DataFrame:
         if not spec.approximate:
             return entries
         cells = Cells.from_table(self.cells(), spec.dimension)
-        return entries.withColumn("cell", cells.assign(F.col(spec.vector_column)))
+        return entries.withColumn("cell", cells.assign(F.col(spec.vector_column), spec.training.regions_visited))
+
+    def _sync_quarantine(self, findings: DataFrame, rejected: int, spec: IndexSpec) -> None:
+        if not spec.embeds_text:
+            listed, found = self.quarantined(), _rejects(findings, spec, F.col(_DEFECT))
+            if listed.count() != rejected or not found.exceptAll(listed).isEmpty():
+                tables.replace(found, self._quarantine)
 
     def _replace_quarantine(self, inspected: DataFrame, spec: IndexSpec) -> None:
         if not spec.embeds_text:
@@ -247,6 +288,10 @@ def _inspected(rows: DataFrame, spec: IndexSpec) -> DataFrame:
     return marked.withColumn(DELETED, F.col(_DEFECT).isNotNull())
 
 
+def _searchable(entries: DataFrame, spec: IndexSpec) -> DataFrame:
+    return entries.select(spec.primary_key, spec.vector_column, "cell").toDF("entry", "vector", "cell")
+
+
 def _source_columns(entries: DataFrame, spec: IndexSpec) -> list[str]:
     derived = (*_DERIVED, spec.vector_column) if spec.embeds_text else _DERIVED
     return [column for column in entries.columns if column not in derived]

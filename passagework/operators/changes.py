@@ -32,7 +32,8 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str, watched: Sequence[s
     """
     if sorted(old.dtypes) != sorted(new.dtypes):
         raise ValueError(f"The snapshots have different columns: {old.dtypes} and {new.dtypes}")
-    return diff_fingerprints(with_fingerprints(old, watched), with_fingerprints(new, watched), key, watched)
+    compared = compare_fingerprints(with_fingerprints(old, watched), with_fingerprints(new, watched), key, watched)
+    return compared.where(F.col("change").isNotNull())
 
 
 def with_fingerprints(rows: DataFrame, watched: Sequence[str], ignored: Sequence[str] = ()) -> DataFrame:
@@ -45,16 +46,15 @@ def with_fingerprints(rows: DataFrame, watched: Sequence[str], ignored: Sequence
     return rows.withColumn(FINGERPRINTS, F.array(*map(fingerprint, groups)))
 
 
-def diff_fingerprints(old: DataFrame, new: DataFrame, key: str, watched: Sequence[str]) -> DataFrame:
-    """`diff_snapshots` for snapshots that already have their fingerprints."""
+def compare_fingerprints(old: DataFrame, new: DataFrame, key: str, watched: Sequence[str], *kept: str) -> DataFrame:
+    """`diff_snapshots` for snapshots with fingerprints, plus the unchanged keys and the `kept` columns of `new`."""
     before, after = F.col("_old"), F.col("_new")
-    change = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
+    change = F.when(before.isNull() & after.isNotNull(), "insert").when(before.isNotNull() & after.isNull(), "delete")
     flags = ((before[i] != after[i]).alias(f"{column}_changed") for i, column in enumerate(watched))
     return (
         old.select(key, F.col(FINGERPRINTS).alias("_old"))
-        .join(new.select(key, F.col(FINGERPRINTS).alias("_new")), key, "full")
-        .where(~before.eqNullSafe(after))
-        .select(key, change.alias("change"), *flags)
+        .join(new.select(key, F.col(FINGERPRINTS).alias("_new"), *kept), key, "full")
+        .select(key, change.when(before != after, "update").alias("change"), *flags, *kept)
     )
 
 

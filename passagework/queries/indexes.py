@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from passagework.functions import vectors
 from passagework.index.corpus import with_embedding
-from passagework.index.spec import IndexSpec
+from passagework.index.spec import CellTraining, IndexSpec
 from passagework.index.vector_index import VectorIndex, describe_indexes, list_indexes
 from passagework.operators.audit import audit, index_source_rules
 from passagework.operators.changes import diff_snapshots, is_delete
@@ -117,7 +117,7 @@ def index_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_train_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell of every non-zero passage vector, and its distance from that cell's centre."""
-    index = passage_index(spark, data_dir, dataclasses.replace(BY_CELL, settled_share=0.96))
+    index = passage_index(spark, data_dir, dataclasses.replace(BY_CELL, training=CellTraining(settled_share=0.96)))
     gaps = F.zip_with("embedding", "centre", lambda value, centre: value / F.col("norm") - centre)
     members = index.entries().where("norm > 0").join(index.cells(), "cell")
     return members.select("id", "cell", vectors.norm(gaps).alias("distance"))

@@ -54,14 +54,14 @@ class KeyedTable:
         """The current rows."""
         return self._with_deleted().where(~F.col(DELETED)).drop(DELETED)
 
+    def stored_versions(self, changes: DataFrame) -> DataFrame:
+        """The key and version of each stored row, deleted or not, that has a version and a key of `changes`."""
+        versions = self._with_deleted().select(self.key, self.version).where(F.col(self.version).isNotNull())
+        return versions.join(changes.select(self.key), self.key, "left_semi")
+
     def without_stale(self, changes: DataFrame) -> DataFrame:
         """Leave out the changes that are older than the stored version of their key."""
-        stored = (
-            self._with_deleted()
-            .where(F.col(self.version).isNotNull())
-            .join(changes.select(self.key), self.key, "left_semi")
-            .select(F.col(self.key).alias("_stored_key"), F.col(self.version).alias("_stored_version"))
-        )
+        stored = self.stored_versions(changes).toDF("_stored_key", "_stored_version")
         same_key = F.col("_stored_key") == F.col(self.key)
         return changes.join(stored, same_key & (F.col("_stored_version") > F.col(self.version)), "left_anti")
 

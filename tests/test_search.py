@@ -187,3 +187,12 @@ def test_the_recall_report_predicts_what_a_search_finds(clustered, queries):
     truth = {(query, key) for query, _, key, _ in exhaustive(3)}
     assert report[2].recall == pytest.approx(len(found & truth) / len(truth)) and report[2].scanned < 0.5
     assert report[1000][1:] == (len(QUERIES), 1.0, 1.0)
+
+
+def test_a_question_gets_the_same_hits_alone_and_in_a_batch(clustered, queries):
+    def hits(asked):
+        return clustered.search(asked, "q", 3, vector="vector", effort=Effort(recall=0.6)).collect()
+
+    together = hits(queries)
+    for query in sorted({hit.q for hit in together})[:2]:
+        assert_same_rows(hits(queries.where(F.col("q") == query)), [hit for hit in together if hit.q == query])

@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 
 from passagework.index import cells
 from passagework.index.approximate import Effort
-from passagework.index.centres import FLAT_LIMIT, CentreFinder, closest
+from passagework.index.centres import CentreFinder, closest
 from passagework.index.corpus import with_embedding
-from passagework.index.spec import IndexSpec
+from passagework.index.spec import CellTraining, IndexSpec
 from passagework.index.vector_index import VectorIndex, list_indexes
 from passagework.models.lexical import HashingEmbedder
 from passagework.sources import tables
@@ -125,11 +125,10 @@ def test_a_drop_leaves_only_the_source_table(spark, schema):
     assert [table.name for table in spark.catalog.listTables(schema) if not table.isTemporary] == ["source"]
 
 
-def test_cells_trained_from_a_warm_up_sample_still_fit_all_vectors(spark, monkeypatch):
-    monkeypatch.setattr(cells, "_WARM_UP_PER_CELL", 8)
+def test_cells_trained_from_a_warm_up_sample_still_fit_all_vectors(spark):
     points = np.random.default_rng(5).normal(size=(2500, 3)).astype(np.float32)
     stored = materialize(from_rows(spark, [(point,) for point in points], "vector array<float>"), "points")
-    trained = cells.train_cells(stored, 3, settled=0.96)
+    trained = cells.train_cells(stored, 3, CellTraining(settled_share=0.96, warm_up_per_cell=8))
 
     units = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
     own, nearest = (
@@ -142,8 +141,41 @@ def test_cells_trained_from_a_warm_up_sample_still_fit_all_vectors(spark, monkey
 def test_very_many_centres_are_searched_by_region_with_little_loss():
     rng = np.random.default_rng(6)
     subjects = rng.normal(size=(200, 32))
-    centres, points = (subjects[rng.integers(200, size=n)] + rng.normal(size=(n, 32)) for n in (2 * FLAT_LIMIT, 2000))
-    finder = CentreFinder(centres)
+    centres, points = (subjects[rng.integers(200, size=n)] + rng.normal(size=(n, 32)) for n in (8192, 2000))
+    finder = CentreFinder(centres, regions_visited=12)
     assert len(finder.regions) > 50
     assert np.mean(finder.nearest(points) == closest(points, centres, 1).ravel()) >= 0.95
     np.testing.assert_array_equal(finder.nearest(points[::-7]), finder.nearest(points)[::-7])
+
+
+def test_thousands_of_cells_of_unclustered_vectors_are_assigned_exactly(spark):
+    rows = materialize(spark.range(20_000).select(F.array(*map(F.randn, range(0, 1600, 100))).alias("vector")), "noise")
+    trained = cells.train_cells(rows, 16, CellTraining(count=5000, settled_share=0.96))
+    points, homes = map(np.array, zip(*rows.withColumn("cell", trained.assign(F.col("vector"))).collect()))
+    nearest = closest(points / np.linalg.norm(points, axis=1, keepdims=True), trained.centres, 1).ravel()
+    assert trained.count == 5000 and (nearest == homes).mean() >= 0.95
+    for refused in (CellTraining(max_centre_bytes=100), CellTraining(settled_share=1.0, max_passes=1)):
+        with pytest.raises(ValueError, match="exceed max_centre_bytes|not settled"):
+            cells.train_cells(rows, 16, refused)
+
+
+def test_no_older_change_undoes_a_sync(spark, schema):
+    index = VectorIndex(spark, f"{schema}.index").create(BY_VECTOR, vectors(spark))
+    index.follow(writes(spark, (1, 9, "insert", [1.0, 0.0]), (2, 9, "insert", [1.0, 0.0]), (3, 9, "delete", None)))
+    index.sync(vectors(spark, (2, [2.0, 0.0]), (3, [3.0, 0.0])))
+    index.follow(writes(spark, *((key, 3, "update", [0.0, 1.0]) for key in (1, 2, 3))))
+    assert_same_rows(index.entries().select("id", "vector"), [(2, [2.0, 0.0]), (3, [3.0, 0.0])])
+
+
+def test_a_refused_rebuild_and_an_idle_sync_touch_nothing(spark, schema):
+    def stored_files():
+        names = [table.name for table in spark.catalog.listTables(schema) if not table.isTemporary]
+        return {file for name in names for file in tables.read(spark, f"{schema}.{name}").inputFiles()}
+
+    source = vectors(spark, (1, [1.0, 0.0]), (2, None))
+    index = VectorIndex(spark, f"{schema}.index").create(BY_VECTOR, source)
+    before = stored_files()
+    for action in ("rebuild", "sync"):
+        with pytest.raises(ValueError, match="no primary key"):
+            index.ensure(BY_VECTOR, source.union(source), if_exists=action)
+    assert index.sync(source).isEmpty() and stored_files() == before and index.entries().count() == 1
