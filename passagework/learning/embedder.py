@@ -1,9 +1,11 @@
 """An embedder learned from a corpus by latent semantic analysis (Deerwester et al., 1990).
 
 The leading directions of the TF-IDF matrix are found by randomised subspace iteration (Halko et al.,
-2011). Each pass reads the corpus once and brings back one vocabulary-sized matrix.
+2011). Each pass reads the corpus once and brings back one matrix with a row per term slot. All terms
+are hashed into a fixed number of slots, so the model is bounded and yet no term is left out.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -32,11 +34,12 @@ class LatentEmbedder(Embedder):
 
     path: str
     dimension: int
+    slots: int
 
     def open(self):
         system, folder = open_in_task(self.path)
         stored = pq.read_table(folder, filesystem=system)
-        vocabulary = _Vocabulary(stored["term"].to_pylist(), stored["idf"].to_numpy())
+        vocabulary = _Vocabulary(self.slots, stored["slot"].to_numpy(), stored["idf"].to_numpy())
         term_vectors = to_matrix(stored["vector"], self.dimension)
 
         def embed(texts: list[str]) -> np.ndarray:
@@ -49,45 +52,46 @@ class LatentEmbedder(Embedder):
 
 
 def train_embedder(
-    corpus: DataFrame, text: str, path: str, dimension: int = 64, max_terms: int = 100_000, passes: int = 2
+    corpus: DataFrame, text: str, path: str, dimension: int = 64, slots: int = 1 << 17, passes: int = 2
 ) -> LatentEmbedder:
-    """Learn vectors for the `max_terms` most widespread terms, and save them to a new folder."""
+    """Learn a vector for every one of the `slots` that a term of the corpus falls in, and save them to a new folder."""
     spark = corpus.sparkSession
     texts = spread_for_reuse(corpus.select(F.col(text).alias("text")).dropna())
-    holders = texts.select(F.explode(F.array_distinct(tokens(texts.text))).alias("term")).groupBy("term").count()
-    common = holders.where("count > 1").orderBy(F.desc("count"), "term").limit(max_terms).toArrow()
-    terms, idf = common["term"].to_pylist(), np.log((1 + texts.count()) / common["count"].to_numpy())
+    hashed = F.array_distinct(F.transform(tokens(texts.text), lambda term: F.crc32(term) % slots))
+    holders = texts.select(F.explode(hashed).alias("slot")).groupBy("slot").count().toArrow().sort_by("slot")
+    used, idf = holders["slot"].to_numpy(), np.log((1 + texts.count()) / holders["count"].to_numpy())
 
-    term_vectors = np.zeros((len(terms), dimension), np.float32)
-    if terms:
-        basis = np.random.default_rng(0).standard_normal((len(terms), dimension + _EXTRA_DIRECTIONS))
+    term_vectors = np.zeros((len(used), dimension), np.float32)
+    if len(used):
+        basis = np.random.default_rng(0).standard_normal((len(used), dimension + _EXTRA_DIRECTIONS))
         for _ in range(passes):
-            basis = np.linalg.svd(_gram_product(texts, terms, idf, basis), full_matrices=False).U
+            basis = np.linalg.svd(_gram_product(texts, (slots, used, idf), basis), full_matrices=False).U
         term_vectors[:, : basis.shape[1]] = basis[:, :dimension]
 
-    model = pa.table({"term": common["term"], "idf": idf, "vector": to_lists(term_vectors)})
-    spark.createDataFrame(model).write.parquet(path)
-    return LatentEmbedder(qualified(spark, path), dimension)
+    spark.createDataFrame(pa.table({"slot": used, "idf": idf, "vector": to_lists(term_vectors)})).write.parquet(path)
+    return LatentEmbedder(qualified(spark, path), dimension, slots)
 
 
 class _Vocabulary:
-    def __init__(self, terms: list[str], idf: np.ndarray):
-        self.positions = {term: position for position, term in enumerate(terms)}
+    def __init__(self, slots: int, used: np.ndarray, idf: np.ndarray):
+        self.positions = np.full(slots, -1)
+        self.positions[used] = np.arange(len(used))
         self.idf, self.tokenizer = idf, Tokenizer()
 
     def weigh(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The texts' TF-IDF matrix, with rows of unit length, as sorted rows, term positions and weights."""
-        found, width = self.tokenizer.lower_case_tokens(texts), max(len(self.positions), 1)
-        positions = np.array([self.positions.get(token, -1) for token in found.distinct], int)[found.which]
+        found, width = self.tokenizer.lower_case_tokens(texts), max(len(self.idf), 1)
+        hashes = np.array([zlib.crc32(token.encode()) for token in found.distinct], int)
+        positions = self.positions[hashes % len(self.positions)][found.which]
         cells, counts = np.unique((found.row * width + positions)[positions >= 0], return_counts=True)
         rows, terms = np.divmod(cells, width)
         weights = (1 + np.log(counts)) * self.idf[terms]
         return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
-def _gram_product(texts: DataFrame, terms: list[str], idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _gram_product(texts: DataFrame, known_terms: tuple, basis: np.ndarray) -> np.ndarray:
     """XᵀX times the basis, where X is the TF-IDF matrix of the texts."""
-    shared = texts.sparkSession.sparkContext.broadcast((terms, idf, basis.astype(np.float32)))
+    shared = texts.sparkSession.sparkContext.broadcast((*known_terms, basis.astype(np.float32)))
 
     def task_product(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         *known, directions = shared.value

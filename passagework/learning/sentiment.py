@@ -1,24 +1,24 @@
 """A text classifier that replaces one model call per row with a few additions.
 
 It is naive Bayes over the presence of tokens: a model of bounded size that is trained by counting,
-without iterations. Tokens that training never saw twice are ignored.
+without iterations. All tokens are hashed into a fixed number of slots, so none is left out.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.text import tokens
 from passagework.sources.scratch import materialize
 
-_MAX_TERMS = 1 << 18
 
-
-def train_classifier(examples: DataFrame, text: str, label: str, labels: Sequence[str], path: str) -> None:
+def train_classifier(
+    examples: DataFrame, text: str, label: str, labels: Sequence[str], path: str, slots: int = 1 << 18
+) -> None:
     """Learn from the rows that have a text and one of `labels`, and save the model to a new folder."""
     usable = examples.where(F.col(text).isNotNull() & F.col(label).isin(*labels))
     classes = F.array_position(F.lit(list(labels)), F.col(label)) - 1
@@ -27,7 +27,8 @@ def train_classifier(examples: DataFrame, text: str, label: str, labels: Sequenc
     training = usable.select(F.array_distinct(tokens(F.col(text))).alias("_tokens"), classes.alias("_class"))
     training = materialize(training.union(placeholders), "examples")
     stages = [
-        CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=_MAX_TERMS, minDF=2, binary=True),
+        SQLTransformer(statement=f"SELECT *, transform(_tokens, t -> hex(crc32(t) % {slots})) AS _slots FROM __THIS__"),
+        CountVectorizer(inputCol="_slots", outputCol="_features", vocabSize=slots, binary=True),
         NaiveBayes(
             featuresCol="_features",
             labelCol="_class",

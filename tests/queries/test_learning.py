@@ -4,7 +4,10 @@ from collections import defaultdict
 
 import numpy as np
 
+from passagework.learning.embedder import train_embedder
+from passagework.learning.sentiment import classify, train_classifier
 from passagework.queries import learning
+from passagework.sources.tables import from_rows
 from tests.brute_force import share_ranked_higher
 from tests.support import assert_same_rows
 
@@ -67,3 +70,13 @@ def test_learn_embedder(spark, data):
         _, documents = np.unique([passages[i].pdf_name for i in named], return_inverse=True)
         cosines, same = units @ units.T, documents[:, None] == documents
         assert share_ranked_higher(cosines[np.triu(same, 1)], cosines[np.triu(~same, 1)]) >= 0.8
+
+
+def test_a_rare_term_counts_even_with_more_terms_than_slots(spark, tmp_path):
+    texts = [(f"common{at % 300} common{at % 7}", "usual") for at in range(900)] + [("unique", "odd")]
+    rows = from_rows(spark, texts + [("", "odd")] * 800, "text string, label string")
+    [vector] = train_embedder(rows, "text", str(tmp_path / "embedder"), slots=256).open()(["unique"])
+    assert np.linalg.norm(vector) > 0.99
+    train_classifier(rows, "text", "label", ["usual", "odd"], str(tmp_path / "classifier"), slots=256)
+    asked = from_rows(spark, [("unique",), ("",)], "text string")
+    assert_same_rows(classify(asked, "text", str(tmp_path / "classifier")), [("unique", "odd"), ("", "usual")])
