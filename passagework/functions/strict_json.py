@@ -5,6 +5,10 @@ These builders go through Spark's VARIANT type instead and check every value's o
 return SQL text, so one definition serves both DataFrames and the bodies of SQL functions.
 """
 
+import json
+from datetime import date
+
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from passagework.functions.sql_text import sql_literal
@@ -21,12 +25,14 @@ _JSON_KINDS = {
 }
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _END_MARK = "end of the JSON text"
+# Spark's parser refuses a string of more characters than this.
+LONGEST_STRING = 20_000_000
 
 
 def embedded_json(text: str, opener: str) -> str:
     """The VARIANT that starts at the first `opener` in `text`, whatever surrounds it; else null."""
     from_opener = sql_literal("(?s)\\" + opener + ".*")
-    return f"try_parse_json(regexp_extract({text}, {from_opener}, 0))"
+    return _parsed(f"regexp_extract({text}, {from_opener}, 0)")
 
 
 def whole_json(text: str) -> str:
@@ -34,7 +40,7 @@ def whole_json(text: str) -> str:
 
     The parser ignores what follows a value, so the text is parsed as the head of a two-item array.
     """
-    pair = f"""try_cast(try_parse_json(concat('[', {text}, ',"{_END_MARK}"]')) AS ARRAY<VARIANT>)"""
+    pair = _items(_parsed(f"""concat('[', {text}, ',"{_END_MARK}"]')"""))
     intact = f"size(pair) = 2 AND try_cast(get(pair, 1) AS STRING) = '{_END_MARK}'"
     return bind("pair", pair, f"CASE WHEN {intact} THEN pair[0] END")
 
@@ -74,6 +80,40 @@ def conforms(variant: str, declared: T.DataType, depth: int = 0) -> str:
     return f"(coalesce({fits}, false) OR {variant} IS NULL OR is_variant_null({variant}))"
 
 
+def read_in_task(content: bytes, declared: T.DataType) -> object:
+    """One JSON value as the declared type, without Spark's size limits; None unless it parses and `conforms`."""
+    try:
+        return _checked(json.loads(content.decode(), parse_constant=int), declared)
+    except (ValueError, RecursionError):
+        return None
+
+
+def _checked(value: object, declared: T.DataType) -> object:
+    match value, declared:
+        case None, _:
+            return None
+        case list(), T.ArrayType():
+            return [_checked(item, declared.elementType) for item in value]
+        case dict(), T.StructType():
+            return {field.name: _checked(value.get(field.name), field.dataType) for field in declared}
+        case (str(), T.StringType()) | (bool(), T.BooleanType()):
+            return value
+        case str(), T.DateType() if date.fromisoformat(value).isoformat() == value:
+            return date.fromisoformat(value)
+        case int(), T.IntegerType() | T.LongType() if not isinstance(value, bool):
+            if max(value, ~value).bit_length() < (64 if declared == T.LongType() else 32):
+                return value
+        case int() | float(), T.FloatType() | T.DoubleType() if not isinstance(value, bool):
+            return float(value)
+    raise ValueError(f"A value is no {declared.simpleString()}")
+
+
+def _parsed(text: str) -> str:
+    """JSON that repeats a key is valid, and the last value counts. Spark agrees only under this session setting."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return f"try_parse_json({text})"
+
+
 def _items(variant: str) -> str:
     return f"try_cast({variant} AS ARRAY<VARIANT>)"
 

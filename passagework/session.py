@@ -13,8 +13,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A reply that repeats a JSON key is still valid JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
