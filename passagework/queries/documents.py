@@ -1,8 +1,11 @@
 """Reading, cleaning, chunking and keying documents."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passagework.models.subwords import SentencePieceCounter
 from passagework.operators import documents
 from passagework.operators.audit import token_budget
 from passagework.operators.chunking import SentenceChunker, chunk
@@ -66,6 +69,13 @@ def chunk_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunk(spread(texts, "doc_id"), SentenceChunker(), "content", size_column="tokens")
 
 
+def chunk_model_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same chunking, counted in the subword tokens of a model whose vocabulary lies in `TOKENIZER_DIR`."""
+    counter = SentencePieceCounter(f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/piece_bpe_32k.model")
+    texts = load(spark, data_dir, "documents").select("doc_id", F.col("text").alias("content"))
+    return chunk(spread(texts, "doc_id"), SentenceChunker(counter=counter), "content", size_column="tokens")
+
+
 def chunk_token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether its passages fit a budget of 500 tokens."""
     return token_budget(spread(load(spark, data_dir, "passages"), "id"), "pdf_name", "content", budget=500)

@@ -1,5 +1,9 @@
 """The chunking and keying queries against plain loops."""
 
+import os
+
+import sentencepiece
+
 from passagework.queries import documents as queries
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -40,3 +44,10 @@ def test_assign_identity(spark, data):
     assert len({row.id for row in rows}) == len(rows)
     highest = max(passage.id for passage in data.passages)
     assert all(row.id > highest for row in rows)
+
+
+def test_every_chunk_fits_the_window_of_the_model(spark, data):
+    model = sentencepiece.SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    chunks = queries.chunk_model_tokens(spark, data.folder).collect()
+    assert {row.doc_id for row in chunks} == {doc.doc_id for doc in data.documents if (doc.text or "").strip()}
+    assert all(row.tokens == len(model.encode(row.content)) <= 500 for row in chunks)
