@@ -84,7 +84,7 @@ def rag_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate, recall and MRR of team-scoped search against people's ratings, before and after reranking."""
     known = load(spark, data_dir, "passages").select(F.col("id").alias("passage_id"))
     relevant = relevant_pairs(load(spark, data_dir, "judgments")).join(known, "passage_id", "left_semi")
-    log = load(spark, data_dir, "question_log").fillna({"question": ""})
+    log = load(spark, data_dir, "question_log").join(relevant, "question_id", "left_semi").fillna({"question": ""})
     retriever = Retriever(fetch=10, keep=10, vector="embedding", scope="dept")
     hits = retriever.retrieve(passage_vectors(spark, data_dir), log, "question_id")
     stages = {"search": "search_rank", "reranked": "rank"}

@@ -2,11 +2,12 @@
 
 import re
 from collections import Counter, defaultdict
+from functools import partial
 
 from passagework.queries import documents, model_functions, reviews, with_shared_sql
 from tests import brute_force
 from tests.brute_force import embedded_json, json_field
-from tests.support import assert_same_rows
+from tests.support import EchoModel, assert_same_rows
 
 WEIGHTS = dict.fromkeys("great tasty fresh perfect love".split(), 1) | dict.fromkeys(
     "stale broken awful late leaking".split(), -1
@@ -128,3 +129,13 @@ def test_clean_text_with_model_only_drops_lines(spark, data):
         assert not row.text or all(line in remaining for line in row.text.split("\n"))
         assert row.removed_chars == len(pages[row[:2]]) - len(row.text)
     assert any(row.removed_chars for row in rows)
+
+
+def test_each_rewrite_is_the_reply_to_the_prompt_of_its_own_review(spark, sample, monkeypatch):
+    monkeypatch.setattr(model_functions, "_with_call", partial(model_functions._with_call, model=EchoModel()))
+    for query, instruction in (
+        (model_functions.ai_fix_grammar, "Correct the grammar of the text. Reply with the text only."),
+        (model_functions.ai_translate, "Translate the text into the language fr. Reply with the translation only."),
+    ):
+        rows = query(spark, sample.folder).dropna(subset="review").collect()
+        assert rows and all(reply == f"[{instruction}\n\nText:\n{review}]" for _, review, reply in rows)

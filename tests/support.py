@@ -164,3 +164,11 @@ class FixedModel(ChatModel):
 
     def open(self):
         return lambda request: self.reply
+
+
+@dataclass(frozen=True)
+class EchoModel(ChatModel):
+    """Replies with the prompt, in brackets."""
+
+    def open(self):
+        return lambda request: f"[{request.prompt}]"
