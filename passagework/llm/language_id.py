@@ -19,8 +19,7 @@ from passagework.llm.columns import named, packed, text_of, unpack
 from passagework.llm.piece_encoding import MARKER
 from passagework.llm.piece_lattice import Lattice, Vocabulary
 from passagework.operators.matrix_sums import sum_over_tasks
-from passagework.operators.partitioning import MIB, parallelism, spread
-from passagework.sources.scratch import materialize
+from passagework.operators.partitioning import MIB, materialize_compactly, spread
 from passagework.sources.tables import from_rows
 
 UNDETERMINED = "und"
@@ -73,8 +72,7 @@ def train(
     rates = F.broadcast(from_rows(docs.sparkSession, rates, "lang string, language bigint, rate double"))
     sample = labelled.join(rates, "lang").where(F.col("draw") <= F.col("rate")).select("language", "text").distinct()
     words = spread(sample).mapInArrow(_count_words, "language bigint, word string, occurrences double")
-    words = words.repartition(parallelism(docs), "word").groupBy("language", "word").sum("occurrences")
-    words = materialize(words.toDF("language", "word", "occurrences"), "language-words")
+    words = materialize_compactly(words.groupBy("language", "word").sum("occurrences").toDF(*words.columns), "words")
 
     languages = tuple(language for language, _ in sizes)
     model = LanguageModel(languages, vocabulary, np.zeros((len(vocabulary.is_piece), len(languages)), np.float32))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from passagework.functions.sql_text import sql_name
 from passagework.llm.columns import ASCII_SPACE, named, packed, text_of, unpack
-from passagework.operators.partitioning import computed_once, spread
+from passagework.operators.partitioning import MIB, computed_once, materialize_compactly, spread, task_count
 from passagework.sources import tables
 from passagework.sources.scratch import materialize, materialize_outcome, new_schema
 
@@ -85,7 +85,7 @@ class LineIndex:
 
     def _dropped(self, lines: DataFrame) -> DataFrame:
         """The `positions` of the repeated lines of each `document` that has any."""
-        repeated = materialize(self._repeated(self._merged(self.runs())), "repeated-lines")
+        repeated = materialize_compactly(self._repeated(self._merged(self.runs())), "repeated-lines")
         found = lines.join(repeated, "hash", "left_semi")
         return found.groupBy("document").agg(F.collect_set("position").alias("positions"))
 
@@ -121,16 +121,17 @@ def drop_repeated_lines(
     line and stays as it is. The documents pass through a scratch index in `batches` batches, which
     bounds the size of each shuffle and does not change the result.
     """
+    spark = docs.sparkSession
 
     def find_dropped() -> DataFrame:
-        index = LineIndex(docs.sparkSession, new_schema(docs.sparkSession), min_documents)
         lines = _hashed_lines(docs, id_column, text_column)
         lines = materialize(lines.withColumn("batch", F.pmod(F.xxhash64("document.id"), batches)), "lines", "batch")
+        index = LineIndex(spark, new_schema(spark), min_documents, buckets=task_count(lines, 8 * MIB))
         for batch in range(batches):
             index._add_lines(lines.where(F.col("batch") == batch), batch)
         return index._dropped(lines)
 
-    return _without(docs, materialize_outcome(docs.sparkSession, "dropped-lines", find_dropped), id_column, text_column)
+    return _without(docs, materialize_outcome(spark, "dropped-lines", find_dropped), id_column, text_column)
 
 
 def line_key(line: Column) -> Column:

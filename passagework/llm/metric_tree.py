@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from passagework.llm.batches import as_lists
 from passagework.llm.columns import named
 from passagework.llm.metric_pages import NO_SCORE, Slots, Sphere, best_first, bulk_load, nearest, squared_lengths
+from passagework.operators.partitioning import materialize_compactly
 from passagework.operators.ranking import top_k
 from passagework.sources.scratch import materialize
 from passagework.sources.tables import from_rows
@@ -142,7 +143,7 @@ class MetricTree:
         if self.shards:
             asked, depth = _usable(queries, id_column, vector_column), k + exclude_self
             at_home = self._visit(asked.withColumn("floor", F.lit(None).cast("bigint")), depth, block_size, home=True)
-            at_home = materialize(top_k(at_home, ["query_id"], order, depth), "nearest-cell")
+            at_home = materialize_compactly(top_k(at_home, ["query_id"], order, depth), "nearest-cell")
             floors = at_home.where(F.col("rank") == depth).selectExpr("query_id AS id", "score AS floor")
             elsewhere = self._visit(asked.join(floors, "id", "left"), depth, block_size, home=False)
             hits = at_home.drop("rank").unionByName(elsewhere)
@@ -186,7 +187,8 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     given = rows.select(named(id_column).cast("bigint"), named(vector_column).cast("array<bigint>"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     sound = given.toDF("id", "vector").where(F.col("id").isNotNull() & (square <= _LONGEST_SQUARED))
-    return materialize(sound.groupBy("id").agg(F.max("vector").alias("vector")).withColumn("square", square), "vectors")
+    unique = sound.groupBy("id").agg(F.max("vector").alias("vector"))
+    return materialize_compactly(unique.withColumn("square", square), "vectors")
 
 
 def _for_each(rows: DataFrame, part: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework.llm.columns import named, packed, unpack
+from passagework.operators.partitioning import materialize_compactly
 from passagework.operators.ranking import rank_all
-from passagework.sources.scratch import materialize
 
 # A source's queue is cut into at least 2 ** 8 stretches, and into more if one could exceed this many rows.
 _MIN_STRETCH_BITS, _STRETCH_ROWS = 8, 50_000
@@ -25,7 +25,7 @@ _MIN_STRETCH_BITS, _STRETCH_ROWS = 8, 50_000
 
 def repeating_schedule(docs: DataFrame, patterns: list[list[float]], source_column: str = "source") -> DataFrame:
     """A schedule that deals `patterns` out in turn to the sources of `docs`, by code point and with null last."""
-    sources = materialize(docs.select(named(source_column).alias("source")).distinct(), "sources")
+    sources = materialize_compactly(docs.select(named(source_column).alias("source")).distinct(), "sources")
     ranked = rank_all(sources.withColumn("all", F.lit(0)), "all", [F.asc_nulls_last("source")])
     choices = F.array(*(F.lit([float(weight) for weight in pattern]) for pattern in patterns))
     return ranked.select("source", F.get(choices, (F.col("rank") - 1) % len(patterns)).alias("weights"))
@@ -65,10 +65,11 @@ class Curriculum:
         bits = max(_MIN_STRETCH_BITS, (docs.count() // _STRETCH_ROWS).bit_length())
         self._rows = self._rows.withColumn("stretch", F.shiftright("draw", 64 - bits))
         sizes = self._rows.groupBy("source", "stretch").agg(F.sum("size").alias("stretch_size"))
-        sizes = materialize(sizes, "stretch-sizes")
-        self._sources = materialize(_with_targets(sizes, schedule, budget, max_epochs), "targets")
+        sizes = materialize_compactly(sizes, "stretch-sizes")
+        self._sources = materialize_compactly(_with_targets(sizes, schedule, budget, max_epochs), "targets")
         start = _sum_before("stretch_size", Window.partitionBy("source").orderBy("stretch")).alias("stretch_start")
-        self._stretches = materialize(sizes.select("source", "stretch", start).join(self._sources, "source"), "queues")
+        stretches = sizes.select("source", "stretch", start).join(self._sources, "source")
+        self._stretches = materialize_compactly(stretches, "queues")
 
     def targets(self) -> DataFrame:
         """`(source, source_size, target)` for every source that has documents."""
@@ -114,7 +115,7 @@ def _integrated(schedule: DataFrame) -> DataFrame:
 def _with_targets(sizes: DataFrame, schedule: DataFrame, budget: float, max_epochs: float) -> DataFrame:
     """Raise the tokens per unit of weight until the sources that are not exhausted make up the budget."""
     sources = sizes.groupBy("source").agg(F.sum("stretch_size").alias("source_size"))
-    sources = materialize(sources.join(_integrated(schedule), "source", "left"), "sources")
+    sources = materialize_compactly(sources.join(_integrated(schedule), "source", "left"), "sources")
     weight, supply = F.coalesce(F.element_at("areas", -1), F.lit(0.0)), F.col("source_size") * float(max_epochs)
     level = 0.0
     while True:

@@ -23,7 +23,7 @@ from passagework.functions.batched import batched_udf
 from passagework.llm.batches import as_bytes
 from passagework.llm.columns import named, text_of
 from passagework.llm.fitting import minimize, sigmoid, softplus
-from passagework.operators.partitioning import spread
+from passagework.operators.partitioning import materialize_compactly, spread
 from passagework.operators.ranking import top_k
 from passagework.sources.scratch import materialize
 
@@ -239,7 +239,7 @@ def _surest(views: DataFrame, models: dict[str, ViewModel], quota: int, good: fl
     ranked = top_k(votes, ["teacher", "label"], [F.desc(F.round(F.abs("odds"), 9)), F.xxhash64("doc_id"), "key"], quota)
     share = F.when(F.col("label") == 1, good).otherwise(1 - good)
     ranked = ranked.where(F.col("rank") <= F.ceil(share * quota))
-    return materialize(ranked.select("key", "teacher", "label", "rank"), "pseudo-labels")
+    return materialize_compactly(ranked.select("key", "teacher", "label", "rank"), "pseudo-labels")
 
 
 def _fetch(views: DataFrame, chosen: DataFrame) -> pa.Table:

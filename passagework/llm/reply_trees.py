@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from passagework.llm.chat_template import CLOSE, escaped, header
 from passagework.llm.columns import text_of
+from passagework.operators.partitioning import materialize_compactly
 from passagework.operators.ranking import top_k
-from passagework.sources.scratch import materialize
 
 
 def as_thread(turns: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def format_branches(messages: DataFrame, branches: int = 1, trained_roles: Seque
     leaves = rooted.join(nodes.select(F.col("parent").alias("node")).distinct(), "node", "left_anti").select(
         F.col("node.conv_id"), "node", (F.col("total") / F.col("n_turns")).alias("score"), "n_turns"
     )
-    chosen = materialize(top_k(leaves, ["conv_id"], [F.desc("score"), F.desc("n_turns"), "node"], branches), "branches")
+    best = top_k(leaves, ["conv_id"], [F.desc("score"), F.desc("n_turns"), "node"], branches)
+    chosen = materialize_compactly(best, "branches")
     texts = _formatted(_paths(chosen, jumps).join(nodes.select("node", "role", "text"), "node"), trained_roles)
     return texts.join(chosen.withColumnRenamed("node", "leaf"), "leaf").select(
         "conv_id", "rank", F.col("leaf.id").alias("leaf_id"), "score", "n_turns", "formatted", "loss_mask"
@@ -65,7 +66,8 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
         text_of("text").alias("text"),
         F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
     )
-    return materialize(top_k(nodes, ["node"], [F.desc("score"), "role", "text", "parent"], 1).drop("rank"), "messages")
+    best = top_k(nodes, ["node"], [F.desc("score"), "role", "text", "parent"], 1)
+    return materialize_compactly(best.drop("rank"), "messages")
 
 
 def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
@@ -82,7 +84,8 @@ def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
             "total + coalesce(more_total, 0) AS total",
             "n_turns + coalesce(more_turns, 0) AS n_turns",
         )
-        state, before = materialize(state.where(F.col("above").isNull()).unionByName(climbed), "ancestors"), left
+        state = materialize_compactly(state.where(F.col("above").isNull()).unionByName(climbed), "ancestors")
+        before = left
     return jumps, state.where(F.col("above").isNull())
 
 
