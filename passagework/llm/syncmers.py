@@ -11,17 +11,17 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-from passagework.functions.batched import batched_udf
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 _ODD = np.uint32(0x9E3779B1)
 _OUTSIDE = np.uint32(0xFFFFFFFF)
 # In a fingerprint, an anchor is its distance from the one before and its hash.
 _STORED = np.dtype([("gap", "u1"), ("hash", "<u4")])
-_ROWS_AT_ONCE = 256
 
 
 class Anchors(NamedTuple):
@@ -148,7 +148,11 @@ def _by_hash(anchors: Anchors) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _applied(function, returns: str, *columns: Column) -> Column:
-    def on_rows(*values: list) -> list:
-        return [None if None in row else function(*row) for row in zip(*values)]
+    """A plain Arrow UDF, so that several in one projection share a Python worker; it is never evaluated twice."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def on_rows(*arrays: pa.Array) -> pa.Array:
+        rows = ([value.as_py() for value in row] for row in zip(*arrays))
+        return pa.array((None if None in row else function(*row) for row in rows), arrow_type)
 
-    return batched_udf(lambda: on_rows, returns, _ROWS_AT_ONCE)(*columns)
+    return F.arrow_udf(on_rows, returns).asNondeterministic()(*columns)
