@@ -106,7 +106,9 @@ class LineIndex:
 
     def _write(self, counts: DataFrame, first: int, last: int, level: int) -> Run:
         table = f"{self.schema}.lines_in_{self.min_documents}_batches_{first}_to_{last}_level_{level}"
-        counts.write.format("parquet").bucketBy(self.buckets, "hash").sortBy("hash").saveAsTable(sql_name(table))
+        # Each task writes a file for every bucket that it holds, so there must be few even if a join dealt them anew.
+        writer = counts.coalesce(self.buckets).write.format("parquet")
+        writer.bucketBy(self.buckets, "hash").sortBy("hash").saveAsTable(sql_name(table))
         self._written.add(table)
         return Run(first, last, level, table)
 
