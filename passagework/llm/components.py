@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passagework.sources.scratch import materialize
+from passagework.operators.partitioning import materialize_compactly
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,14 +15,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     and every other link moves to the nodes that its ends point to (Liu and Tarjan, 2019). Links
     never multiply, a chain halves in each round, and a hub's links are never gathered in one task.
     """
-    links = materialize(_ordered(links, *map(F.col, links.columns), F.lit(True)), "links")
+    links = materialize_compactly(_ordered(links, *map(F.col, links.columns), F.lit(True)), "links")
     while not links.where("moved").isEmpty():
-        pointers = links.groupBy("high").agg(F.min("low"))
+        pointers = materialize_compactly(links.groupBy("high").agg(F.min("low").alias("low")), "pointers")
         ends = links.join(pointers.toDF("high", "own"), "high").join(pointers.toDF("low", "next"), "low", "left")
         is_pointer = F.col("low") == F.col("own")
         start = F.when(is_pointer, F.col("high")).otherwise(F.col("own"))
         moved = ~is_pointer | F.col("next").isNotNull()
-        links = materialize(_ordered(ends, start, F.coalesce("next", "low"), moved), "links")
+        links = materialize_compactly(_ordered(ends, start, F.coalesce("next", "low"), moved), "links")
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

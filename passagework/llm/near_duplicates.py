@@ -22,7 +22,7 @@ from passagework.llm.batches import as_bytes, equal_runs, stretches, whole_group
 from passagework.llm.columns import named, packed, text_of, unpack
 from passagework.llm.components import connected_components
 from passagework.llm.minhash import HASH_BYTES, MinHash, Tile, Verifier
-from passagework.operators.partitioning import MIB, spread
+from passagework.operators.partitioning import MIB, materialize_compactly, spread
 from passagework.operators.ranking import top_k
 from passagework.sources.scratch import materialize, materialize_outcome
 
@@ -53,7 +53,7 @@ def drop_near_duplicates(
     """The rows of `docs` with one left of each group: that of the least id, and of its rows the greatest text."""
     groups = group_near_duplicates(docs, minhash, id_column, text_column).where(F.col("doc_id").isNotNull())
     ids = groups.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
-    ids = materialize(ids.select("doc_id", "kept"), "surplus")
+    ids = materialize_compactly(ids.select("doc_id", "kept"), "surplus")
     rows = docs.select(packed(docs), named(id_column).cast("bigint").alias("doc_id"))
     kept = rows.join(ids, "doc_id", "left_anti")
     if not (repeated := ids.where("kept")).isEmpty():
@@ -66,7 +66,7 @@ def _group(texts: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
     sketches = materialize(_sketched(_with_digest(spread(texts)), minhash), "sketches")
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
     nodes = linkable.groupBy("digest", "size", "signature", "bytes").agg(F.min("doc_id").alias("doc_id"))
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
+    nodes = materialize_compactly(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
     members = _shared_buckets(nodes, minhash)
     homed = _link_at_home(_with_digest(texts), nodes, members, minhash, block_bytes)
     copies = linkable.join(nodes.selectExpr("digest", "doc_id AS label"), "digest")
@@ -78,7 +78,8 @@ def _group(texts: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
         merged = connected_components(_link_in_buckets(tiles, homed, minhash))
         links = links.union(merged)
         homed = homed.join(merged.toDF("label", "merged"), "label", "left")
-        homed = materialize(homed.withColumn("label", F.coalesce("merged", "label")).drop("merged"), "thinned")
+        homed = homed.withColumn("label", F.coalesce("merged", "label")).drop("merged")
+        homed = materialize_compactly(homed, "thinned")
         buckets = _open_buckets(members, homed, block_bytes)
     tiles = _block_pairs(members.join(buckets, "bucket").join(homed.select("node", "label"), "node"))
     links = links.union(_link_in_buckets(tiles, homed, minhash))
@@ -115,7 +116,7 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     keys = (F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(minhash.bands))
     members = nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("nodes"))
-    return materialize(members.join(buckets.where(F.col("nodes") > 1).drop("nodes"), "bucket"), "buckets")
+    return materialize_compactly(members.join(buckets.where(F.col("nodes") > 1).drop("nodes"), "bucket"), "buckets")
 
 
 def _link_at_home(
@@ -125,7 +126,7 @@ def _link_at_home(
     homed = nodes.join(members.groupBy("node").agg(F.min("least").alias("bucket")), "node")
     blocks = homed.groupBy("bucket").agg(F.ceil(F.sum("bytes") / (2 * block_bytes)).alias("blocks"))
     placed = homed.join(blocks, "bucket").withColumn("tile", F.xxhash64("bucket", _block_of(F.col("blocks"))))
-    placed = materialize(placed.drop("bucket", "blocks"), "candidates")
+    placed = materialize_compactly(placed.drop("bucket", "blocks"), "candidates")
     tiles = texts.join(placed, ["doc_id", "digest"]).drop("digest").distinct().withColumnRenamed("doc_id", "label")
     linked = _relabelled(tiles, minhash, *tiles.columns)
     return materialize(linked.withColumnsRenamed({"label": "doc_id", "linked": "label", "tile": "home"}), "homes")
@@ -145,7 +146,7 @@ def _open_buckets(members: DataFrame, homed: DataFrame, block_bytes: int) -> Dat
         (minor_blocks + F.ceil(F.max("bytes") / block_bytes)).alias("blocks"),
         (F.min("first") != F.max("last")).alias("scattered"),
     )
-    return materialize(buckets.where(F.col("scattered") & (F.col("minor_blocks") > 0)).drop("scattered"), "open")
+    return materialize_compactly(buckets.where("scattered AND minor_blocks > 0").drop("scattered"), "open")
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
