@@ -37,7 +37,8 @@ def passage_index(spark: SparkSession, data_dir: str, spec: IndexSpec) -> Vector
     """A stored index of `passages` that is up to date."""
     index = VectorIndex(spark, f"{new_schema(spark)}.passage_index")
     index.ensure(spec, load(spark, data_dir, "passages"), if_exists="sync")
-    return index
+    # Questions lie further from the cells than passages do, so they need more probes for the same recall.
+    return index.calibrate(load(spark, data_dir, "question_log"), "embedding") if spec.approximate else index
 
 
 def passage_vectors(spark: SparkSession, data_dir: str) -> Corpus:
