@@ -73,7 +73,8 @@ def chunk_model_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same chunking, counted in the subword tokens of a model whose vocabulary lies in `TOKENIZER_DIR`."""
     counter = SentencePieceCounter(f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/piece_bpe_32k.model")
     texts = load(spark, data_dir, "documents").select("doc_id", F.col("text").alias("content"))
-    return chunk(spread(texts, "doc_id"), SentenceChunker(counter=counter), "content", size_column="tokens")
+    chunker = SentenceChunker(counter=counter)
+    return chunk(spread(texts, "doc_id"), chunker, "content", size_column="tokens", start_column="start")
 
 
 def chunk_token_budget(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """The chunking and keying queries against plain loops."""
 
 import os
+import re
+from bisect import bisect_right
+from itertools import groupby, pairwise
 
 import sentencepiece
 
+from passagework.functions.text import WHITE_SPACE
 from passagework.queries import documents as queries
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -51,3 +55,22 @@ def test_every_chunk_fits_the_window_of_the_model(spark, data):
     chunks = queries.chunk_model_tokens(spark, data.folder).collect()
     assert {row.doc_id for row in chunks} == {doc.doc_id for doc in data.documents if (doc.text or "").strip()}
     assert all(row.tokens == len(model.encode(row.content)) <= 500 for row in chunks)
+
+    def size(stretch):
+        return len(model.encode(stretch.strip(WHITE_SPACE)))
+
+    texts = {doc.doc_id: doc.text for doc in data.documents}
+    assert all(texts[row.doc_id].startswith(row.content, row.start) for row in chunks)
+    for doc_id, own in groupby(sorted(chunks), lambda row: row.doc_id):
+        text, spans = texts[doc_id], [(row.start, row.start + len(row.content)) for row in own]
+        stops = [0, *(match.end() for match in re.finditer(f"[.!?](?=[{WHITE_SPACE}])", text)), len(text)]
+        assert text[spans[0][0] : spans[-1][1]] == text.strip(WHITE_SPACE)
+        for (start, end), (next_start, next_end) in pairwise(spans):
+            after = bisect_right(stops, end)
+            assert start < next_start and end < next_end
+            assert size(text[end:next_start]) == 0 and size(text[next_start:end]) <= 50
+            assert size(text[start : stops[after]]) > 450
+            if end != stops[after - 1]:
+                assert size(text[stops[after - 1] : stops[after]]) > 500
+            elif size(text[stops[after - 2] : end]) <= 40 and size(text[stops[after - 2] : stops[after]]) <= 450:
+                assert next_start < end
