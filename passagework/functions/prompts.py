@@ -140,6 +140,10 @@ _REVIEW_FIELDS = (
     "review_id (integer), customer_id (1 to 100) and review (text that names the product)."
 )
 SAMPLE_REVIEWS = PromptTemplate("Invent {count} reviews of grocery products, mostly negative. " + _REVIEW_FIELDS)
+CUSTOMER_REVIEWS = PromptTemplate(
+    "As customer {customer_id} of a grocery, write {count} reviews of 5 to 10 sentences, mostly negative, "
+    "each naming a product. " + _REVIEW_FIELDS
+)
 SEEDED_REVIEWS = PromptTemplate(
     "Write {count} {satisfaction} reviews of the product below. "
     + _REVIEW_FIELDS

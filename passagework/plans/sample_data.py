@@ -9,8 +9,8 @@ from passagework.functions import ai, prompts, replies
 from passagework.functions.sql_text import SESSION_NAMES, define_function
 from passagework.models.base import ChatModel
 from passagework.operators.keys import with_stable_id
-from passagework.operators.partitioning import spread
-from passagework.plans.reviews import SENTIMENTS
+from passagework.operators.partitioning import deal_evenly, spread
+from passagework.plans.reviews import SENTIMENTS, annotate_and_answer
 from passagework.sources import tables
 from passagework.sources.scratch import materialize
 
@@ -44,18 +44,25 @@ CUSTOMERS = SampleKind(
     records="ARRAY<STRUCT<customer_id: BIGINT, firstname: STRING, lastname: STRING, order_count: INT>>",
     in_range="customer_id BETWEEN 1 AND 10 AND order_count BETWEEN 1 AND 199",
 )
+# Name: the kind of record, the parameters and the prompt.
+_GENERATORS = {
+    "generate_fake_reviews": (REVIEWS, "count INT DEFAULT 5", prompts.SAMPLE_REVIEWS),
+    "generate_reviews_by": (REVIEWS, "customer_id BIGINT, count INT DEFAULT 5", prompts.CUSTOMER_REVIEWS),
+    "generate_fake_customers": (CUSTOMERS, "count INT DEFAULT 10, first_id BIGINT DEFAULT 1", prompts.SAMPLE_CUSTOMERS),
+}
 
 
-def register_generators(spark: SparkSession, model: ChatModel) -> None:
-    """Define the SQL functions `generate_fake_reviews(count)` and `generate_fake_customers(count, first_id)`."""
+def register_generators(spark: SparkSession, model: ChatModel, *only: str) -> None:
+    """Define the SQL functions that ask a model for typed arrays of sample records: all three, or those named.
+
+    They are `generate_fake_reviews(count)`, `generate_reviews_by(customer_id, count)` and
+    `generate_fake_customers(count, first_id)`.
+    """
     ai.register(spark, model, only=())
-    for kind, parameters, template in (
-        (REVIEWS, "count INT DEFAULT 5", prompts.SAMPLE_REVIEWS),
-        (CUSTOMERS, "count INT DEFAULT 10, first_id BIGINT DEFAULT 1", prompts.SAMPLE_CUSTOMERS),
-    ):
+    for name in only or _GENERATORS:
+        kind, parameters, template = _GENERATORS[name]
         kind.define_parser(spark)
-        body = f"{kind.parser}(ask_model({template.sql()}))"
-        define_function(spark, f"generate_{kind.table}({parameters})", kind.records, body)
+        define_function(spark, f"{name}({parameters})", kind.records, f"{kind.parser}(ask_model({template.sql()}))")
 
 
 def store_samples(answers: DataFrame, kind: SampleKind, schema: str) -> DataFrame:
@@ -77,7 +84,7 @@ def generate_missing_customers(reviews: DataFrame, customers: DataFrame, model:
     """A sample customer for every id that reviews cite but `customers` lacks, so that a join loses no review."""
     missing = reviews.select("customer_id").dropna().distinct().join(customers, "customer_id", "left_anti")
     with SESSION_NAMES:
-        register_generators(reviews.sparkSession, model)
+        register_generators(reviews.sparkSession, model, "generate_fake_customers")
         invented = missing.selectExpr("customer_id", "get(generate_fake_customers(1, customer_id), 0) AS sample")
     return invented.select("customer_id", "sample.firstname", "sample.lastname", "sample.order_count")
 
@@ -97,6 +104,35 @@ def generate_seeded_reviews(products: DataFrame, model: ChatModel, table: str, c
     return tables.replace(reviews.select(*columns), table)
 
 
+def generate_customer_reviews(customers: DataFrame, model: ChatModel, schema: str, count: int = 5) -> DataFrame:
+    """Ask once per customer for `count` reviews, and create or replace `<schema>.fake_reviews`.
+
+    The ids that the model invents are ignored: a review belongs to the customer that it was asked
+    for, and `review_id` is derived from that customer and its `pos` in the reply.
+    """
+    writers = deal_evenly(customers.select("customer_id").dropna().distinct())
+    with SESSION_NAMES:
+        register_generators(customers.sparkSession, model, "generate_reviews_by")
+        asked = writers.selectExpr("customer_id", f"generate_reviews_by(customer_id, {count:d}) AS records")
+    listed = materialize(asked, "customer-reviews").select("customer_id", F.posexplode("records"))
+    written = listed.select("customer_id", "pos", "col.review_id", "col.review_date", "col.review")
+    reviews = with_stable_id(written, ["customer_id", "pos"], "review_id")
+    return tables.replace(reviews, f"{schema}.{REVIEWS.table}", comment=REVIEWS.comment)
+
+
+def rehearse_review_job(customers: DataFrame, model: ChatModel, schema: str, count: int = 5) -> DataFrame:
+    """Run the whole review job on `generate_customer_reviews`, which leaves its three tables in `schema`.
+
+    Returns every review with its annotation and, if it needs a follow-up, its `prompt` and `response_draft`.
+    """
+    written = generate_customer_reviews(customers, model, schema, count)
+    drafts = annotate_and_answer(written, customers, model, schema).select("review_id", "prompt", "response_draft")
+    verdict = ("product_name", "entity_sentiment", "followup", "followup_reason")
+    annotations = tables.read(customers.sparkSession, f"{schema}.reviews_annotated").select("review_id", *verdict)
+    answered = written.join(annotations, "review_id").join(drafts, "review_id", "left")
+    return answered.select(*written.columns, *verdict, "prompt", "response_draft")
+
+
 def _records(answers: DataFrame, kind: SampleKind) -> DataFrame:
     kept = [column for column in answers.columns if column != "reply"]
     parsed = answers.select(*kept, F.call_function(kind.parser, "reply").alias("records"))

@@ -60,6 +60,12 @@ def answer_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return drafts.select("review_id", "customer_id", "review_date", *details, "prompt", "response_draft")
 
 
+def generate_and_answer_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten sample reviews by every customer, stored, annotated, and answered where they need a follow-up."""
+    customers = load(spark, data_dir, "review_customers")
+    return sample_data.rehearse_review_job(customers, _model(spark, data_dir), new_schema(spark), count=10)
+
+
 def annotate_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product that each review mentions, with its own sentiment."""
     mentioned = reviews.annotate_each_product(distinct_reviews(spark, data_dir), _model(spark, data_dir))

@@ -68,6 +68,21 @@ def test_generate_from_seeds(spark, data):
         assert products[row.product_id].product_name in row.review
 
 
+def test_generate_and_answer_reviews(spark, data):
+    rows = reviews.generate_and_answer_reviews(spark, data.folder).collect()
+    customers = {customer.customer_id: customer for customer in data.review_customers}
+    assert_same_rows([row[:2] for row in rows], [(key, pos) for key in customers for pos in range(10)])
+    assert len({row.review_id for row in rows} - {None}) == len(rows)
+    moods = Counter(row.entity_sentiment for row in rows)
+    assert len(moods) == 3 and moods["NEGATIVE"] > len(rows) / 2
+    for row in rows:
+        balance = sum(WEIGHTS.get(token, 0) for token in brute_force.tokens(row.review))
+        assert row.review_date.year == 2022 and row.product_name.lower() in row.review.lower()
+        assert (balance < 0) == (row.followup == "Y") == (row.prompt is not None) == (row.response_draft is not None)
+        details = (customers[row.customer_id].lastname or "", row.product_name, row.followup_reason)
+        assert row.prompt is None or all(detail in row.prompt for detail in details)
+
+
 def test_annotate_entities(spark, data):
     products = {p.product_name.lower(): p for p in sorted(data.products, key=lambda p: -p.product_id)}
     any_name = re.compile("(" + "|".join(map(re.escape, sorted(products, key=len, reverse=True))) + ")")
