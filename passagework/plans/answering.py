@@ -19,7 +19,7 @@ from passagework.operators.keys import add_stable_id
 from passagework.operators.partitioning import spread_for_reuse
 from passagework.operators.substrings import occurring
 from passagework.plans.chains import AnswerChain, Retriever
-from passagework.plans.preprocessing import embed_folder
+from passagework.plans.preprocessing import index_folder
 from passagework.plans.registry import ChainRegistry
 from passagework.sources import tables
 from passagework.sources.scratch import materialize
@@ -43,10 +43,7 @@ def answer_from_folder(
     reader: DocumentReader = PagedTextReader(),
 ) -> DataFrame:
     """Embed a folder's documents into `table`, create or sync `<table>_index`, and answer `query_id, question`."""
-    spark = questions.sparkSession
-    embed_folder(spark, folder, table, embedder, reader)
-    index = VectorIndex(spark, f"{table}_index")
-    index.ensure(IndexSpec.of_vectors(table, "id", "embedding", embedder.dimension, embedder), if_exists="sync")
+    index = index_folder(questions.sparkSession, folder, table, embedder, reader)
     # Generated ids depend on how a run was split, so ties go by the chunk's place instead.
     return AnswerChain(index.name, model, Retriever(ties=("pdf_name", "chunk_idx"))).run(questions)
 
