@@ -3,17 +3,21 @@
 Messages are rows of `(conv_id, message_id, parent_id, role, text, score)`; other columns are ignored.
 Each root-to-leaf path is a branch. Self-joins double the distance from every message to a known
 ancestor, so a thread of n messages takes log n rounds, and no row ever holds a partial path.
+Branches are chosen on ids and scores alone; the texts are read only to format them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework.llm.chat_template import CLOSE, escaped, header
 from passagework.llm.columns import text_of
 from passagework.operators.partitioning import materialize_compactly
 from passagework.operators.ranking import top_k
+from passagework.sources.scratch import materialize
+
+_BRANCH = ("rank", "leaf_id", "score", "n_turns")
 
 
 def as_thread(turns: DataFrame) -> DataFrame:
@@ -37,37 +41,48 @@ def format_branches(messages: DataFrame, branches: int = 1, trained_roles: Seque
 
     A null role or text is empty, and a null or NaN score 0. Null conversation ids form one
     conversation. A message whose parent is null or missing is a root. Of rows with one message id,
-    the best-scored counts. Messages on or below a cycle belong to no branch.
+    the best-scored counts. Messages on or below a cycle belong to no branch. `messages` is read
+    twice, so it must give the same rows each time.
     """
-    nodes = _distinct_messages(messages)
+    messages = _normalised(messages)
+    nodes = _distinct_nodes(messages)
     jumps, rooted = _climb(nodes)
     leaves = rooted.join(nodes.select(F.col("parent").alias("node")).distinct(), "node", "left_anti").select(
         F.col("node.conv_id"), "node", (F.col("total") / F.col("n_turns")).alias("score"), "n_turns"
     )
     best = top_k(leaves, ["conv_id"], [F.desc("score"), F.desc("n_turns"), "node"], branches)
-    chosen = materialize_compactly(best, "branches")
-    texts = _formatted(_paths(chosen, jumps).join(nodes.select("node", "role", "text"), "node"), trained_roles)
-    return texts.join(chosen.withColumnRenamed("node", "leaf"), "leaf").select(
-        "conv_id", "rank", F.col("leaf.id").alias("leaf_id"), "score", "n_turns", "formatted", "loss_mask"
-    )
+    paths = materialize(_paths(materialize_compactly(best, "branches"), jumps), "paths")
+    return _formatted(_with_texts(paths, messages), trained_roles)
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """`(node, parent, role, text, score)`, where a node is a conversation id with a message id."""
+def _normalised(messages: DataFrame) -> DataFrame:
+    """`(conv_id, id, parent_id, role, text, score)` with one type of id, and defaults for what is missing."""
     id_type = messages.select(F.coalesce("message_id", "parent_id")).schema[0].dataType
-
-    def node(column: str):
-        return F.struct("conv_id", F.col(column).cast(id_type).alias("id"))
-
-    nodes = messages.select(
-        node("message_id").alias("node"),
-        F.when(F.col("parent_id").isNotNull(), node("parent_id")).alias("parent"),
+    return messages.select(
+        "conv_id",
+        F.col("message_id").cast(id_type).alias("id"),
+        F.col("parent_id").cast(id_type).alias("parent_id"),
         text_of("role").alias("role"),
         text_of("text").alias("text"),
         F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
     )
-    best = top_k(nodes, ["node"], [F.desc("score"), "role", "text", "parent"], 1)
-    return materialize_compactly(best.drop("rank"), "messages")
+
+
+def _best_row(*columns: str) -> Column:
+    """Aggregate the rows of one message to the `score`, `parent_id` and `columns` of the one that counts."""
+    row = F.struct((-F.col("score")).alias("cost"), "score", "parent_id", *columns)
+    return F.min(F.when(F.col("score").isNotNull(), row)).alias("best")
+
+
+def _distinct_nodes(messages: DataFrame) -> DataFrame:
+    """`(node, parent, score)`, where a node is a conversation id with a message id."""
+    parent_id = F.col("best.parent_id")
+    nodes = messages.groupBy("conv_id", "id").agg(_best_row()).select(
+        F.struct("conv_id", "id").alias("node"),
+        F.when(parent_id.isNotNull(), F.struct("conv_id", parent_id.alias("id"))).alias("parent"),
+        "best.score",
+    )
+    return materialize(nodes, "nodes")
 
 
 def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
@@ -90,33 +105,47 @@ def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
 
 
 def _paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """`(leaf, node, height)` for every message above each leaf; each join doubles the known part of the paths."""
-    paths = leaves.selectExpr("node AS leaf", "n_turns", "node", "0L AS height")
+    """Every message `(conv_id, id)` of each branch, and its `height` above the leaf; each join doubles what is known."""
+    paths = leaves.withColumn("leaf_id", F.col("node.id")).selectExpr(*_BRANCH, "node", "0L AS height")
     for level, jump in reversed(list(enumerate(jumps))):
         here = F.struct("node", "height")
         higher = F.struct(F.col("above").alias("node"), (F.col("height") + 2**level).alias("height"))
-        paths = paths.join(jump, "node", "left").select("leaf", "n_turns", F.inline(F.array(here, higher)))
+        paths = paths.join(jump, "node", "left").select(*_BRANCH, F.inline(F.array(here, higher)))
         paths = paths.where(F.col("height") < F.col("n_turns"))
-    return paths.drop("n_turns")
+    return paths.select("node.*", *_BRANCH, "height")
+
+
+def _with_texts(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    """Give each step of the paths its message's `role` and `text`.
+
+    A grouped union, unlike a join, keeps a partitioning that both sides share. So messages that already
+    lie by conversation, as those of `as_thread` do, are not shuffled again. Others are dealt by message,
+    which spreads a large tree over all tasks. A message has at most one step for each chosen branch.
+    """
+    steps = paths.select("conv_id", "id", F.struct(*_BRANCH, "height").alias("step")).repartition("conv_id")
+    together = messages.unionByName(steps, allowMissingColumns=True).groupBy("conv_id", "id")
+    met = together.agg(_best_row("role", "text"), F.collect_list("step").alias("steps"))
+    return met.select("conv_id", "best.role", "best.text", F.inline("steps"))
 
 
 def _formatted(turns: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
-    """Join the turns of each `leaf` into one text, and note where the trained ones lie in it."""
+    """Join the turns of each branch into one text, and note where the trained ones lie in it."""
     turns = turns.select(
-        "leaf",
+        "conv_id",
+        *_BRANCH,
         (-F.col("height")).alias("place"),
         F.col("role").isin(*trained_roles).alias("trained"),
         header(F.col("role")).alias("head"),
         escaped(F.col("text")).alias("body"),
     )
-    so_far = Window.partitionBy("leaf").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("conv_id", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     span = []
     for unit, length in (("", F.length), ("byte_", F.octet_length)):
         end = F.sum(length("head") + length("body") + len(CLOSE)).over(so_far) - len(CLOSE)
         span += [(end - length("body")).cast("int").alias(f"{unit}start"), length("body").alias(f"{unit}length")]
     written = F.struct("place", F.concat("head", "body", F.lit(CLOSE)).alias("text"))
-    turns = turns.select("leaf", written.alias("written"), F.when(F.col("trained"), F.struct(*span)).alias("span"))
-    return turns.groupBy("leaf").agg(
+    turns = turns.withColumns({"written": written, "span": F.when(F.col("trained"), F.struct(*span))})
+    return turns.groupBy("conv_id", *_BRANCH).agg(
         F.array_join(F.sort_array(F.collect_list("written"))["text"], "").alias("formatted"),
         F.sort_array(F.collect_list("span")).alias("loss_mask"),
     )

@@ -1,4 +1,5 @@
 import random
+import re
 from statistics import mean
 
 from pyspark.sql import functions as F
@@ -79,5 +80,23 @@ def test_a_thread_keeps_repeated_and_null_turns(spark):
     assert chat.loss_mask == []
 
 
+def shuffle_keys(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
+
+
+def test_the_texts_of_a_thread_are_shuffled_once_to_format_it(spark):
+    turns = from_rows(spark, [(at % 5, at, "user", "hello") for at in range(10)], TURNS)
+    # One shuffle for the texts, and one for the paths.
+    assert shuffle_keys(format_branches(as_thread(turns))) == [["conv_id"], ["conv_id"]]
+
+
+def test_the_texts_of_a_wide_tree_are_dealt_by_message(spark):
+    messages = [(1, at, 0 if at else None, "user", f"m{at}", float(at)) for at in range(500)]
+    chats = format_branches(from_rows(spark, messages, MESSAGES))
+    assert ["conv_id", "id"] in shuffle_keys(chats)
+    assert read_back(chats).first().turns == [("user", "m0"), ("user", "m499")]
+
+
 def test_empty_table(spark):
     assert format_branches(as_thread(from_rows(spark, [], TURNS))).collect() == []
