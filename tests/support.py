@@ -35,8 +35,8 @@ class Tables:
     def sql(self, statement: str) -> tuple[list[str], list[tuple]]:
         """The column names and rows that DuckDB gives."""
         with duckdb.connect() as connection:
-            for table in SCHEMAS:
-                connection.read_parquet(f"{self.folder}/{table}.parquet").create_view(table)
+            for table in Path(self.folder).glob("*.parquet"):
+                connection.read_parquet(str(table)).create_view(table.stem)
             result = connection.sql(statement)
             return result.columns, result.fetchall()
 

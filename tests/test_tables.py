@@ -35,14 +35,14 @@ def test_a_failed_replace_keeps_the_old_rows(spark, schema):
 
 def test_a_stop_between_the_renames_loses_nothing(spark, schema, monkeypatch):
     tables.create(spark.range(2), f"{schema}.t")
-    rename = tables._rename
+    rename = tables.rename
 
     def stop_before_the_second(session, old, new):
         if "staged" in old:
             raise InterruptedError
         rename(session, old, new)
 
-    monkeypatch.setattr(tables, "_rename", stop_before_the_second)
+    monkeypatch.setattr(tables, "rename", stop_before_the_second)
     with pytest.raises(InterruptedError):
         tables.replace(spark.range(5), f"{schema}.t")
     assert tables.read(spark, f"{schema}.t").count() == 2
