@@ -14,6 +14,9 @@ from passagework.operators.chunking import SentenceChunker
 from passagework.operators.partitioning import MIB
 from passagework.plans.preprocessing import embed_folder
 from passagework.session import limit_arrow_batches
+from passagework.sources import tables
+from passagework.streaming.documents import ingest_files
+from passagework.streaming.runner import StreamRun, watch_files
 from tests.support import write_files
 
 SENTENCES = b"%DOC\n\f" + b" ".join(b"Sentence %d." % number for number in range(1500))
@@ -72,3 +75,10 @@ def test_a_session_keeps_its_own_batch_limit(session):
     session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "32m")
     limit_arrow_batches(session)
     assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "32m"
+
+
+def test_a_stream_never_holds_all_vectors_of_a_batch(session, schema, tmp_path):
+    arrivals = watch_files(session, write_files(tmp_path / "inbox", {"a.pdf": SENTENCES}))
+    table, run = f"{schema}.chunks", StreamRun(str(tmp_path / "progress"))
+    ingest_files(arrivals, table, run, FrugalEmbedder(), chunker=ONE_SENTENCE).awaitTermination()
+    assert tables.read(session, table).count() == 1500
