@@ -7,9 +7,12 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from passagework.functions.batched import batched_udf
 from passagework.models.lexical import HashingEmbedder
+from passagework.operators.blocks import match_in_blocks
 from passagework.operators.chunking import SentenceChunker
 from passagework.operators.partitioning import MIB
 from passagework.plans.preprocessing import embed_folder
@@ -82,3 +85,15 @@ def test_a_stream_never_holds_all_vectors_of_a_batch(session, schema, tmp_path):
     table, run = f"{schema}.chunks", StreamRun(str(tmp_path / "progress"))
     ingest_files(arrivals, table, run, FrugalEmbedder(), chunker=ONE_SENTENCE).awaitTermination()
     assert tables.read(session, table).count() == 1500
+
+
+def test_a_search_reads_long_vectors_a_few_megabytes_at_a_time(session):
+    def batch_sizes(block, batches):
+        return (pa.record_batch({"rows": [len(batch)], "bytes": [batch.nbytes]}) for batch in batches)
+
+    queries = session.range(1).selectExpr("id AS query", "8 AS bytes")
+    vector = "array_repeat(float(id), 1024) AS vector"
+    entries = session.range(5000, numPartitions=1).selectExpr("id AS entry", vector, "4112 AS bytes")
+    sizes = match_in_blocks(queries, entries, batch_sizes, T.StructType.fromDDL("rows bigint, bytes bigint")).rows
+    rows, largest = sizes.agg(F.sum("rows"), F.max("bytes")).first()
+    assert rows == 5000 and largest < 5 * MIB
