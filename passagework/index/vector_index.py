@@ -22,6 +22,7 @@ from passagework.operators.changes import FINGERPRINTS, VERSION, compare_fingerp
 from passagework.operators.keys import require_primary_key
 from passagework.operators.partitioning import spread
 from passagework.operators.ranking import latest
+from passagework.session import limit_arrow_batches
 from passagework.sources import tables
 from passagework.sources.keyed_table import DELETED, KeyedTable
 from passagework.sources.scratch import materialize
@@ -40,6 +41,7 @@ class VectorIndex:
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.name = spark, name
         self._cell_table, self._quarantine = f"{name}__cells", f"{name}__quarantine"
+        limit_arrow_batches(spark)
 
     def find_spec(self) -> IndexSpec | None:
         """The stored settings; None if there is no such index."""

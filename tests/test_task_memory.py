@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from passagework.functions.batched import batched_udf
+from passagework.index.spec import IndexSpec
+from passagework.index.vector_index import VectorIndex
 from passagework.models.lexical import HashingEmbedder
 from passagework.operators.blocks import match_in_blocks
 from passagework.operators.chunking import SentenceChunker
@@ -49,6 +51,11 @@ def session(spark):
     return spark.newSession()
 
 
+def long_texts(session):
+    """30 MB of distinct texts in one task."""
+    return session.range(1500, numPartitions=1).selectExpr("id", "concat(id, repeat(' word', 4000)) AS text")
+
+
 def test_a_refresh_never_holds_all_vectors_of_a_batch(spark, schema, tmp_path):
     for last, count in ((b"", 1500), (b" One more.", 1501)):
         folder = write_files(tmp_path, {"a.pdf": SENTENCES + last})
@@ -97,3 +104,9 @@ def test_a_search_reads_long_vectors_a_few_megabytes_at_a_time(session):
     sizes = match_in_blocks(queries, entries, batch_sizes, T.StructType.fromDDL("rows bigint, bytes bigint")).rows
     rows, largest = sizes.agg(F.sum("rows"), F.max("bytes")).first()
     assert rows == 5000 and largest < 5 * MIB
+
+
+def test_an_index_embeds_long_texts_a_few_megabytes_at_a_time(session, schema):
+    spec = IndexSpec.of_texts("texts", "id", "text", FrugalEmbedder(dimension=8))
+    index = VectorIndex(session, f"{schema}.index").create(spec, long_texts(session))
+    assert index.describe().first().indexed_rows == 1500
