@@ -15,7 +15,7 @@ from passagework.index.spec import IndexSpec
 from passagework.index.vector_index import VectorIndex
 from passagework.models.lexical import HashingEmbedder
 from passagework.operators.blocks import match_in_blocks
-from passagework.operators.chunking import SentenceChunker
+from passagework.operators.chunking import Chunker, SentenceChunker, chunk
 from passagework.operators.partitioning import MIB
 from passagework.plans.preprocessing import embed_folder
 from passagework.session import limit_arrow_batches
@@ -45,6 +45,15 @@ class FrugalEmbedder(HashingEmbedder):
         return embed_within_limit
 
 
+@dataclass(frozen=True)
+class MemoryChunker(Chunker):
+    """Gives each text one chunk, whose size is the Arrow memory that the task has taken."""
+
+    def open(self):
+        before = pa.total_allocated_bytes()
+        return lambda text: [(text[:8], pa.total_allocated_bytes() - before, 0)]
+
+
 @pytest.fixture
 def session(spark):
     """A session that no operator has configured yet."""
@@ -110,3 +119,9 @@ def test_an_index_embeds_long_texts_a_few_megabytes_at_a_time(session, schema):
     spec = IndexSpec.of_texts("texts", "id", "text", FrugalEmbedder(dimension=8))
     index = VectorIndex(session, f"{schema}.index").create(spec, long_texts(session))
     assert index.describe().first().indexed_rows == 1500
+
+
+def test_long_texts_are_chunked_a_few_megabytes_at_a_time(session):
+    chunks = chunk(long_texts(session), MemoryChunker(), size_column="held")
+    count, most = chunks.agg(F.count("*"), F.max("held")).first()
+    assert count == 1500 and most < 12 * MIB
