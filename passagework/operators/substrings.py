@@ -36,10 +36,10 @@ def _find(needles: pa.Table, documents: Iterable[pa.RecordBatch]) -> Iterator[pa
 
     seen = set()
     for batch in documents:
-        for document in batch["text"].to_pylist():
+        for document in batch["text"]:
             # Every document contains the empty text, which an automaton cannot hold.
             seen.add("")
             if len(automaton):
-                seen.update(needle for _, needle in automaton.iter(document))
+                seen.update(needle for _, needle in automaton.iter(document.as_py()))
     occurs = pc.is_in(needles["text"], pa.array(list(seen), needles["text"].type))
     yield from needles.filter(occurs).select(["query"]).to_batches()

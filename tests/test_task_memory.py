@@ -3,6 +3,7 @@
 All files and texts here are made up for the tests.
 """
 
+import tracemalloc
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from passagework.models.lexical import HashingEmbedder
 from passagework.operators.blocks import match_in_blocks
 from passagework.operators.chunking import Chunker, SentenceChunker, chunk
 from passagework.operators.partitioning import MIB
+from passagework.operators.substrings import _find
 from passagework.plans.preprocessing import embed_folder
 from passagework.session import limit_arrow_batches
 from passagework.sources import tables
@@ -125,3 +127,15 @@ def test_long_texts_are_chunked_a_few_megabytes_at_a_time(session):
     chunks = chunk(long_texts(session), MemoryChunker(), size_column="held")
     count, most = chunks.agg(F.count("*"), F.max("held")).first()
     assert count == 1500 and most < 12 * MIB
+
+
+def test_a_substring_search_converts_one_document_at_a_time():
+    needles = pa.table({"query": [1, 2], "text": ["399 word", "absent"]})
+    documents = pa.record_batch({"text": [f"{number}{' word' * 4000}" for number in range(400)]})
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(_find(needles, [documents]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found["query"].to_pylist() == [1] and peak < 2 * MIB
