@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from passagework.functions.batched import batched_udf
+from passagework.index.corpus import Corpus
 from passagework.index.spec import IndexSpec
 from passagework.index.vector_index import VectorIndex
 from passagework.models.lexical import HashingEmbedder
@@ -139,3 +140,10 @@ def test_a_substring_search_converts_one_document_at_a_time():
     finally:
         tracemalloc.stop()
     assert found["query"].to_pylist() == [1] and peak < 2 * MIB
+
+
+def test_short_texts_are_searched_without_holding_all_their_vectors(session):
+    texts = session.range(2000, numPartitions=1).selectExpr("id", "concat('a', id, ' b', id) AS text")
+    corpus = Corpus.of_texts(texts, "id", "text", FrugalEmbedder())
+    asked = texts.where("id = 1999").toDF("query", "text")
+    assert corpus.search(asked, "query", 1, text="text").select("id", "score").collect() == [(1999, 1.0)]
