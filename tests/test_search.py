@@ -1,4 +1,5 @@
 import dataclasses
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +86,8 @@ def may_see(query, entry):
 @pytest.mark.parametrize("metric", ["cosine", "dot", "l2"])
 def test_search_equals_exhaustive_ranking(corpus, queries, strategy, metric):
     hits = corpus.search(queries, "q", 3, vector="vector", metric=metric)
-    assert ("FlatMapCoGroups" in plan_of(hits)) == (strategy == "tiles")
+    streamed_tiles = r"MapInArrow match_tiles.*\n.*Sort .*\n.*Exchange hashpartitioning\(bucket"
+    assert bool(re.search(streamed_tiles, plan_of(hits))) == (strategy == "tiles")
     assert "NestedLoop" not in plan_of(hits) and "Cartesian" not in plan_of(hits)
     assert_same_rows(hits, exhaustive(3, metric))
 

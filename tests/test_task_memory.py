@@ -6,6 +6,7 @@ All files and texts here are made up for the tests.
 import tracemalloc
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from passagework.index.corpus import Corpus
 from passagework.index.spec import IndexSpec
 from passagework.index.vector_index import VectorIndex
 from passagework.models.lexical import HashingEmbedder
-from passagework.operators.blocks import match_in_blocks
+from passagework.operators.blocks import BROADCAST_BYTES, match_in_blocks
 from passagework.operators.chunking import Chunker, SentenceChunker, chunk
 from passagework.operators.partitioning import MIB
 from passagework.operators.substrings import _find
@@ -147,3 +148,17 @@ def test_short_texts_are_searched_without_holding_all_their_vectors(session):
     corpus = Corpus.of_texts(texts, "id", "text", FrugalEmbedder())
     asked = texts.where("id = 1999").toDF("query", "text")
     assert corpus.search(asked, "query", 1, text="text").select("id", "score").collect() == [(1999, 1.0)]
+
+
+def test_a_tile_matches_its_queries_in_parts_and_loses_no_pair(session):
+    def entries_met(block, batches):
+        met, size = (np.full(len(block), value) for value in (sum(map(len, batches)), block.nbytes))
+        return pa.table({"query": block["query"], "met": met, "bytes": size}).to_batches()
+
+    session.conf.set(BROADCAST_BYTES, "0")
+    queries = session.range(50_000).selectExpr("id AS query", "array_repeat(float(id), 64) AS vector", "272 AS bytes")
+    entries = session.range(30).selectExpr("id AS entry", "16 AS bytes")
+    reported = T.StructType.fromDDL("query bigint, met bigint, bytes bigint")
+    found = match_in_blocks(queries, entries, entries_met, reported).rows
+    assert found.groupBy("query").agg(F.sum("met").alias("met")).where("met = 30").count() == 50_000
+    assert found.agg(F.max("bytes")).first()[0] < 5 * MIB
