@@ -107,6 +107,35 @@ def test_a_stream_never_holds_all_vectors_of_a_batch(session, schema, tmp_path):
     assert tables.read(session, table).count() == 1500
 
 
+@pytest.mark.parametrize("words", [b"Five words make this sentence. ", b"five words without a stop "])
+def test_a_stream_never_holds_a_long_file_in_python(session, schema, tmp_path, monkeypatch, words):
+    def frugal_udf(open_function, *settings, **options):
+        def open_traced():
+            function = open_function()
+
+            def call_within_limit(*columns):
+                tracemalloc.start()
+                try:
+                    results = function(*columns)
+                    _, peak = tracemalloc.get_traced_memory()
+                finally:
+                    tracemalloc.stop()
+                if peak + sum(map(len, columns[0])) > 6 * MIB:
+                    raise MemoryError("The task holds too much of a file at once")
+                return results
+
+            return call_within_limit
+
+        return batched_udf(open_traced, *settings, **options)
+
+    monkeypatch.setattr("passagework.operators.chunking.batched_udf", frugal_udf)
+    arrivals = watch_files(session, write_files(tmp_path / "inbox", {"a.pdf": b"%DOC\n\f" + words * 150_000}))
+    table, run = f"{schema}.chunks", StreamRun(str(tmp_path / "progress"))
+    ingest_files(arrivals, table, run, HashingEmbedder(8), chunker=SentenceChunker(overlap=0)).awaitTermination()
+    stored = tables.read(session, table).select("chunk_idx", "content")
+    assert sorted(stored.collect()) == list(enumerate([(words * 100).decode().strip()] * 1500))
+
+
 def test_a_search_reads_long_vectors_a_few_megabytes_at_a_time(session):
     def batch_sizes(block, batches):
         return (pa.record_batch({"rows": [len(batch)], "bytes": [batch.nbytes]}) for batch in batches)
